@@ -33,7 +33,7 @@ def with_positions(
     tiebreak: list[str],
     position_col: str = "position",
     total_col: str | None = None,
-    bucket_bits: int = 12,
+    bucket_bits: int = 16,
     group_cols: list[str] | None = None,
 ) -> DataFrame:
     """Add 1-based ``position`` in ascending ``order_col`` (then ``tiebreak``).
@@ -65,3 +65,37 @@ def with_positions(
     return joined.withColumn(position_col, (F.col("_offset") + F.col("_rn")).cast("bigint")).drop(
         "_bucket", "_rn", "_offset"
     )
+
+
+def with_ordered_positions(
+    df: DataFrame, order_cols: list[str], position_col: str = "position", total_col: str | None = None
+) -> DataFrame:
+    """Add the exact 1-based position of each row in ascending ``order_cols``.
+
+    ``order_cols`` must identify rows uniquely.  Rows are range-partitioned on
+    the full key (Spark samples the key to choose balanced bounds, so a hot
+    leading value such as one large iteration is still split across tasks)
+    and sorted within each partition.  One count per partition gives the
+    offsets, a table with one row per shuffle partition, which is broadcast.
+    The row's index inside its partition comes from the partition-local part
+    of ``monotonically_increasing_id``.  ``total_col`` adds the row count.
+    """
+    spark = df.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
+    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    )
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = counts.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    if total_col:
+        offsets = offsets.withColumn(total_col, F.sum("_size").over(Window.partitionBy(F.lit(0))))
+    offsets = offsets.drop("_size")
+    return (
+        tagged.join(F.broadcast(offsets), "_pid")
+        .withColumn(position_col, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
+        .drop("_pid", "_local", "_offset")
+    )
