@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from sprig.functions.chat import MESSAGE, message
 from sprig.functions.text import WS_CLASS, normalize_newlines, py_strip
+from sprig.session import ship_package
 
 BIG = 2**31 - 1
 
@@ -217,6 +218,7 @@ def parse_clarifications(completions: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``no_marker`` (no ``ideal_response``) or ``unparsed``.
     Only requests that hold the marker reach the Python YAML reader.
     """
+    ship_package(completions.sparkSession)
     src = unique_requests(completions, "clarify").where(F.col("completion").isNotNull())
     marked = F.instr(F.col("completion"), IDEAL_KEY) > 0
     with_marker = src.where(marked).select(

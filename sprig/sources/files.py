@@ -71,3 +71,36 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv`; empty strings stay empty, only ``\\N`` is null."""
     opts = dict(CSV_OPTIONS, emptyValue="")
     return spark.read.schema(schema).options(**opts).csv(path)
+
+
+def rename_single_parts(spark: SparkSession, root: str, dest: str, name_of) -> list[str]:
+    """Move the one part file of each ``key=value`` folder under ``root`` to ``dest/name_of(value)``.
+
+    Used by sinks whose consumers expect one named file per key.  Only the
+    part files this run wrote are moved; ``root`` keeps its bookkeeping files.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src_root = jvm.org.apache.hadoop.fs.Path(root)
+    fs = src_root.getFileSystem(conf)
+    dest_path = jvm.org.apache.hadoop.fs.Path(dest)
+    fs.mkdirs(dest_path)
+    moved = []
+    for folder in fs.listStatus(src_root):
+        name = folder.getPath().getName()
+        if not folder.isDirectory() or "=" not in name:
+            continue
+        value = _unescape(name.split("=", 1)[1])
+        parts = [s.getPath() for s in fs.listStatus(folder.getPath()) if s.getPath().getName().startswith("part-")]
+        for i, part in enumerate(parts):
+            target = name_of(value) if len(parts) == 1 else name_of(value, i)
+            fs.rename(part, jvm.org.apache.hadoop.fs.Path(dest_path, target))
+            moved.append(f"{dest.rstrip('/')}/{target}")
+    return moved
+
+
+def _unescape(s: str) -> str:
+    """Undo the %XX escaping Spark applies to partition values in folder names."""
+    from urllib.parse import unquote
+
+    return unquote(s)
