@@ -118,3 +118,13 @@ def extract_between(c, start: str, end: str, last: bool = False) -> Column:
     """Text between the first ``start`` and the next ``end`` (or the last ``end`` when ``last``)."""
     lazy = "" if last else "?"
     return F.regexp_extract(_col(c), f"(?s){_quote(start)}(.*{lazy}){_quote(end)}", 1)
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a bound lambda variable.
+
+    Inside higher-order functions an expression that is referenced several
+    times is evaluated at every reference; binding it first keeps the work
+    linear.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sprig.functions.chat import HEADER_STYLE, MESSAGES, ChatTemplate, render_chat
-from sprig.functions.text import extract_between, py_strip
+from sprig.functions.text import extract_between, let, py_strip
 
 
 def opener_column(messages: Column) -> Column:
@@ -90,42 +90,43 @@ STEP = T.StructType(
 
 def dialogue_steps_column(messages: Column, assistant: str = "Helper", user: str = "User") -> Column:
     """array<step>: one step per assistant message, with history, reply and next history."""
-    turns = F.filter(messages, lambda m: F.coalesce(m["role"], F.lit("")) != "system")
-    rendered = F.transform(
-        turns,
-        lambda m: F.concat(
+
+    def render(m: Column) -> Column:
+        label = (
             F.when(m["role"] == "assistant", F.lit(assistant))
             .when(m["role"] == "user", F.lit(user))
-            .otherwise(F.coalesce(m["role"], F.lit(""))),
-            F.lit(": "),
-            F.coalesce(m["content"], F.lit("")),
-            F.lit("\n"),
-        ),
-    )
-    n = F.size(turns)
-    positions = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.coalesce(F.get(turns, i - 1)["role"] == "assistant", F.lit(False)),
-    )
-
-    def step(i: Column, k: Column) -> Column:
-        nxt = F.get(turns, i)
-        reply_present = F.coalesce(nxt["role"] == "user", F.lit(False))
-        observation = F.array_join(F.slice(rendered, 1, i - 1), "")
-        next_obs = F.concat(
-            observation,
-            F.get(rendered, i - 1),
-            F.when(reply_present, F.get(rendered, i)).otherwise(F.lit("")),
+            .otherwise(F.coalesce(m["role"], F.lit("")))
         )
-        return F.struct(
-            (k + 1).cast("int").alias("step"),
-            observation.alias("observation"),
-            F.get(turns, i - 1)["content"].alias("action"),
-            F.when(reply_present, nxt["content"]).alias("reply"),
-            next_obs.alias("next_observation"),
+        return F.concat(label, F.lit(": "), F.coalesce(m["content"], F.lit("")), F.lit("\n"))
+
+    def steps(turns: Column, rendered: Column) -> Column:
+        n = F.size(turns)
+        positions = F.filter(
+            F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+            lambda i: F.coalesce(F.get(turns, i - 1)["role"] == "assistant", F.lit(False)),
         )
 
-    return F.transform(positions, step)
+        def step(i: Column, k: Column) -> Column:
+            nxt = F.get(turns, i)
+            reply_present = F.coalesce(nxt["role"] == "user", F.lit(False))
+            observation = F.array_join(F.slice(rendered, 1, i - 1), "")
+            next_obs = F.concat(
+                observation,
+                F.get(rendered, i - 1),
+                F.when(reply_present, F.get(rendered, i)).otherwise(F.lit("")),
+            )
+            return F.struct(
+                (k + 1).cast("int").alias("step"),
+                observation.alias("observation"),
+                F.get(turns, i - 1)["content"].alias("action"),
+                F.when(reply_present, nxt["content"]).alias("reply"),
+                next_obs.alias("next_observation"),
+            )
+
+        return F.transform(positions, step)
+
+    turns = F.filter(messages, lambda m: F.coalesce(m["role"], F.lit("")) != "system")
+    return let(turns, lambda t: let(F.transform(t, render), lambda r: steps(t, r)))
 
 
 def dialogue_transitions(dialogues: DataFrame, assistant: str = "Helper", user: str = "User") -> DataFrame:
@@ -173,9 +174,14 @@ def score_dialogues(
             (success | (s["step"] == max_steps)).alias("done"),
         )
 
-    scored_steps = F.transform(steps, scored)
-    first_done = F.try_element_at(
-        F.transform(F.filter(scored_steps, lambda s: s["done"]), lambda s: s["step"]), F.lit(1)
-    )
-    kept = F.filter(scored_steps, lambda s: first_done.isNull() | (s["step"] <= first_done))
-    return dialogues.select("conv_id", F.inline(kept))
+    return dialogues.select("conv_id", F.inline(until_first_done(F.transform(steps, scored))))
+
+
+def until_first_done(steps: Column) -> Column:
+    """The steps up to and including the first one marked done (all of them when none is)."""
+
+    def cut(ss: Column) -> Column:
+        first = F.try_element_at(F.transform(F.filter(ss, lambda s: s["done"]), lambda s: s["step"]), F.lit(1))
+        return let(first, lambda fd: F.filter(ss, lambda s: fd.isNull() | (s["step"] <= fd)))
+
+    return let(steps, cut)

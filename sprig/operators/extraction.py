@@ -42,15 +42,14 @@ def _rest(c: Column, start: int) -> Column:
 def qa_pairs_column(text: Column) -> Column:
     """array<struct<question, answer>> in text order, by the QA extraction rules."""
     sections = F.split(py_strip(normalize_newlines(text)), SECTION_BREAK)
+    section_lines = F.transform(
+        sections,
+        lambda s: F.filter(F.transform(F.split(F.regexp_replace(s, QA_MARKERS, ""), "\n"), py_strip), lambda ln: ln != ""),
+    )
 
-    def section_pairs(section: Column) -> Column:
-        lines = F.filter(
-            F.transform(F.split(F.regexp_replace(section, QA_MARKERS, ""), "\n"), py_strip),
-            lambda ln: ln != "",
-        )
-        n = F.size(lines)
+    def section_pairs(lines: Column) -> Column:
         candidates = F.transform(
-            F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
+            F.sequence(F.lit(2), F.greatest(F.size(lines), F.lit(2))),
             lambda i: F.struct(
                 F.get(lines, i - 2).alias("question"),
                 F.get(lines, i - 1).alias("answer"),
@@ -63,7 +62,7 @@ def qa_pairs_column(text: Column) -> Column:
             & ~p["answer"].endswith("?"),
         )
 
-    return F.flatten(F.transform(sections, section_pairs))
+    return F.flatten(F.transform(section_lines, section_pairs))
 
 
 def extract_qa_pairs(completions: DataFrame) -> DataFrame:
@@ -91,15 +90,14 @@ def preference_blocks_column(text: Column) -> Column:
         hit = F.try_element_at(F.filter(lines, lambda ln: ln.startswith(prefix)), F.lit(-1))
         return py_strip(_rest(hit, drop + 1))
 
-    def block(b: Column) -> Column:
-        lines = F.split(b, "\n")
+    def block(lines: Column) -> Column:
         return F.struct(
             last_value(lines, "Q:", 2).alias("prompt"),
             last_value(lines, "Pos:", 5).alias("chosen"),
             last_value(lines, "Neg:", 5).alias("rejected"),
         )
 
-    return F.transform(blocks, block)
+    return F.transform(F.transform(blocks, lambda b: F.split(b, "\n")), block)
 
 
 def extract_preferences(completions: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sprig.functions.text import normalize_yes_no, py_strip
+from sprig.operators.dialogues import until_first_done
 
 BIG = 2**31 - 1
 
@@ -75,9 +76,7 @@ def score_games(games: DataFrame, lexicon: DataFrame, max_steps: int = 20) -> Da
         )
 
     steps = F.transform(F.slice(F.col("lines"), 1, max_steps), scored)
-    first_done = F.try_element_at(F.transform(F.filter(steps, lambda s: s["done"]), lambda s: s["step"]), F.lit(1))
-    kept = F.filter(steps, lambda s: first_done.isNull() | (s["step"] <= first_done))
-    return joined.select("episode_id", F.inline(kept))
+    return joined.select("episode_id", F.inline(until_first_done(steps)))
 
 
 def success_by_category(scored: DataFrame, games: DataFrame, lexicon: DataFrame) -> DataFrame:
