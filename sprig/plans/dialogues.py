@@ -89,3 +89,11 @@ def clarify_request_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_with_output", F.lit(0)).cast("bigint").alias("n_with_output"),
         (F.coalesce("n_with_output", F.lit(0)) == 0).alias("missing_output"),
     )
+
+
+# Reference SQL (DuckDB) for the opener summary.
+DISTINCT_OPENERS_SQL = """WITH o AS (
+  SELECT conv_id, list_filter(messages, lambda m: coalesce(m.role, '') <> 'system')[1].content AS opener
+  FROM dialogues)
+SELECT opener, count(*) AS n_dialogues, min(conv_id) AS first_conv_id
+FROM o WHERE opener IS NOT NULL GROUP BY opener"""

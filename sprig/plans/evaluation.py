@@ -217,3 +217,22 @@ def test_sets_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     base = work_path(spark, "test_sets")
     json_path = write_json_records(read_table(spark, folder, "test_items"), f"{base}/json", ["test_set"])
     return convert_test_sets(spark, json_path, f"{base}/parquet")
+
+
+# Python's str.strip as a DuckDB (RE2) pattern: every code point str.isspace() accepts.
+_WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_STRIP = f"'\\A{_WS}+|{_WS}+\\z'"
+
+EVAL_SET_SQL = f"""SELECT example_id, test_set, question, regexp_replace(answer, {_STRIP}, '', 'g') AS reference
+FROM test_items WHERE answer IS NOT NULL AND regexp_replace(answer, {_STRIP}, '', 'g') <> ''"""
+
+PREDICTED_ANSWERS_SQL = f"""WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY method, model, test_set, example_id
+                                 ORDER BY created_at DESC, output DESC) AS rn
+    FROM predictions) WHERE rn = 1)
+SELECT l.method, l.model, l.test_set, l.example_id,
+  CASE WHEN position('Answer: ' IN l.output) > 0
+       THEN regexp_replace(substr(l.output, position('Answer: ' IN l.output) + 8), {_STRIP}, '', 'g')
+       ELSE regexp_replace(replace(l.output, t.question, ''), {_STRIP}, '', 'g') END AS prediction
+FROM latest l JOIN test_items t USING (test_set, example_id)"""

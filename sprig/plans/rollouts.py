@@ -166,3 +166,75 @@ def replay_buffer_job(spark: SparkSession, folder: str, gamma: float = GAMMA) ->
     return read_parquet(spark, store).select(
         "episode_id", "step", "env", F.col("iteration").cast("int").alias("iteration"), "reward", "trajectory_reward", "mc_return"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs above whose results can be stated in plain SQL.
+CLEAN_STEPS_CTE = """
+clean AS (
+  SELECT episode_id, step, iteration, phase, env, observation, action, next_observation, reward, done, logged_at
+  FROM (
+    SELECT *,
+      row_number() OVER (PARTITION BY episode_id, step ORDER BY logged_at) AS rn,
+      min(CASE WHEN done THEN step END) OVER (PARTITION BY episode_id) AS first_done
+    FROM transitions
+  ) WHERE rn = 1 AND (first_done IS NULL OR step <= first_done)
+)"""
+
+CLEAN_TRANSITIONS_SQL = f"WITH {CLEAN_STEPS_CTE} SELECT * FROM clean"
+
+TRAJECTORY_RETURNS_SQL = f"""WITH {CLEAN_STEPS_CTE},
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY episode_id ORDER BY step) AS k,
+         sum(reward) OVER (PARTITION BY episode_id) AS trajectory_reward
+  FROM clean
+)
+SELECT a.episode_id, a.step, a.env, a.iteration, a.reward, a.trajectory_reward,
+       sum(b.reward * pow(0.95, b.k - a.k)) AS mc_return
+FROM r a JOIN r b ON a.episode_id = b.episode_id AND b.k >= a.k
+GROUP BY a.episode_id, a.step, a.env, a.iteration, a.reward, a.trajectory_reward"""
+
+EPISODE_REWARD_STATS_SQL = f"""WITH {CLEAN_STEPS_CTE},
+e AS (SELECT episode_id, env, iteration, phase, sum(reward) AS total FROM clean GROUP BY ALL)
+SELECT env, iteration, phase, count(*) AS n_episodes, avg(total) AS mean_total,
+       max(total) AS max_total, min(total) AS min_total
+FROM e GROUP BY env, iteration, phase"""
+
+STEP_REWARD_STATS_SQL = f"""WITH {CLEAN_STEPS_CTE}
+SELECT env, iteration, phase, count(*) AS n_steps, avg(reward) AS mean_reward,
+       max(reward) AS max_reward, min(reward) AS min_reward
+FROM clean GROUP BY env, iteration, phase"""
+
+TOP_EPISODES_SQL = f"""WITH {CLEAN_STEPS_CTE},
+t AS (SELECT *, sum(reward) OVER (PARTITION BY episode_id) AS trajectory_reward FROM clean),
+e AS (SELECT DISTINCT episode_id, env, trajectory_reward FROM t),
+c AS (SELECT env, quantile_cont(trajectory_reward, 0.9) AS cutoff FROM e GROUP BY env)
+SELECT t.episode_id, t.step, t.env, t.trajectory_reward, c.cutoff
+FROM t JOIN c USING (env) WHERE t.trajectory_reward >= c.cutoff"""
+
+RETAIN_LATEST_SQL = f"""WITH {CLEAN_STEPS_CTE},
+p AS (SELECT episode_id, step, iteration,
+             row_number() OVER (ORDER BY iteration, episode_id, step) AS p,
+             count(*) OVER () AS n FROM clean)
+SELECT episode_id, step, iteration, p - greatest(n - 100000, 0) AS pos FROM p WHERE p > n - 100000"""
+
+TD_TARGETS_SQL = f"""WITH {CLEAN_STEPS_CTE}
+SELECT c.episode_id, c.step, t.reward, t.done,
+       CASE WHEN t.done THEN t.reward ELSE t.reward + 0.95 * c.next_v1 END AS target_v1,
+       CASE WHEN t.done THEN t.reward ELSE t.reward + 0.95 * c.next_v2 END AS target_v2
+FROM critic_scores c JOIN clean t USING (episode_id, step) WHERE c.idx = 0"""
+
+ADVANTAGES_SQL = """SELECT episode_id, step, idx, least(q1, q2) AS q, least(v1, v2) AS v,
+       least(q1, q2) - least(v1, v2) AS advantage FROM critic_scores"""
+
+BEST_OF_N_SQL = """SELECT episode_id, step, idx, action, score, n_candidates FROM (
+  SELECT episode_id, step, idx, action, least(target_q1, target_q2) AS score,
+         count(*) OVER (PARTITION BY episode_id, step) AS n_candidates,
+         row_number() OVER (PARTITION BY episode_id, step ORDER BY least(target_q1, target_q2) DESC, idx) AS rn
+  FROM critic_scores) WHERE rn = 1"""
+
+SEQUENCE_LOG_PROBS_SQL = """SELECT episode_id, step, idx,
+  coalesce(list_sum(list_transform(range(1, least(len(logprobs), len(token_mask)) + 1),
+                                   lambda i: logprobs[i]::DOUBLE * token_mask[i])), 0.0) AS log_prob,
+  coalesce(list_sum(token_mask), 0)::BIGINT AS n_tokens
+FROM critic_scores"""
