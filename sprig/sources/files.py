@@ -104,3 +104,19 @@ def _unescape(s: str) -> str:
     from urllib.parse import unquote
 
     return unquote(s)
+
+
+PAGE_FILE_SCHEMA = T.StructType(
+    [T.StructField("title", T.StringType()), T.StructField("url", T.StringType()), T.StructField("html", T.StringType())]
+)
+
+
+def read_page_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+    """Pages stored as JSON arrays of {title, url, html}, one or more ``*.json`` files per folder."""
+    return (
+        spark.read.schema(PAGE_FILE_SCHEMA)
+        .option("multiLine", "true")
+        .option("pathGlobFilter", "*.json")
+        .option("recursiveFileLookup", str(recursive).lower())
+        .json(path)
+    )

@@ -114,3 +114,21 @@ def test_text_helpers(spark):
 def test_yes_no(spark):
     df = spark.createDataFrame([("I don't know",), ("yes and no",), ("maybe",)], "a string")
     assert [r[0] for r in df.select(tx.normalize_yes_no(F.col("a"))).collect()] == ["No.", "Yes.", "Invalid Question."]
+
+
+def test_page_files_and_csv_round_trip(spark, tmp_path):
+    from sprig.sources.files import read_csv, read_page_files, write_csv
+
+    d = tmp_path / "pages" / "sub"
+    d.mkdir(parents=True)
+    # made-up page arrays for the test
+    (d / "a.json").write_text('[{"title": "t1", "url": "u1", "html": "x"},\n {"title": "t2", "url": "u2", "html": null}]')
+    (tmp_path / "pages" / "b.json").write_text('[{"title": "t3", "url": "u3", "html": "y"}]')
+    got = sorted((r.title, r.html) for r in read_page_files(spark, str(tmp_path / "pages")).collect())
+    assert got == [("t1", "x"), ("t2", None), ("t3", "y")]
+
+    rows = [(" lead, comma", 'say "hi"\nnext', 1), ("", "é ", 2)]
+    df = spark.createDataFrame(rows, "question string, answer string, n int")
+    path = write_csv(df, str(tmp_path / "csv"))
+    back = sorted(tuple(r) for r in read_csv(spark, path, df.schema).collect())
+    assert back == sorted(rows, key=lambda r: r[2]) or back == sorted(rows)
