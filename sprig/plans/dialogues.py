@@ -91,7 +91,7 @@ def clarify_request_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the opener summary.
+# Equivalent SQL (DuckDB) for the opener summary.
 DISTINCT_OPENERS_SQL = """WITH o AS (
   SELECT conv_id, list_filter(messages, lambda m: coalesce(m.role, '') <> 'system')[1].content AS opener
   FROM dialogues)

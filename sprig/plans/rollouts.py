@@ -168,7 +168,7 @@ def replay_buffer_job(spark: SparkSession, folder: str, gamma: float = GAMMA) ->
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for
+# Equivalent SQL (DuckDB, tables registered as views under their names) for
 # the jobs above whose results can be stated in plain SQL.
 CLEAN_STEPS_CTE = """
 clean AS (
