@@ -39,9 +39,12 @@ def distinct_openers(dialogues: DataFrame) -> DataFrame:
 
 def approx_openers_per_week(dialogues: DataFrame, rsd: float = 0.01) -> DataFrame:
     """week (Monday, UTC), exact n_dialogues and a HyperLogLog++ estimate of distinct openers."""
+    # shift to UTC wall-clock time first, so the week does not depend on the session time zone
+    tz = dialogues.sparkSession.conf.get("spark.sql.session.timeZone")
+    utc_wall = F.to_utc_timestamp(F.col("created_at"), tz)
     return (
         with_openers(dialogues)
-        .withColumn("week", F.to_date(F.date_trunc("week", F.col("created_at"))))
+        .withColumn("week", F.to_date(F.date_trunc("week", utc_wall)))
         .groupBy("week")
         .agg(
             F.count(F.lit(1)).alias("n_dialogues"),
