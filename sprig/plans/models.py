@@ -139,7 +139,14 @@ MATCH = T.StructType([T.StructField(n, T.DoubleType()) for n in ("precision", "r
 def _greedy_cosine(pred: pd.Series, ref: pd.Series) -> pd.DataFrame:
     out = []
     for p, r in zip(pred, ref):
-        if p is None or r is None or len(p) == 0 or len(r) == 0:
+        p = [v for v in (p if p is not None else []) if v is not None and len(v) > 0]
+        r = [v for v in (r if r is not None else []) if v is not None and len(v) > 0]
+        lengths = [len(v) for v in p + r]
+        dim = max(set(lengths), key=lengths.count) if lengths else 0
+        # vectors of another dimension cannot be compared; they are left out
+        p = [v for v in p if len(v) == dim]
+        r = [v for v in r if len(v) == dim]
+        if not p or not r:
             out.append((0.0, 0.0, 0.0))
             continue
         a = np.stack([np.asarray(v, dtype=np.float64) for v in p])
