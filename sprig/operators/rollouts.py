@@ -72,10 +72,18 @@ def with_returns(steps: DataFrame, gamma: float = 0.95) -> DataFrame:
 
 
 def episode_totals(steps: DataFrame, keys: tuple[str, ...] = ("env", "iteration", "phase")) -> DataFrame:
-    """One row per episode: its keys, total reward and number of steps."""
-    return steps.groupBy("episode_id", *keys).agg(
-        F.sum("reward").alias("total"), F.count(F.lit(1)).alias("n_steps")
-    )
+    """One row per episode: its keys, total reward and number of steps.
+
+    An episode's keys are those of its first step, so an episode whose rows
+    disagree (a reused id, a step logged again in a later iteration) still
+    counts once.
+    """
+    first = F.min_by(F.struct(*keys), F.col("step")) if keys else None
+    aggs = [F.sum("reward").alias("total"), F.count(F.lit(1)).alias("n_steps")]
+    if first is not None:
+        aggs.append(first.alias("_k"))
+    out = steps.groupBy("episode_id").agg(*aggs)
+    return out.select("episode_id", *[F.col(f"_k.{k}").alias(k) for k in keys], "total", "n_steps")
 
 
 def episode_stats(steps: DataFrame, by: tuple[str, ...] = ("env", "iteration", "phase")) -> DataFrame:
@@ -116,11 +124,14 @@ def quantile_cutoffs(totals: DataFrame, by: list[str], fraction: float, value: s
 
 def top_episodes(steps: DataFrame, fraction: float = 0.1, by: str = "env") -> DataFrame:
     """Every step of episodes whose total is at least the group's ``1 - fraction`` quantile; ties stay."""
-    with_total = steps.withColumn("trajectory_reward", F.sum("reward").over(Window.partitionBy("episode_id")))
-    totals = with_total.groupBy("episode_id", by).agg(F.first("trajectory_reward").alias("total"))
-    cutoffs = quantile_cutoffs(totals, [by], fraction)
+    episode = Window.partitionBy("episode_id")
+    with_total = steps.withColumn("trajectory_reward", F.sum("reward").over(episode)).withColumn(
+        "_group", F.min_by(F.col(by), F.col("step")).over(episode)
+    )
+    totals = episode_totals(steps, (by,)).select(F.col(by).alias("_group"), "total")
+    cutoffs = quantile_cutoffs(totals, ["_group"], fraction)
     return (
-        with_total.join(cutoffs, by)
+        with_total.join(cutoffs, "_group")
         .where(F.col("trajectory_reward") >= F.col("cutoff"))
         .select("episode_id", "step", by, "trajectory_reward", "cutoff")
     )
@@ -135,7 +146,7 @@ def filtered_rounds(steps: DataFrame, fraction: float = 0.1) -> DataFrame:
     counts as frequencies.  The rounds table has one row per iteration, a
     bound set by the training schedule, and is broadcast to the episodes.
     """
-    totals = episode_totals(steps.where(F.col("phase") == "train"), ("iteration",))
+    totals = episode_totals(steps, ("iteration", "phase")).where(F.col("phase") == "train")
     rounds = totals.select(F.col("iteration").alias("round")).distinct()
     hist = totals.groupBy("iteration", "total").agg(F.count(F.lit(1)).alias("_freq"))
     pooled = hist.join(F.broadcast(rounds), F.col("iteration") <= F.col("round"))

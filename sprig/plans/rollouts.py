@@ -114,7 +114,7 @@ def critic_report(spark: SparkSession, folder: str, gamma: float = GAMMA) -> Dat
 
 
 def _episode_iterations(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_transitions(spark, folder).groupBy("episode_id").agg(F.min("iteration").alias("iteration"))
+    return ro.episode_totals(clean_transitions(spark, folder), ("iteration",)).select("episode_id", "iteration")
 
 
 def bc_nll_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +195,8 @@ FROM r a JOIN r b ON a.episode_id = b.episode_id AND b.k >= a.k
 GROUP BY a.episode_id, a.step, a.env, a.iteration, a.reward, a.trajectory_reward"""
 
 EPISODE_REWARD_STATS_SQL = f"""WITH {CLEAN_STEPS_CTE},
-e AS (SELECT episode_id, env, iteration, phase, sum(reward) AS total FROM clean GROUP BY ALL)
+e AS (SELECT episode_id, arg_min(env, step) AS env, arg_min(iteration, step) AS iteration,
+             arg_min(phase, step) AS phase, sum(reward) AS total FROM clean GROUP BY episode_id)
 SELECT env, iteration, phase, count(*) AS n_episodes, avg(total) AS mean_total,
        max(total) AS max_total, min(total) AS min_total
 FROM e GROUP BY env, iteration, phase"""
@@ -206,11 +207,12 @@ SELECT env, iteration, phase, count(*) AS n_steps, avg(reward) AS mean_reward,
 FROM clean GROUP BY env, iteration, phase"""
 
 TOP_EPISODES_SQL = f"""WITH {CLEAN_STEPS_CTE},
-t AS (SELECT *, sum(reward) OVER (PARTITION BY episode_id) AS trajectory_reward FROM clean),
-e AS (SELECT DISTINCT episode_id, env, trajectory_reward FROM t),
-c AS (SELECT env, quantile_cont(trajectory_reward, 0.9) AS cutoff FROM e GROUP BY env)
+t AS (SELECT *, sum(reward) OVER (PARTITION BY episode_id) AS trajectory_reward,
+             arg_min(env, step) OVER (PARTITION BY episode_id) AS episode_env FROM clean),
+e AS (SELECT DISTINCT episode_id, episode_env, trajectory_reward FROM t),
+c AS (SELECT episode_env, quantile_cont(trajectory_reward, 0.9) AS cutoff FROM e GROUP BY episode_env)
 SELECT t.episode_id, t.step, t.env, t.trajectory_reward, c.cutoff
-FROM t JOIN c USING (env) WHERE t.trajectory_reward >= c.cutoff"""
+FROM t JOIN c USING (episode_env) WHERE t.trajectory_reward >= c.cutoff"""
 
 RETAIN_LATEST_SQL = f"""WITH {CLEAN_STEPS_CTE},
 p AS (SELECT episode_id, step, iteration,
