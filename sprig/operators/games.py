@@ -10,7 +10,7 @@ folded state stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,6 +186,10 @@ def audit_sessions(actions: DataFrame, max_steps: int = 10) -> DataFrame:
     valid purchase; after ``max_steps`` actions the next one closes it with
     reward 0 and no validity; later actions are dropped.
     """
+    # only the first max_steps + 1 actions of a session can be kept; Spark applies this
+    # row_number filter per task before the shuffle, so a huge session never reaches one task whole
+    first = Window.partitionBy("episode_id").orderBy("step")
+    actions = actions.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= max_steps + 1).drop("_n")
     rows = F.struct("step", "action", "asins", "option_types", "reward")
 
     def by_step(a: Column, b: Column) -> Column:

@@ -156,12 +156,21 @@ def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def records_per_request(completions: DataFrame, openers: DataFrame, system: str = SYSTEM_MESSAGE) -> DataFrame:
-    """request_id, n_records over all four extraction jobs (each request belongs to one task)."""
-    qa = ex.extract_qa_pairs(completions).select("request_id")
-    pref = ex.extract_preferences(completions).select("request_id")
-    dia = ex.extract_dialogues(completions, system).select("request_id")
-    cla = ex.extract_clarifications(completions, openers).select("request_id")
+def records_per_request(
+    requests: DataFrame, openers: DataFrame, system: str = SYSTEM_MESSAGE, parsed: DataFrame | None = None
+) -> DataFrame:
+    """request_id, n_records over all four extraction jobs (each request belongs to one task).
+
+    ``requests`` should already hold one row per request_id: every extractor
+    then reuses that one exchange.  ``parsed`` (from
+    :func:`~sprig.operators.extraction.parse_clarifications`) avoids parsing
+    the clarification YAML a second time when the caller already has it.
+    """
+    qa = ex.extract_qa_pairs(requests).select("request_id")
+    pref = ex.extract_preferences(requests).select("request_id")
+    dia = ex.extract_dialogues(requests, system).select("request_id")
+    parsed = parsed if parsed is not None else ex.parse_clarifications(requests)
+    cla = parsed.where(F.col("status") == "ok").select("request_id")
     return qa.unionByName(pref).unionByName(dia).unionByName(cla).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_records")
     )
@@ -169,9 +178,9 @@ def records_per_request(completions: DataFrame, openers: DataFrame, system: str
 
 def rejects(completions: DataFrame, openers: DataFrame, system: str = SYSTEM_MESSAGE) -> DataFrame:
     """request_id, task, model, reason for every request that yielded no record."""
-    requests = ex.unique_requests(completions).select("request_id", "task", "model", "completion")
-    status = ex.parse_clarifications(completions).select("request_id", "status")
-    counts = records_per_request(completions, openers, system)
+    requests = ex.unique_requests(completions)
+    parsed = ex.parse_clarifications(requests)
+    counts = records_per_request(requests, openers, system, parsed)
     reason = (
         F.when(F.col("completion").isNull(), F.lit("error"))
         .when(is_blank(F.col("completion")), F.lit("empty"))
@@ -179,8 +188,9 @@ def rejects(completions: DataFrame, openers: DataFrame, system: str = SYSTEM_MES
         .otherwise(F.lit("no_records"))
     )
     return (
-        requests.join(counts, "request_id", "left_anti")
-        .join(status, "request_id", "left")
+        requests.select("request_id", "task", "model", "completion")
+        .join(counts, "request_id", "left_anti")
+        .join(parsed.select("request_id", "status"), "request_id", "left")
         .select("request_id", "task", "model", reason.alias("reason"))
     )
 
@@ -195,7 +205,7 @@ def extraction_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def completion_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and task: stored rows, requests, repeats, errors, empties and yield."""
     completions = _completions(spark, folder)
-    counts = records_per_request(completions, _dialogue_openers(spark, folder))
+    counts = records_per_request(ex.unique_requests(completions), _dialogue_openers(spark, folder))
     per_request = completions.groupBy("request_id", "model", "task").agg(
         F.count(F.lit(1)).alias("_copies"), F.first("completion", ignorenulls=True).alias("completion")
     )
@@ -223,9 +233,9 @@ def page_yield_report(spark: SparkSession, folder: str, system: str = SYSTEM_MES
     Counts are aggregated per page_id (partially, per task, so one hot page
     costs one partial row per task) before the join to the page table.
     """
-    completions = _completions(spark, folder)
+    completions = ex.unique_requests(_completions(spark, folder))
     pages = read_table(spark, folder, "crawled_pages").select("page_id", "url", "kind")
-    req_page = ex.unique_requests(completions).select("request_id", "page_id")
+    req_page = completions.select("request_id", "page_id")
     n_req = req_page.where(F.col("page_id").isNotNull()).groupBy("page_id").agg(F.count(F.lit(1)).alias("n_requests"))
     pairs = ex.extract_qa_pairs(completions).groupBy("page_id").agg(F.count(F.lit(1)).alias("n_pairs"))
     triples = (
