@@ -57,15 +57,16 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``sprig`` importable on executors before a job with Python functions runs.
 
-    When the package is not already on the workers' path, it is zipped once
-    per application and added with ``addPyFile``; Spark copies it to every
-    executor, including ones that join later.
+    In local mode the package is zipped once per application and added with
+    ``addPyFile``, so worker processes started from any folder can import
+    it.  On a cluster the package is deployed with the application (for
+    example ``spark-submit --py-files``), and nothing is written here.
     """
     import os
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     root = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="sprig-pkg-"), "sprig.zip")
