@@ -97,3 +97,18 @@ DISTINCT_OPENERS_SQL = """WITH o AS (
   FROM dialogues)
 SELECT opener, count(*) AS n_dialogues, min(conv_id) AS first_conv_id
 FROM o WHERE opener IS NOT NULL GROUP BY opener"""
+
+NEST_CONVERSATION_TURNS_SQL = """SELECT conv_id,
+  list({'role': role, 'content': text} ORDER BY turn NULLS LAST, role NULLS LAST, text NULLS LAST) AS messages,
+  count(*)::INT AS n_messages, bool_or(coalesce(role = 'system', false)) AS has_system
+FROM conversations GROUP BY conv_id"""
+
+FIRST_ASSISTANT_REPLY_SQL = """WITH r AS (
+  SELECT conv_id, '<|begin_of_text|>' || array_to_string(list_transform(messages, lambda m:
+      '<|start_header_id|>' || m.role || '<|end_header_id|>' || chr(10) || chr(10)
+      || regexp_replace(coalesce(m.content, ''), '\\A[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+\\z', '', 'g')
+      || '<|eot_id|>'), '') AS t
+  FROM dialogues WHERE list_contains(list_transform(messages, lambda m: m.role), 'assistant'))
+SELECT conv_id,
+  split_part(split_part(t, '<|start_header_id|>assistant<|end_header_id|>' || chr(10) || chr(10), 2), '<|eot_id|>', 1) AS reply
+FROM r"""

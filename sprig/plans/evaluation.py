@@ -236,3 +236,15 @@ SELECT l.method, l.model, l.test_set, l.example_id,
        THEN regexp_replace(substr(l.output, position('Answer: ' IN l.output) + 8), {_STRIP}, '', 'g')
        ELSE regexp_replace(replace(l.output, t.question, ''), {_STRIP}, '', 'g') END AS prediction
 FROM latest l JOIN test_items t USING (test_set, example_id)"""
+
+RESUME_PREDICTIONS_SQL = f"""WITH e AS ({EVAL_SET_SQL}),
+runs AS (SELECT DISTINCT method, model FROM predictions)
+SELECT r.method, r.model, e.test_set, e.example_id, e.question FROM runs r CROSS JOIN e
+WHERE NOT EXISTS (SELECT 1 FROM predictions p WHERE p.method = r.method AND p.model = r.model
+                  AND p.test_set = e.test_set AND p.example_id = e.example_id)"""
+
+PARSE_AGENT_RESPONSES_SQL = f"""SELECT episode_id, step, logged_at,
+  replace(regexp_replace(split_part(
+    CASE WHEN position('"Response":' IN action) > 0 THEN string_split(action, '"Response":')[-1] ELSE action END,
+    '}}', 1), {_STRIP}, '', 'g'), '"', '') AS response
+FROM transitions WHERE env = 'chat' AND action IS NOT NULL"""

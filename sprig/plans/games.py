@@ -42,3 +42,14 @@ def parse_agent_responses(spark: SparkSession, folder: str, key: str = "Response
     """The response field read leniently from chat agents' JSON-like actions."""
     t = read_table(spark, folder, "transitions").where((F.col("env") == "chat") & F.col("action").isNotNull())
     return t.select("episode_id", "step", "logged_at", extract_field(F.col("action"), key).alias("response"))
+
+
+# Equivalent SQL (DuckDB) for the jobs above that are plain string and list work.
+BC_EXAMPLES_SQL = """SELECT episode_id, (i - 1)::INT AS idx,
+  'Questions:' || chr(10) || array_to_string(lines[1:i - 1], chr(10)) AS observation,
+  split_part(lines[i], '?', 1) || '?' || chr(10) AS action
+FROM (SELECT episode_id, lines, unnest(range(1, len(lines) + 1)) AS i FROM game_transcripts)"""
+
+CLEAN_AGENT_ACTIONS_SQL = """SELECT episode_id, step, logged_at,
+  split_part(regexp_replace(action, '^\\n{1,3}', ''), '</s>', 1) AS clean_action
+FROM transitions WHERE action IS NOT NULL"""

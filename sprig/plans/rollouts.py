@@ -109,8 +109,8 @@ def sequence_log_probs(spark: SparkSession, folder: str) -> DataFrame:
 
 def critic_report(spark: SparkSession, folder: str, gamma: float = GAMMA) -> DataFrame:
     """Per iteration: critic losses against TD targets and statistics of six value series."""
-    joined = cr.logged_action_scores(_critic(spark, folder), clean_transitions(spark, folder))
-    return cr.critic_report(cr.with_td_targets(joined, gamma))
+    joined = cr.logged_action_scores(_critic(spark, folder), clean_transitions(spark, folder)).drop("iteration")
+    return cr.critic_report(cr.with_td_targets(joined, gamma).join(_episode_iterations(spark, folder), "episode_id"))
 
 
 def _episode_iterations(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,3 +240,54 @@ SEQUENCE_LOG_PROBS_SQL = """SELECT episode_id, step, idx,
                                    lambda i: logprobs[i]::DOUBLE * token_mask[i])), 0.0) AS log_prob,
   coalesce(list_sum(token_mask), 0)::BIGINT AS n_tokens
 FROM critic_scores"""
+
+FLATTEN_EPISODE_ARRAYS_SQL = f"""WITH {CLEAN_STEPS_CTE}
+SELECT episode_id, row_number() OVER (PARTITION BY episode_id ORDER BY step)::INT AS step,
+       observation, action, next_observation, reward, done
+FROM clean"""
+
+REPLAY_BUFFER_JOB_SQL = TRAJECTORY_RETURNS_SQL
+
+EPISODE_KEYS_CTE = """
+episodes AS (
+  SELECT episode_id, arg_min(env, step) AS env, arg_min(iteration, step) AS iteration,
+         arg_min(phase, step) AS phase, sum(reward) AS total
+  FROM clean GROUP BY episode_id
+)"""
+
+FILTERED_BC_ROUNDS_SQL = f"""WITH {CLEAN_STEPS_CTE}, {EPISODE_KEYS_CTE},
+t AS (SELECT * FROM episodes WHERE phase = 'train'),
+rounds AS (SELECT DISTINCT iteration AS round FROM t),
+c AS (SELECT r.round, quantile_cont(t.total, 0.9) AS cutoff FROM rounds r JOIN t ON t.iteration <= r.round GROUP BY r.round)
+SELECT c.round::INT AS round, t.episode_id, t.total AS trajectory_reward, c.cutoff
+FROM c JOIN t ON t.iteration <= c.round AND t.total >= c.cutoff"""
+
+BC_NLL_REPORT_SQL = f"""WITH {CLEAN_STEPS_CTE}, {EPISODE_KEYS_CTE},
+lp AS (
+  SELECT episode_id,
+    coalesce(list_sum(list_transform(range(1, least(len(logprobs), len(token_mask)) + 1),
+                                     lambda i: logprobs[i]::DOUBLE * token_mask[i])), 0.0) AS log_prob,
+    coalesce(list_sum(token_mask), 0) AS n_tokens
+  FROM critic_scores WHERE idx = 0)
+SELECT e.iteration, count(*) AS n_actions, -avg(lp.log_prob) AS nll, avg(lp.n_tokens) AS mean_tokens
+FROM lp JOIN episodes e USING (episode_id) GROUP BY e.iteration"""
+
+CRITIC_REPORT_SQL = f"""WITH {CLEAN_STEPS_CTE}, {EPISODE_KEYS_CTE},
+j AS (
+  SELECT e.iteration, c.q1, c.q2, c.v1, c.v2, c.target_q1, c.target_q2,
+    CASE WHEN t.done THEN t.reward ELSE t.reward + 0.95 * c.next_v1 END AS target_v1,
+    CASE WHEN t.done THEN t.reward ELSE t.reward + 0.95 * c.next_v2 END AS target_v2
+  FROM critic_scores c JOIN clean t USING (episode_id, step) JOIN episodes e USING (episode_id)
+  WHERE c.idx = 0)
+SELECT iteration, count(*) AS n_rows,
+  avg(pow(q1 - target_v1, 2)) AS q1_loss, avg(pow(q2 - target_v2, 2)) AS q2_loss,
+  avg(pow(v1 - target_q1, 2)) AS v1_loss, avg(pow(v2 - target_q2, 2)) AS v2_loss,
+  avg(q1) AS q1_mean, min(q1) AS q1_min, max(q1) AS q1_max, stddev_samp(q1) AS q1_std,
+  avg(q2) AS q2_mean, min(q2) AS q2_min, max(q2) AS q2_max, stddev_samp(q2) AS q2_std,
+  avg(v1) AS v1_mean, min(v1) AS v1_min, max(v1) AS v1_max, stddev_samp(v1) AS v1_std,
+  avg(v2) AS v2_mean, min(v2) AS v2_min, max(v2) AS v2_max, stddev_samp(v2) AS v2_std,
+  avg(target_q1) AS target_q1_mean, min(target_q1) AS target_q1_min, max(target_q1) AS target_q1_max,
+  stddev_samp(target_q1) AS target_q1_std,
+  avg(target_q2) AS target_q2_mean, min(target_q2) AS target_q2_min, max(target_q2) AS target_q2_max,
+  stddev_samp(target_q2) AS target_q2_std
+FROM j GROUP BY iteration"""

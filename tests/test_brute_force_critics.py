@@ -45,7 +45,7 @@ def assert_close(got, want):
 
 
 def test_critic_report(spark, folder):
-    steps, _ = clean_steps(spark, folder)
+    steps, first_it = clean_steps(spark, folder)
     groups = defaultdict(list)
     for c in table(folder, "critic_scores"):
         s = steps.get((c["episode_id"], c["step"]))
@@ -53,7 +53,7 @@ def test_critic_report(spark, folder):
             continue
         t1 = s.reward if s.done else (None if c["next_v1"] is None else s.reward + 0.95 * c["next_v1"])
         t2 = s.reward if s.done else (None if c["next_v2"] is None else s.reward + 0.95 * c["next_v2"])
-        groups[s.iteration].append((c, t1, t2))
+        groups[first_it[s.episode_id]].append((c, t1, t2))
     want = {}
     for it, rows in groups.items():
         def loss(a, t):
