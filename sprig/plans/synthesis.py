@@ -272,3 +272,84 @@ def yield_by_source(completions: DataFrame, sources: DataFrame, out_dir: str, se
         .groupBy("source", "split")
         .agg(F.count(F.lit(1)).alias("n_examples"))
     )
+
+
+# Equivalent SQL (DuckDB) for the extraction and record jobs.  _WS is the set of
+# code points Python's str.isspace() accepts, as an RE2 class.
+_WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '\\A{_WS}+|{_WS}+\\z', '', 'g')"
+
+
+def _lf_sql(expr: str) -> str:
+    return f"replace(replace({expr}, chr(13) || chr(10), chr(10)), chr(13), chr(10))"
+
+
+def _unique_sql(task: str) -> str:
+    return f"SELECT DISTINCT request_id, page_id, completion FROM completions WHERE task = '{task}' AND completion IS NOT NULL"
+
+
+QA_PAIRS_SQL = f"""WITH c AS ({_unique_sql('qa')}),
+s AS (
+  SELECT request_id, page_id,
+    regexp_split_to_array({_strip_sql(_lf_sql('completion'))}, '\\n{_WS}*\\n') AS sections
+  FROM c),
+p AS (
+  SELECT request_id, page_id,
+    flatten(list_transform(sections, lambda sec: list_transform(
+      [list_filter(list_transform(string_split(
+          regexp_replace(sec, '(?m)^[0-9]+[.]|q+[:]|a+[:]|Q+[0-9]*[:]|A+[0-9]*[:]|Question+[:]|Answer+[:]|"', '', 'g'),
+          chr(10)), lambda x: {_strip_sql('x')}), lambda x: x <> '')],
+      lambda lines: list_filter(
+        list_transform(range(2, len(lines) + 1), lambda i: {{'question': lines[i - 1], 'answer': lines[i]}}),
+        lambda pr: ends_with(pr.question, '?') AND NOT ends_with(pr.answer, '?')))[1])) AS pairs
+  FROM s),
+u AS (SELECT request_id, page_id, unnest(pairs) AS pr, generate_subscripts(pairs, 1) AS k FROM p)
+SELECT request_id, (k - 1)::INT AS pair_idx, page_id, pr.question AS question, pr.answer AS answer FROM u"""
+
+PREFERENCE_TRIPLES_SQL = f"""WITH c AS ({_unique_sql('preference')}),
+b AS (
+  SELECT request_id, string_split(replace(replace({_lf_sql('completion')}, '(Positive)', ''), '(Negative)', ''),
+                                  chr(10) || chr(10)) AS blocks
+  FROM c),
+v AS (SELECT request_id, unnest(blocks) AS blk, generate_subscripts(blocks, 1) AS k FROM b),
+t AS (
+  SELECT request_id, (k - 1)::INT AS block_idx,
+    {_strip_sql("substr(list_filter(string_split(blk, chr(10)), lambda l: starts_with(l, 'Q:'))[-1], 3)")} AS prompt,
+    {_strip_sql("substr(list_filter(string_split(blk, chr(10)), lambda l: starts_with(l, 'Pos:'))[-1], 6)")} AS chosen,
+    {_strip_sql("substr(list_filter(string_split(blk, chr(10)), lambda l: starts_with(l, 'Neg:'))[-1], 6)")} AS rejected
+  FROM v)
+SELECT * FROM t WHERE prompt <> '' AND chosen <> '' AND rejected <> ''"""
+
+DIALOGUE_RECORDS_SQL = f"""WITH c AS ({_unique_sql('dialogue')}),
+m AS (
+  SELECT request_id, page_id, list_filter(list_transform(string_split({_lf_sql('completion')}, chr(10)), lambda l:
+      CASE WHEN lower(substr(l, 1, 5)) = 'user:' THEN {{'role': 'user', 'content': {_strip_sql('substr(l, 6)')}}}
+           WHEN lower(substr(l, 1, 7)) = 'helper:' THEN {{'role': 'assistant', 'content': {_strip_sql('substr(l, 8)')}}}
+      END), lambda x: x IS NOT NULL AND x.content <> '') AS msgs
+  FROM c)
+SELECT request_id, page_id, list_concat([{{'role': 'system', 'content': '{SYSTEM_MESSAGE}'}}], msgs) AS messages
+FROM m WHERE len(msgs) + 1 >= 3"""
+
+
+def _turn_sql(role: str, content: str) -> str:
+    return (
+        f"'<|start_header_id|>{role}<|end_header_id|>' || chr(10) || chr(10) || {_strip_sql(content)} || '<|eot_id|>'"
+    )
+
+
+SFT_RECORDS_SQL = f"""WITH q AS ({QA_PAIRS_SQL})
+SELECT request_id::VARCHAR || ':' || pair_idx::VARCHAR AS example_id, request_id, pair_idx,
+  '<|begin_of_text|>' || {_turn_sql('system', "'" + SYSTEM_MESSAGE + "'")} || {_turn_sql('user', 'question')}
+    || {_turn_sql('assistant', 'answer')} AS text,
+  question, answer
+FROM q"""
+
+INSTRUCTION_RECORDS_SQL = f"""WITH q AS ({QA_PAIRS_SQL})
+SELECT request_id, pair_idx,
+  '<|begin_of_text|>' || {_turn_sql('user', 'question')} || {_turn_sql('assistant', 'answer')}
+    || '<|start_header_id|>assistant<|end_header_id|>' || chr(10) || chr(10) AS text,
+  '{INSTRUCTION}' AS instruction, question AS input, answer AS output
+FROM q"""
