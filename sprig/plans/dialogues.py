@@ -112,3 +112,50 @@ FIRST_ASSISTANT_REPLY_SQL = """WITH r AS (
 SELECT conv_id,
   split_part(split_part(t, '<|start_header_id|>assistant<|end_header_id|>' || chr(10) || chr(10), 2), '<|eot_id|>', 1) AS reply
 FROM r"""
+
+DIALOGUE_STEPS_CTE = """
+d AS (SELECT conv_id, list_filter(messages, lambda m: coalesce(m.role, '') <> 'system') AS t FROM dialogues),
+r AS (
+  SELECT conv_id, t, list_transform(t, lambda m:
+      CASE WHEN m.role = 'assistant' THEN 'Helper' WHEN m.role = 'user' THEN 'User' ELSE coalesce(m.role, '') END
+      || ': ' || coalesce(m.content, '') || chr(10)) AS rend
+  FROM d),
+s AS (SELECT conv_id, t, rend, unnest(list_filter(range(1, len(t) + 1), lambda i: t[i].role = 'assistant')) AS i FROM r),
+steps AS (
+  SELECT conv_id, row_number() OVER (PARTITION BY conv_id ORDER BY i)::INT AS step,
+    array_to_string(rend[1:i - 1], '') AS observation, t[i].content AS action,
+    CASE WHEN t[i + 1].role = 'user' THEN t[i + 1].content END AS reply,
+    array_to_string(rend[1:i - 1], '') || rend[i] || CASE WHEN t[i + 1].role = 'user' THEN rend[i + 1] ELSE '' END
+      AS next_observation
+  FROM s)"""
+
+DIALOGUE_TRANSITIONS_SQL = f"WITH {DIALOGUE_STEPS_CTE} SELECT * FROM steps"
+
+# Python's str.strip as a DuckDB (RE2) pattern.
+_WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+_STRIP = f"'\\A{_WS}+|{_WS}+\\z'"
+
+CHAT_REWARDS_SQL = f"""WITH {DIALOGUE_STEPS_CTE},
+c AS (
+  SELECT conv_id, step, regexp_replace(string_split(coalesce(reply, ''), '?')[-1], {_STRIP}, '', 'g') AS reply_cut
+  FROM steps WHERE step <= 5),
+w AS (
+  SELECT conv_id, step, reply_cut,
+    CASE WHEN contains(lower(reply_cut), 'thank') THEN 2.0 WHEN step BETWEEN 4 AND 6 THEN 1.0 ELSE -1.0 END AS reward,
+    contains(lower(reply_cut), 'thank') OR step = 5 AS done
+  FROM c),
+f AS (SELECT *, min(CASE WHEN done THEN step END) OVER (PARTITION BY conv_id) AS first_done FROM w)
+SELECT conv_id, step, reply_cut, reward, done FROM f WHERE first_done IS NULL OR step <= first_done"""
+
+CLARIFY_REQUEST_COVERAGE_SQL = """WITH o AS (
+  SELECT conv_id, list_filter(messages, lambda m: coalesce(m.role, '') <> 'system')[1].content AS opener FROM dialogues),
+openers AS (SELECT DISTINCT opener FROM o WHERE opener IS NOT NULL),
+req AS (SELECT DISTINCT request_id, conv_id, completion FROM completions WHERE task = 'clarify'),
+per AS (
+  SELECT o.opener, count(*) AS n_requests,
+    count(*) FILTER (WHERE req.completion IS NOT NULL AND regexp_replace(req.completion,
+      '\\A[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+\\z', '', 'g') <> '') AS n_with_output
+  FROM req JOIN o ON req.conv_id = o.conv_id WHERE o.opener IS NOT NULL GROUP BY o.opener)
+SELECT openers.opener, coalesce(n_requests, 0) AS n_requests, coalesce(n_with_output, 0) AS n_with_output,
+  coalesce(n_with_output, 0) = 0 AS missing_output
+FROM openers LEFT JOIN per ON openers.opener = per.opener"""

@@ -248,3 +248,12 @@ PARSE_AGENT_RESPONSES_SQL = f"""SELECT episode_id, step, logged_at,
     CASE WHEN position('"Response":' IN action) > 0 THEN string_split(action, '"Response":')[-1] ELSE action END,
     '}}', 1), {_STRIP}, '', 'g'), '"', '') AS response
 FROM transitions WHERE env = 'chat' AND action IS NOT NULL"""
+
+FILL_EVAL_PROMPTS_SQL = f"""WITH e AS ({EVAL_SET_SQL})
+SELECT example_id, test_set, replace({"'" + EVAL_TEMPLATE.replace("'", "''").replace(chr(10), "' || chr(10) || '") + "'"},
+                                     '{QUESTION_PLACEHOLDER}', question) AS prompt
+FROM e"""
+
+TEST_SETS_TO_PARQUET_SQL = "SELECT example_id, test_set, question, answer FROM test_items"
+
+LOAD_PREDICTION_RUNS_SQL = "SELECT method, model, test_set, example_id, output, created_at FROM predictions"

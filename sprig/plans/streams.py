@@ -40,3 +40,21 @@ def stream_episode_returns(spark: SparkSession, folder: str, gamma: float = 0.95
     """Finished and timed-out episodes with total and discounted returns, from the step stream."""
     base = work_path(spark, "episode_stream")
     return episode_returns(spark, folder, "transitions.parquet", f"{base}/out", f"{base}/checkpoint", gamma)
+
+
+# Equivalent SQL (DuckDB): a stream's final result equals the batch aggregation.
+STREAM_REWARD_WINDOWS_SQL = """SELECT time_bucket(INTERVAL 1 HOUR, logged_at) AS window_start, env, phase,
+  count(*) AS n_steps, sum(reward) AS reward_sum, avg(reward) AS reward_mean, min(reward) AS reward_min,
+  max(reward) AS reward_max, count(*) FILTER (WHERE done) AS n_done
+FROM transitions GROUP BY ALL"""
+
+def _episode_returns_sql() -> str:
+    from sprig.plans.rollouts import CLEAN_STEPS_CTE
+
+    return f"""WITH {CLEAN_STEPS_CTE}
+SELECT episode_id, count(*)::INT AS n_steps, sum(reward) AS total_reward,
+  sum(pow(0.95, step - 1) * reward) AS discounted_return, bool_or(done) AS complete
+FROM clean GROUP BY episode_id"""
+
+
+STREAM_EPISODE_RETURNS_SQL = _episode_returns_sql()

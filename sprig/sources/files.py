@@ -35,9 +35,13 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+# Timestamps keep their microseconds in JSON records.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_json_records(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
     """JSON Lines files; nulls are written as explicit nulls so they read back as nulls."""
-    writer = df.write.mode(mode).option("ignoreNullFields", "false")
+    writer = df.write.mode(mode).option("ignoreNullFields", "false").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
@@ -46,7 +50,8 @@ def write_json_records(df: DataFrame, path: str, partition_by: list[str] | None
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
     """JSON Lines or JSON arrays (``multiLine=True``) with an explicit schema."""
-    return spark.read.schema(schema).options(mode="PERMISSIVE", **options).json(path)
+    opts = {"mode": "PERMISSIVE", "timestampFormat": JSON_TIMESTAMP_FORMAT, **options}
+    return spark.read.schema(schema).options(**opts).json(path)
 
 
 CSV_OPTIONS = {

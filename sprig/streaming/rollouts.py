@@ -107,7 +107,7 @@ EPISODE_STATE = T.StructType(
 
 def summarize_steps(steps: dict, gamma: float) -> tuple[int, float, float, bool]:
     """(n_steps, total, discounted, complete) over the steps up to the first done step."""
-    done_steps = [s for s, (_, d) in steps.items() if d]
+    done_steps = [s for s, v in steps.items() if v[1]]
     cut = min(done_steps) if done_steps else None
     kept = sorted(s for s in steps if cut is None or s <= cut)
     total = 0.0
@@ -122,7 +122,7 @@ def summarize_steps(steps: dict, gamma: float) -> tuple[int, float, float, bool]
 def episode_state_fn(gamma: float, timeout_ms: int):
     """The per-episode state function for ``applyInPandasWithState``.
 
-    State keeps each distinct step's (reward, done) and the latest event
+    State keeps each distinct step's (reward, done, log time) and the latest event
     time.  An episode is emitted once its done step and every step before it
     have arrived; it then stays in state, marked finished, so late copies
     are ignored until the watermark passes its latest step plus the timeout.
@@ -144,11 +144,15 @@ def episode_state_fn(gamma: float, timeout_ms: int):
             return
         for pdf in pdfs:
             for step, reward, done, ts in zip(pdf["step"], pdf["reward"], pdf["done"], pdf["logged_at"]):
-                steps.setdefault(int(step), (float(reward), bool(done)))
-                latest_ms = max(latest_ms, int(pd.Timestamp(ts).value // 1_000_000))
+                us = int(pd.Timestamp(ts).value // 1_000)
+                known = steps.get(int(step))
+                # a step logged more than once counts once: its earliest log, as in the batch cleaning
+                if not finished and (known is None or us < known[2]):
+                    steps[int(step)] = (float(reward), bool(done), us)
+                latest_ms = max(latest_ms, us // 1_000)
         out = []
         if not finished:
-            done_steps = [s for s, (_, d) in steps.items() if d]
+            done_steps = [s for s, v in steps.items() if v[1]]
             if done_steps and all(s in steps for s in range(1, min(done_steps) + 1)):
                 n, total, disc, complete = summarize_steps(steps, gamma)
                 out.append((episode_id, n, total, disc, complete))
