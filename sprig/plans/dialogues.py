@@ -159,3 +159,19 @@ per AS (
 SELECT openers.opener, coalesce(n_requests, 0) AS n_requests, coalesce(n_with_output, 0) AS n_with_output,
   coalesce(n_with_output, 0) = 0 AS missing_output
 FROM openers LEFT JOIN per ON openers.opener = per.opener"""
+
+
+def _hash_sql(seed, key_sql: str) -> str:
+    return f"('0x' || substr(md5('{seed}:' || ({key_sql})::VARCHAR), 1, 15))::BIGINT"
+
+
+MULTITURN_SFT_SPLITS_SQL = f"""WITH d AS (
+  SELECT conv_id, CASE WHEN coalesce(messages[1].role = 'system', false) THEN messages
+                  ELSE list_concat([{{'role': 'system', 'content': '{SYSTEM_MESSAGE}'}}], messages) END AS messages
+  FROM dialogues),
+k AS (
+  SELECT conv_id, messages, (3 + 2 * ({_hash_sql(f"{DEFAULT_SEED}:prefix", 'conv_id')} % ((len(messages) - 1) // 2)))::INT AS n_kept
+  FROM d WHERE len(messages) >= 3),
+p AS (SELECT *, row_number() OVER (ORDER BY {_hash_sql(DEFAULT_SEED, 'conv_id')}, conv_id) AS pos, count(*) OVER () AS n FROM k)
+SELECT conv_id, CASE WHEN pos <= (3 * n + 9) // 10 THEN 'test' ELSE 'train' END AS split, n_kept, messages[1:n_kept] AS messages
+FROM p"""

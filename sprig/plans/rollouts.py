@@ -291,3 +291,10 @@ SELECT iteration, count(*) AS n_rows,
   avg(target_q2) AS target_q2_mean, min(target_q2) AS target_q2_min, max(target_q2) AS target_q2_max,
   stddev_samp(target_q2) AS target_q2_std
 FROM j GROUP BY iteration"""
+
+REPLAY_SAMPLE_SQL = f"""WITH b AS ({RETAIN_LATEST_SQL}),
+n AS (SELECT count(*) AS size FROM b),
+d AS (SELECT range + 1 AS draw FROM range(1024))
+SELECT d.draw, ((d.draw + 7) // 8)::BIGINT AS batch, b.episode_id, b.step
+FROM d CROSS JOIN n
+JOIN b ON b.pos = ('0x' || substr(md5('42:' || d.draw::VARCHAR), 1, 15))::BIGINT % n.size + 1"""

@@ -353,3 +353,21 @@ SELECT request_id, pair_idx,
     || '<|start_header_id|>assistant<|end_header_id|>' || chr(10) || chr(10) AS text,
   '{INSTRUCTION}' AS instruction, question AS input, answer AS output
 FROM q"""
+
+
+def _hash_sql(seed, key_sql: str) -> str:
+    """The seeded order key of :func:`sprig.functions.ordering.seeded_hash` in DuckDB."""
+    return f"('0x' || substr(md5('{seed}:' || ({key_sql})::VARCHAR), 1, 15))::BIGINT"
+
+
+SHUFFLE_RECORDS_SQL = f"""WITH r AS ({SFT_RECORDS_SQL})
+SELECT example_id, row_number() OVER (ORDER BY {_hash_sql(DEFAULT_SEED, 'example_id')}, example_id) AS position FROM r"""
+
+SFT_SPLITS_SQL = f"""WITH r AS ({SFT_RECORDS_SQL}),
+p AS (SELECT *, row_number() OVER (ORDER BY {_hash_sql(DEFAULT_SEED, 'example_id')}, example_id) AS pos,
+             count(*) OVER () AS n FROM r),
+s AS (SELECT *, (n + 9) // 10 AS holdout FROM p)
+SELECT example_id,
+  CASE WHEN pos <= (holdout + 1) // 2 THEN 'test' WHEN pos <= holdout THEN 'validation' ELSE 'train' END AS split,
+  text, question, answer
+FROM s"""
