@@ -130,3 +130,70 @@ def generation_prompts(
     return rows.select("url", "task", msgs.alias("messages")).withColumn(
         "prompt", render_chat(F.col("messages"), template, add_generation_prompt=True)
     )
+
+
+def read_lines(spark, path: str) -> DataFrame:
+    """One row per non-blank line of the text files under ``path``, stripped (``url`` column)."""
+    return clean_url_lines(spark.read.text(path)).select("url")
+
+
+def fetch_pages(urls: DataFrame, fetcher_factory, partitions: int | None = None) -> DataFrame:
+    """url, title, html, error: each URL fetched with a caller-supplied fetcher.
+
+    URLs are spread over tasks by a hash of the URL (a site that holds a
+    third of the URLs is not sent to one task); the fetcher is built once per
+    task and its ``fetch(url)`` returns the page text.  A failure becomes an
+    ``error`` value; the title is the URL.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from sprig.session import ship_package
+
+    ship_package(urls.sparkSession)
+    schema = T.StructType(
+        [
+            T.StructField("url", T.StringType()),
+            T.StructField("title", T.StringType()),
+            T.StructField("html", T.StringType()),
+            T.StructField("error", T.StringType()),
+        ]
+    )
+
+    def run(batches):
+        fetcher = fetcher_factory()
+        for pdf in batches:
+            html, err = [], []
+            for u in pdf["url"]:
+                try:
+                    html.append(fetcher.fetch(u))
+                    err.append(None)
+                except Exception as e:
+                    html.append(None)
+                    err.append(f"{type(e).__name__}: {e}"[:500])
+            yield pd.DataFrame({"url": pdf["url"], "title": pdf["url"], "html": html, "error": err})
+
+    spread = urls.select("url").repartition(partitions, "url") if partitions else urls.select("url").repartition("url")
+    return spread.mapInPandas(run, schema)
+
+
+# Default system message and user template of clarification prompts; {query} is the opener.
+CLARIFY_SYSTEM = "You write two replies to a plant owner's question: an ideal reply and a rejected reply."
+CLARIFY_TEMPLATE = (
+    "Question: {query}\n"
+    "Write YAML with two keys: ideal_response, a reply that asks a clarifying question, "
+    "and rejected_response, a reply that answers without asking."
+)
+
+
+def clarification_prompts(
+    openers: DataFrame, system: str = CLARIFY_SYSTEM, template: str = CLARIFY_TEMPLATE, chat: ChatTemplate = HEADER_STYLE
+) -> DataFrame:
+    """opener, messages, prompt: a system message, then the user template with the stripped opener."""
+    from sprig.functions.text import fill_template
+
+    user = fill_template(template, "{query}", py_strip(F.col("opener")))
+    msgs = F.array(message("system", system), message("user", user))
+    return openers.select("opener", msgs.alias("messages")).withColumn(
+        "prompt", render_chat(F.col("messages"), chat, add_generation_prompt=True)
+    )

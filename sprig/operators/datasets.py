@@ -122,3 +122,29 @@ def cut_conversations(convs: DataFrame, key: str, seed, messages: str = "message
     choices = F.floor((size - 1) / 2)
     k = (F.lit(3) + 2 * F.pmod(seeded_hash(f"{seed}:prefix", key), choices)).cast("int")
     return convs.withColumn("n_kept", k).withColumn(messages, F.slice(messages, 1, k))
+
+
+def drop_incomplete(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Keep rows whose listed fields are all non-null and non-empty."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.coalesce(F.length(c) > 0, F.lit(False))
+    return df.where(cond)
+
+
+def filter_min_messages(convs: DataFrame, n: int = 3, messages: str = "messages") -> DataFrame:
+    """Keep dialogues with at least ``n`` messages, a system message included."""
+    return convs.where(F.size(messages) >= n)
+
+
+def to_preferences(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns to the preference names given by ``mapping`` (old -> new) and drop the rest."""
+    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
+
+
+def attach_outputs(requests: DataFrame, outputs: DataFrame, on: list[str]) -> DataFrame:
+    """Left join of requests to their outputs by key, with ``missing_output`` for requests without one."""
+    marked = outputs.withColumn("_has_output", F.lit(True))
+    return requests.join(marked, on, "left").withColumn(
+        "missing_output", F.col("_has_output").isNull()
+    ).drop("_has_output")

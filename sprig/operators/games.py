@@ -238,3 +238,17 @@ def audit_sessions(actions: DataFrame, max_steps: int = 10) -> DataFrame:
 
     folded = F.aggregate("_rows", zero, fold)
     return sessions.select("episode_id", F.inline(folded["out"]))
+
+
+def match_guesses(turns: DataFrame, lexicon: DataFrame, question: str = "question") -> DataFrame:
+    """Add ``correct``: the last word of the question (trailing non-letters dropped) is one of the target's aliases.
+
+    ``turns`` carries ``word_id``; the fixed lexicon (word_id, aliases) is broadcast.
+    """
+    targets = F.broadcast(lexicon.select("word_id", alias_list(F.col("aliases")).alias("_aliases")))
+    guess = guessed_word(F.col(question))
+    return (
+        turns.join(targets, "word_id", "left")
+        .withColumn("correct", F.coalesce(F.array_contains(F.col("_aliases"), guess), F.lit(False)))
+        .drop("_aliases")
+    )

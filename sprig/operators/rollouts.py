@@ -214,3 +214,14 @@ def flatten_episodes(nested: DataFrame) -> DataFrame:
         "s.reward",
         "s.done",
     )
+
+
+def truncate_episodes(steps: DataFrame, success: str = "success", max_steps: int | None = None) -> DataFrame:
+    """Drop the steps after an episode's first success, and steps beyond ``max_steps``.
+
+    For logged steps that arrive as rows: the first success is a minimum
+    over the episode's window, so the steps are shuffled once by episode.
+    """
+    kept = steps if max_steps is None else steps.where(F.col("step") <= max_steps)
+    first = F.min(F.when(F.col(success), F.col("step"))).over(Window.partitionBy("episode_id"))
+    return kept.withColumn("_first", first).where(F.col("_first").isNull() | (F.col("step") <= F.col("_first"))).drop("_first")

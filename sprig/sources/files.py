@@ -125,3 +125,16 @@ def read_page_files(spark: SparkSession, path: str, recursive: bool = True) -> D
         .option("recursiveFileLookup", str(recursive).lower())
         .json(path)
     )
+
+
+def write_splits(df: DataFrame, path: str, split_col: str = "split") -> str:
+    """One Parquet dataset per split value (``split=train`` and so on), replacing earlier output."""
+    return write_parquet(df, path, [split_col])
+
+
+def read_splits(spark: SparkSession, path: str, splits: list[str] | None = None) -> DataFrame:
+    """Read the split datasets; naming splits prunes the other folders at the scan."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(path)
+    return df if not splits else df.where(F.col("split").isin(*splits))
