@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sprig.functions.text import let
+
 
 def td_target(reward: Column, done: Column, next_value: Column, gamma: float) -> Column:
     """``reward`` when done, else ``reward + gamma * next_value`` (null when that is null)."""
@@ -121,31 +123,28 @@ def policy_report(chosen: DataFrame, by: tuple[str, ...] = ("iteration",)) -> Da
     array folds; the report is one grouped aggregation of those sums.
     """
     baseline = F.col("token_values").isNotNull()
-    residuals = F.transform("token_values", lambda tv: F.col("advantage") - tv.cast("double"))
     n_pos = F.size("token_values")
 
     def at(arr: str, i: Column) -> Column:
         return F.coalesce(F.get(F.col(arr), i).cast("double"), F.lit(0.0))
 
-    positions = F.filter(F.sequence(F.lit(0), F.greatest(n_pos - 1, F.lit(0))), lambda i: i < n_pos)
-    pg_row = F.aggregate(
-        positions,
-        F.lit(0.0),
-        lambda acc, i: acc + F.get(residuals, i) * at("logprobs", i) * at("token_mask", i),
-    )
-    sq_row = F.aggregate(
-        positions,
-        F.lit(0.0),
-        lambda acc, i: acc + F.pow(F.get(residuals, i) * at("token_mask", i), 2),
-    )
-    res_row = F.aggregate(residuals, F.lit(0.0), lambda acc, r: acc + r)
-    rows = chosen.withColumn("baseline", baseline).select(
+    def token_sums(residuals: Column) -> Column:
+        # residuals are bound once; each position is visited once per sum
+        positions = F.sequence(F.lit(0), F.greatest(F.size(residuals) - 1, F.lit(0)))
+        valid = F.filter(positions, lambda i: i < F.size(residuals))
+        pg = F.aggregate(valid, F.lit(0.0), lambda acc, i: acc + F.get(residuals, i) * at("logprobs", i) * at("token_mask", i))
+        sq = F.aggregate(valid, F.lit(0.0), lambda acc, i: acc + F.pow(F.get(residuals, i) * at("token_mask", i), 2))
+        total = F.aggregate(residuals, F.lit(0.0), lambda acc, r: acc + r)
+        return F.struct(pg.alias("pg"), sq.alias("sq"), total.alias("res"))
+
+    sums = let(F.transform("token_values", lambda tv: F.col("advantage") - tv.cast("double")), token_sums)
+    rows = chosen.withColumn("baseline", baseline).withColumn("_s", F.when(F.col("baseline"), sums)).select(
         *by,
         "baseline",
         "advantage",
-        F.when(F.col("baseline"), pg_row).otherwise(F.col("log_prob") * F.col("advantage")).alias("_pg"),
-        F.when(F.col("baseline"), sq_row).otherwise(F.lit(0.0)).alias("_sq"),
-        F.when(F.col("baseline"), res_row).otherwise(F.lit(0.0)).alias("_res"),
+        F.when(F.col("baseline"), F.col("_s.pg")).otherwise(F.col("log_prob") * F.col("advantage")).alias("_pg"),
+        F.when(F.col("baseline"), F.col("_s.sq")).otherwise(F.lit(0.0)).alias("_sq"),
+        F.when(F.col("baseline"), F.col("_s.res")).otherwise(F.lit(0.0)).alias("_res"),
         F.when(F.col("baseline"), n_pos).otherwise(F.lit(0)).cast("bigint").alias("_npos"),
     )
     agg = rows.groupBy(*by, "baseline").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sprig.functions.text import normalize_yes_no, py_strip
+from sprig.functions.text import let, normalize_yes_no, py_strip
 from sprig.operators.dialogues import until_first_done
 
 BIG = 2**31 - 1
@@ -203,14 +203,12 @@ def audit_sessions(actions: DataFrame, max_steps: int = 10) -> DataFrame:
         F.array().cast(T.ArrayType(AUDIT_ROW)).alias("out"),
     )
 
-    def fold(acc: Column, r: Column) -> Column:
-        verb, arg = parse_shop_action(r["action"])
-        move = shop_transition(acc["state"], verb, arg, r["asins"], r["option_types"])
-        bought = move["valid"] & (arg == "Buy Now")
+    def emit(acc: Column, r: Column, va: Column, move: Column) -> Column:
+        bought = move["valid"] & (va["arg"] == "Buy Now")
         normal = F.struct(
             r["step"].alias("step"),
-            verb.alias("verb"),
-            arg.alias("arg"),
+            va["verb"].alias("verb"),
+            va["arg"].alias("arg"),
             move["state"].alias("state_after"),
             move["valid"].alias("valid"),
             F.when(bought, F.coalesce(r["reward"], F.lit(0.0))).otherwise(F.lit(0.0)).alias("reward"),
@@ -218,24 +216,34 @@ def audit_sessions(actions: DataFrame, max_steps: int = 10) -> DataFrame:
         )
         timeout = F.struct(
             r["step"].alias("step"),
-            verb.alias("verb"),
-            arg.alias("arg"),
+            va["verb"].alias("verb"),
+            va["arg"].alias("arg"),
             acc["state"].alias("state_after"),
             F.lit(None).cast("boolean").alias("valid"),
             F.lit(0.0).alias("reward"),
             F.lit(True).alias("done"),
         )
         at_cap = acc["count"] >= max_steps
-        emitted = F.when(at_cap, timeout).otherwise(normal)
-        return F.when(acc["finished"], acc).otherwise(
-            F.struct(
-                F.when(at_cap, acc["state"]).otherwise(move["state"]).alias("state"),
+        return let(
+            F.when(at_cap, timeout).otherwise(normal),
+            lambda emitted: F.struct(
+                emitted["state_after"].alias("state"),
                 emitted["done"].alias("finished"),
                 (acc["count"] + 1).alias("count"),
                 F.concat(acc["out"], F.array(emitted)).alias("out"),
-            )
+            ),
         )
 
+    def fold(acc: Column, r: Column) -> Column:
+        # each intermediate value is bound once, so the per-action rule tree is evaluated once
+        parsed = let(r["action"], lambda a: F.struct(*[c.alias(n) for n, c in zip(("verb", "arg"), parse_shop_action(a))]))
+
+        def step(va: Column) -> Column:
+            move = shop_transition(acc["state"], va["verb"], va["arg"], r["asins"], r["option_types"])
+            return let(move, lambda m: emit(acc, r, va, m))
+
+        return F.when(acc["finished"], acc).otherwise(let(parsed, step))
+
     folded = F.aggregate("_rows", zero, fold)
     return sessions.select("episode_id", F.inline(folded["out"]))
 
