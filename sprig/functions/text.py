@@ -26,9 +26,17 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same code points as WS_CLASS, listed one by one, for the native trim.
+WS_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
+
 def py_strip(c) -> Column:
-    """Remove leading and trailing Unicode white space, like ``str.strip()``."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space, like ``str.strip()``.
+
+    Spark's ``trim`` with an explicit character set strips any of those
+    characters from both ends, without a regular expression.
+    """
+    return F.trim(_col(c), F.lit(WS_CHARS))
 
 
 def normalize_newlines(c) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sprig.functions.text import WS_CLASS, let, py_strip
-from sprig.session import ship_package
+from sprig.session import ship_package, spread
 
 # Elements whose whole content is never main text.
 DROPPED_ELEMENTS = ["script", "style", "head", "nav", "header", "footer", "aside", "form", "noscript", "template"]
@@ -68,7 +68,7 @@ def main_text_column(html: Column, min_words: int = 4, max_link_share: float = 0
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, main_text (null when the page has no main text)."""
-    return pages.select("page_id", "url", main_text_column(F.col("html")).alias("main_text"))
+    return spread(pages).select("page_id", "url", main_text_column(F.col("html")).alias("main_text"))
 
 
 VISIBLE = T.StructType(

@@ -78,3 +78,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("sprig", os.path.relpath(full, root)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread(df, *keys: str):
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A small input file is read as one partition, so a regex-heavy stage over
+    it would run in a single task.  When ``df`` has fewer partitions than the
+    application's default parallelism it is repartitioned (by ``keys`` when
+    given) to that parallelism; a large input already has enough partitions
+    and is returned unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
