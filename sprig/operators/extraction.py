@@ -31,14 +31,11 @@ SECTION_BREAK = "\n" + WS_CLASS + "*\n"
 def unique_requests(completions: DataFrame, task: str | None = None) -> DataFrame:
     """One row per request_id (saved-twice batches are exact copies), optionally of one task.
 
-    The rows are hash-partitioned by request_id into the configured number
-    of shuffle partitions; that exchange also serves the de-duplication, and
-    its fixed width keeps the text-heavy extraction after it spread over all
-    tasks even when the input is small.
+    The de-duplication is a partial aggregate on request_id; adaptive
+    execution sizes the partitions after its exchange.
     """
     df = completions if task is None else completions.where(F.col("task") == task)
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "request_id").dropDuplicates(["request_id"])
+    return df.dropDuplicates(["request_id"])
 
 
 def _rest(c: Column, start: int) -> Column:
