@@ -167,9 +167,7 @@ def split_sizes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def records_per_request(
-    requests: DataFrame, openers: DataFrame, system: str = SYSTEM_MESSAGE, parsed: DataFrame | None = None
-) -> DataFrame:
+def records_per_request(requests: DataFrame, system: str = SYSTEM_MESSAGE, parsed: DataFrame | None = None) -> DataFrame:
     """request_id, n_records over all four extraction jobs (each request belongs to one task).
 
     ``requests`` should already hold one row per request_id: every extractor
@@ -187,11 +185,11 @@ def records_per_request(
     )
 
 
-def rejects(completions: DataFrame, openers: DataFrame, system: str = SYSTEM_MESSAGE) -> DataFrame:
+def rejects(completions: DataFrame, system: str = SYSTEM_MESSAGE) -> DataFrame:
     """request_id, task, model, reason for every request that yielded no record."""
     requests = ex.unique_requests(completions)
     parsed = ex.parse_clarifications(requests)
-    counts = records_per_request(requests, openers, system, parsed)
+    counts = records_per_request(requests, system, parsed)
     reason = (
         F.when(F.col("completion").isNull(), F.lit("error"))
         .when(is_blank(F.col("completion")), F.lit("empty"))
@@ -208,7 +206,7 @@ def rejects(completions: DataFrame, openers: DataFrame, system: str = SYSTEM_MES
 
 def extraction_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every request that produced no usable record, with its reason, written as a quarantine table."""
-    out = rejects(_completions(spark, folder), _dialogue_openers(spark, folder))
+    out = rejects(_completions(spark, folder))
     path = write_parquet(out, work_path(spark, "quarantine"))
     return read_parquet(spark, path)
 
@@ -216,7 +214,7 @@ def extraction_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def completion_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and task: stored rows, requests, repeats, errors, empties and yield."""
     completions = _completions(spark, folder)
-    counts = records_per_request(ex.unique_requests(completions), _dialogue_openers(spark, folder))
+    counts = records_per_request(ex.unique_requests(completions))
     per_request = completions.groupBy("request_id", "model", "task").agg(
         F.count(F.lit(1)).alias("_copies"), F.first("completion", ignorenulls=True).alias("completion")
     )
