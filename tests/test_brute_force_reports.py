@@ -230,3 +230,29 @@ def test_csv_and_dump_round_trips(spark, folder):
         pieces = pieces[:-1]
     got = [r.text for r in sorted(corpus.completions_text_dump(spark, folder).collect())]
     assert got == pieces
+
+
+def test_clarification_triples(spark, folder):
+    comps, _, _, openers = records_by_request(folder)
+    want = set()
+    for rid, r in comps.items():
+        if r["task"] == "clarify" and r["completion"] is not None:
+            status, c, x = brute.clarification(r["completion"])
+            if status == "ok":
+                want.add((rid, r["conv_id"], openers.get(r["conv_id"]), c, x))
+    got = {tuple(r) for r in synthesis.clarification_triples(spark, folder).collect()}
+    assert got == want and len(want) > 0
+
+
+def test_split_sizes_and_length_filter(spark, folder):
+    sizes = {(r.dataset, r.split): r.n_rows for r in synthesis.split_sizes(spark, folder).collect()}
+    assert set(sizes) == {(d, s) for d in ("sft", "preference") for s in ("train", "validation", "test")}
+    n_sft = synthesis.sft_records(spark, folder).count()
+    hold = -(-n_sft // 10)
+    assert (sizes[("sft", "test")], sizes[("sft", "validation")], sizes[("sft", "train")]) == (-(-hold // 2), hold - -(-hold // 2), n_sft - hold)
+    prefs = synthesis.preference_splits(spark, folder).collect()
+    m = len(prefs)
+    assert sizes[("preference", "test")] == min(m, 1573)
+    kept = {r.example_id for r in synthesis.preference_length_filter(spark, folder).collect()}
+    want = {r.example_id for r in prefs if len(r.prompt) + len(r.chosen) <= 512 and len(r.prompt) + len(r.rejected) <= 512}
+    assert kept == want
