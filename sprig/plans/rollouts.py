@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sprig.operators import critics as cr
 from sprig.operators import rollouts as ro
-from sprig.session import work_path
+from sprig.session import checkpoint_root, work_path
 from sprig.sources.files import read_parquet, write_partitions
 from sprig.sources.tables import read_table
 
@@ -68,8 +68,11 @@ def replay_sample(
     spark: SparkSession, folder: str, n: int = 1024, batch_size: int = 8, seed=42, capacity: int = 100_000
 ) -> DataFrame:
     """``n`` reproducible uniform draws with replacement from the retained buffer, in mini-batches."""
-    buffer = ro.retain_latest(clean_transitions(spark, folder), capacity)
-    size = buffer.agg(F.max("pos")).first()[0] or 0
+    # the buffer holds at most ``capacity`` rows; it is checkpointed to the shared checkpoint
+    # folder so its size is known without computing the retention twice
+    checkpoint_root(spark)
+    buffer = ro.retain_latest(clean_transitions(spark, folder), capacity).checkpoint(eager=True)
+    size = buffer.count()
     if size == 0:
         return spark.createDataFrame([], "draw bigint, batch bigint, episode_id bigint, step int")
     return ro.sample_rows(buffer.select("pos", "episode_id", "step"), n, batch_size, seed, size).select(
