@@ -130,8 +130,10 @@ def top_episodes(steps: DataFrame, fraction: float = 0.1, by: str = "env") -> Da
     )
     totals = episode_totals(steps, (by,)).select(F.col(by).alias("_group"), "total")
     cutoffs = quantile_cutoffs(totals, ["_group"], fraction)
+    # one cutoff row per group value (per environment): broadcast, so the few group
+    # values never become shuffle keys of the step rows
     return (
-        with_total.join(cutoffs, "_group")
+        with_total.join(F.broadcast(cutoffs), "_group")
         .where(F.col("trajectory_reward") >= F.col("cutoff"))
         .select("episode_id", "step", by, "trajectory_reward", "cutoff")
     )
