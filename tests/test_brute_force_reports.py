@@ -203,11 +203,22 @@ def test_approximations_within_bounds(spark, folder):
             tol = math.ceil(0.01 * len(xs))
             ranks = [i + 1 for i, x in enumerate(xs) if x == q]
             assert any(abs(k - phi * len(xs)) <= tol + 1 for k in ranks)
-    weeks = defaultdict(set)
-    for r in dialogues.dialogues.with_openers(spark.read.parquet(os.path.join(folder, "dialogues.parquet"))).collect() if False else []:
-        pass
-    got = dialogues.approx_distinct_openers(spark, folder).collect()
-    assert all(r.approx_openers <= r.n_dialogues for r in got)
+    import datetime as dt
+
+    weeks, counts = defaultdict(set), defaultdict(int)
+    for d in table(folder, "dialogues"):
+        ts = d["created_at"].astimezone(dt.timezone.utc)
+        monday = (ts - dt.timedelta(days=ts.weekday())).date()
+        counts[monday] += 1
+        firsts = [m for m in d["messages"] if (m["role"] or "") != "system"]
+        if firsts and firsts[0]["content"] is not None:
+            weeks[monday].add(firsts[0]["content"])
+    got = {r.week: (r.n_dialogues, r.approx_openers) for r in dialogues.approx_distinct_openers(spark, folder).collect()}
+    assert set(got) == set(counts)
+    for w, (n, approx) in got.items():
+        exact = len(weeks[w])
+        assert n == counts[w]
+        assert abs(approx - exact) <= (1 if exact < 20 else 0.05 * exact)
 
 
 def test_csv_and_dump_round_trips(spark, folder):
