@@ -16,7 +16,6 @@ WS_CLASS = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
     "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 )
-STRIP_PATTERN = f"\\A{WS_CLASS}+|{WS_CLASS}+\\z"
 
 RIGHT_SINGLE_QUOTE = "’"
 NO_BREAK_SPACE = " "

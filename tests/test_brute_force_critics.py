@@ -121,7 +121,6 @@ def test_bc_nll_and_policy(spark, folder):
 
 
 def test_crawl_url_lists(spark, folder, tmp_path):
-    from sprig.operators import corpus as cp
 
     seeds = table(folder, "seed_urls")
     lists = tmp_path / "lists"

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from sprig.operators import corpus as cp
 from sprig.operators import datasets as ds
