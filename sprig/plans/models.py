@@ -23,6 +23,7 @@ from sprig.operators import metrics as mt
 from sprig.plans.evaluation import EVAL_TEMPLATE, QUESTION_PLACEHOLDER, to_eval_set
 from sprig.session import ship_package
 from sprig.sources.files import read_parquet, write_parquet
+from sprig.sources.tables import read_table
 
 # Sampling settings of synthetic-data generation.
 GENERATION_PARAMS = {"temperature": 0.75, "top_p": 0.95, "max_new_tokens": 1024}
@@ -190,10 +191,10 @@ def update_metric_means(spark: SparkSession, folder: str, batch_size: int = 8) -
     ``batch_size`` in a seeded order, and each mini-batch reports the mean,
     minimum and maximum of its Q and V values.
     """
-    from sprig.plans.rollouts import _critic, clean_transitions
+    from sprig.plans.rollouts import clean_transitions
 
     steps = clean_transitions(spark, folder).select("episode_id", "step", "iteration")
-    rows = _critic(spark, folder).where(F.col("idx") == 0).join(steps, ["episode_id", "step"])
+    rows = read_table(spark, folder, "critic_scores").where(F.col("idx") == 0).join(steps, ["episode_id", "step"])
     rows = rows.withColumn("_key", F.concat_ws(":", "episode_id", "step"))
     pos = with_positions(rows.withColumn("_order", seeded_hash(0, F.col("_key"))), "_order", ["_key"], "_pos", group_cols=["iteration"])
     batches = pos.withColumn("minibatch", F.floor((F.col("_pos") - 1) / batch_size))
