@@ -8,8 +8,9 @@ blocks that are mostly link text or shorter than a few words are dropped.
 Entities are decoded last, ``&amp;`` after the others.
 
 Visible text follows an agent's view of a shop page and needs a real
-parser (nesting decides what is shown); it runs Python's ``html.parser`` in
-``mapInPandas``, one page at a time inside each Arrow batch.
+parser (the direct parent decides how a text node is shown); it runs
+Python's ``html.parser`` in ``mapInPandas``, one page at a time inside each
+Arrow batch.
 """
 
 from __future__ import annotations
@@ -82,23 +83,27 @@ VISIBLE = T.StructType(
     ]
 )
 
-HIDDEN_PARENTS = {"style", "script", "head", "title", "meta", "[document]", "noscript", "template"}
+# Direct parents whose text an agent never sees ("[document]" is text outside any element).
+HIDDEN_PARENTS = {"style", "script", "head", "title", "meta", "[document]"}
+# The label that introduces the final score on a finished shop page.
+SCORE_LABEL = "Your score (min 0.0, max 1.0)"
+# How many product links are shown; the others are hidden but their ids are still listed.
+SHOWN_PRODUCTS = 3
 
 
-class _VisibleText(HTMLParser):
-    """Collects (kind, text) nodes in document order with their direct parent."""
+class _TextNodes(HTMLParser):
+    """Collects (direct parent tag, parent attributes, raw text) in document order; comments are dropped."""
+
+    VOID = {"br", "img", "input", "meta", "link", "hr", "area", "base", "col", "embed", "source", "track", "wbr"}
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, dict]] = []
-        self.nodes: list[tuple[str, str, dict]] = []
+        self.nodes: list[tuple[str, dict, str]] = []
 
     def handle_starttag(self, tag, attrs):
-        if tag in ("br", "img", "input", "meta", "link", "hr"):
-            if tag == "input" and dict(attrs).get("type") in ("radio", "checkbox"):
-                self.nodes.append(("option", dict(attrs).get("value") or "", dict(attrs)))
-            return
-        self.stack.append((tag, dict(attrs)))
+        if tag not in self.VOID:
+            self.stack.append((tag, {k: (v or "") for k, v in attrs}))
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, -1, -1):
@@ -107,48 +112,76 @@ class _VisibleText(HTMLParser):
                 break
 
     def handle_data(self, data):
-        text = data.strip()
-        if not text:
-            return
         parent, attrs = self.stack[-1] if self.stack else ("[document]", {})
-        if parent in HIDDEN_PARENTS or any(t in HIDDEN_PARENTS for t, _ in self.stack):
-            return
-        self.nodes.append((parent, text, attrs))
-
-
-def render_visible(html: str, max_products: int = 3) -> tuple[str, list, dict, float | None]:
-    """(text, product ids, option -> type, score) of one page, as an agent would see it."""
-    p = _VisibleText()
+        self.nodes.append((parent, attrs, data))
+
+
+def page_type_of(url: str | None) -> str:
+    """Shop page type from the URL path: search, item, item_sub or end; anything else is init."""
+    u = url or ""
+    for marker, kind in (("/search_results/", "search"), ("/item_sub_page/", "item_sub"), ("/item_page/", "item"), ("/done/", "end")):
+        if marker in u:
+            return kind
+    return "init"
+
+
+def render_visible(html: str, page_type: str = "init") -> tuple[str, list, dict, float | None]:
+    """(text, product ids, option -> option type, score) of one page, as the shop agent sees it.
+
+    Visible text nodes are rendered in document order by their direct
+    parent: a button or a product link (class ``product-link``) as
+    ``\n[text] ``, a label as ``[text]`` (``[[text]]`` when marked selected)
+    and any other node as ``\n text ``.  A label's option type is the latest
+    plain node.  Hidden: product links after the third (their ids are still
+    listed), the first two plain nodes on every page but the initial one,
+    and, once four products were listed, plain nodes within two nodes after
+    a product link.  A score label replaces the text with the label and the
+    next node, which is also the score.
+    """
+    p = _TextNodes()
     try:
         p.feed(html or "")
         p.close()
     except Exception:
         pass
-    out, products, options, score = [], [], {}, None
-    option_type = None
-    for parent, text, attrs in p.nodes:
-        cls = (attrs.get("class") or "").lower()
-        if parent == "button":
-            out.append(f"\n[{text}] ")
-        elif parent == "a" and ("product" in cls or "data-asin" in attrs):
-            pid = attrs.get("data-asin") or text
-            products.append(pid)
-            if len(products) <= max_products:
-                out.append(f"\n[{text}] ")
-        elif parent == "label" or parent == "option":
-            if option_type is not None:
-                options[text] = option_type
-            out.append(f"[[{text}]] " if "selected" in attrs or "checked" in attrs else f"[{text}] ")
-        elif "score" in cls:
+    visible = [(tag, attrs, t) for tag, attrs, t in p.nodes if tag not in HIDDEN_PARENTS]
+    out, products, options = [], [], {}
+    option_type, plain_seen, n_products, since_product = "", 0, 0, 0
+    for tag, attrs, t in visible:
+        if t == "\n" or t.replace("\n", "").replace(" ", "") == "":
+            continue
+        if tag == "button":
+            piece = f"\n[{t}] "
+        elif tag == "label":
+            selected = "selected" in attrs or "checked" in attrs or "selected" in attrs.get("class", "").split()
+            piece = f"[[{t}]]" if selected else f"[{t}]"
+            options[t] = option_type
+        elif attrs.get("class", "").split() == ["product-link"]:
+            piece = f"\n[{t}] " if n_products < SHOWN_PRODUCTS else ""
+            n_products += 1
+            products.append(t)
+            since_product = 0
+        else:
+            piece = f"\n{t} "
+            if plain_seen < 2 and page_type != "init":
+                piece = ""
+            if since_product <= 2 and n_products >= SHOWN_PRODUCTS + 1:
+                piece = ""
+            option_type = t
+            plain_seen += 1
+        since_product += 1
+        out.append(piece)
+    text, score = "".join(out), None
+    texts = [t for _, _, t in visible]
+    if SCORE_LABEL in texts:
+        i = texts.index(SCORE_LABEL)
+        if i + 1 < len(texts):
             try:
-                score = float(text)
+                score = float(texts[i + 1])
             except ValueError:
-                pass
-            out.append(f"\n{text} ")
-        else:
-            option_type = text
-            out.append(f"\n{text} ")
-    return "".join(out), products, options, score
+                score = None
+            text = f"{SCORE_LABEL}: {texts[i + 1]}"
+    return text, products, options, score
 
 
 def extract_visible_text(pages: DataFrame) -> DataFrame:
@@ -157,7 +190,7 @@ def extract_visible_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = [render_visible(h) for h in pdf["html"]]
+            rows = [render_visible(h, page_type_of(u)) for h, u in zip(pdf["html"], pdf["url"])]
             yield pd.DataFrame(
                 {
                     "page_id": pdf["page_id"],
