@@ -58,16 +58,33 @@ def _split_label(test_end: Column, validation_end: Column, position: Column) ->
     )
 
 
-def split_by_fraction(df: DataFrame, key: str, seed, holdout_tenths: int = 1) -> DataFrame:
+def split_by_fraction(df: DataFrame, key: str, seed, holdout_tenths: int = 1, group: str | None = None) -> DataFrame:
     """Holdout ``ceil(n * tenths / 10)``, split into test ``ceil(holdout / 2)`` and validation.
 
     Sizes are computed in integer arithmetic from the row count carried with
-    the positions, so they are exact for every n.
+    the positions, so they are exact for every n.  With ``group`` (for
+    example the question text) rows are ordered by a seeded hash of the
+    group first, so a group's rows are consecutive, and every row takes the
+    split of its group's first row: equal questions never straddle splits,
+    and sizes are then exact up to one group at each boundary.
     """
-    pos = shuffle(df, key, seed, "_pos", "_n")
+    if group is None:
+        pos = shuffle(df, key, seed, "_pos", "_n")
+        holdout = F.floor((F.col("_n") * holdout_tenths + 9) / 10)
+        test = F.floor((holdout + 1) / 2)
+        return pos.withColumn("split", _split_label(test, holdout, F.col("_pos"))).drop("_pos", "_n")
+    hashed = df.withColumn("_order", seeded_hash(seed, F.coalesce(F.col(group).cast("string"), F.lit(""))))
+    pos = with_positions(hashed, "_order", [group, key], "_pos", "_n").drop("_order")
     holdout = F.floor((F.col("_n") * holdout_tenths + 9) / 10)
     test = F.floor((holdout + 1) / 2)
-    return pos.withColumn("split", _split_label(test, holdout, F.col("_pos"))).drop("_pos", "_n")
+    # a group's first position is a partial aggregate joined back, so a group holding a
+    # large share of the rows is never gathered into one task
+    firsts = pos.groupBy(group).agg(F.min("_pos").alias("_first"))
+    return (
+        pos.join(firsts, group)
+        .withColumn("split", _split_label(test, holdout, F.col("_first")))
+        .drop("_pos", "_n", "_first")
+    )
 
 
 def split_by_count(df: DataFrame, key: str, seed, n_test: int = 1573, n_validation: int = 1573) -> DataFrame:

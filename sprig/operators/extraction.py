@@ -24,6 +24,10 @@ BIG = 2**31 - 1
 # line start, q:/a:/Q1:/A1:/Question:/Answer: labels anywhere, and double quotes.
 QA_MARKERS = r'(?md)^[0-9]+[.]|q+[:]|a+[:]|Q+[0-9]*[:]|A+[0-9]*[:]|Question+[:]|Answer+[:]|"'
 
+# The same labels, removed only at the start of a line (after optional white space), so
+# words that end in "a:" or "q:" inside a sentence are left intact.
+QA_MARKERS_ANCHORED = r'(?md)^[0-9]+[.]|^[ \t]*(?:q+|a+|Q+[0-9]*|A+[0-9]*|Question+|Answer+)[:]|"'
+
 # A blank line (LF, any white space, LF) separates QA sections.
 SECTION_BREAK = "\n" + WS_CLASS + "*\n"
 
@@ -43,12 +47,17 @@ def _rest(c: Column, start: int) -> Column:
     return F.substring(c, start, BIG)
 
 
-def qa_pairs_column(text: Column) -> Column:
-    """array<struct<question, answer>> in text order, by the QA extraction rules."""
+def qa_pairs_column(text: Column, anchored: bool = False) -> Column:
+    """array<struct<question, answer>> in text order, by the QA extraction rules.
+
+    By default labels are removed wherever they occur, which also cuts words
+    such as ``bacteria:``; ``anchored=True`` removes them only at line starts.
+    """
+    markers = QA_MARKERS_ANCHORED if anchored else QA_MARKERS
     sections = F.split(py_strip(normalize_newlines(text)), SECTION_BREAK)
     section_lines = F.transform(
         sections,
-        lambda s: F.filter(F.transform(F.split(F.regexp_replace(s, QA_MARKERS, ""), "\n"), py_strip), lambda ln: ln != ""),
+        lambda s: F.filter(F.transform(F.split(F.regexp_replace(s, markers, ""), "\n"), py_strip), lambda ln: ln != ""),
     )
 
     def section_pairs(lines: Column) -> Column:
@@ -69,11 +78,11 @@ def qa_pairs_column(text: Column) -> Column:
     return F.flatten(F.transform(section_lines, section_pairs))
 
 
-def extract_qa_pairs(completions: DataFrame) -> DataFrame:
+def extract_qa_pairs(completions: DataFrame, anchored: bool = False) -> DataFrame:
     """request_id, pair_idx, page_id, question, answer from QA completions."""
     src = unique_requests(completions, "qa").where(F.col("completion").isNotNull())
     return src.select(
-        "request_id", "page_id", F.posexplode(qa_pairs_column(F.col("completion"))).alias("pair_idx", "pair")
+        "request_id", "page_id", F.posexplode(qa_pairs_column(F.col("completion"), anchored)).alias("pair_idx", "pair")
     ).select(
         "request_id",
         F.col("pair_idx").cast("int").alias("pair_idx"),
@@ -83,8 +92,14 @@ def extract_qa_pairs(completions: DataFrame) -> DataFrame:
     )
 
 
-def preference_blocks_column(text: Column) -> Column:
-    """array<struct<prompt, chosen, rejected>> per ``Q:``/``Pos:``/``Neg:`` block (nulls where incomplete)."""
+def preference_blocks_column(text: Column, exact_prefixes: bool = False) -> Column:
+    """array<struct<prompt, chosen, rejected>> per ``Q:``/``Pos:``/``Neg:`` block (nulls where incomplete).
+
+    By default ``Pos:`` and ``Neg:`` lines lose five characters, one more
+    than the prefix (``Pos:Yes`` gives ``es``); ``exact_prefixes=True`` drops
+    only the prefix itself.
+    """
+    drop = 4 if exact_prefixes else 5
     cleaned = F.replace(
         F.replace(normalize_newlines(text), F.lit("(Positive)"), F.lit("")), F.lit("(Negative)"), F.lit("")
     )
@@ -97,18 +112,18 @@ def preference_blocks_column(text: Column) -> Column:
     def block(lines: Column) -> Column:
         return F.struct(
             last_value(lines, "Q:", 2).alias("prompt"),
-            last_value(lines, "Pos:", 5).alias("chosen"),
-            last_value(lines, "Neg:", 5).alias("rejected"),
+            last_value(lines, "Pos:", drop).alias("chosen"),
+            last_value(lines, "Neg:", drop).alias("rejected"),
         )
 
     return F.transform(F.transform(blocks, lambda b: F.split(b, "\n")), block)
 
 
-def extract_preferences(completions: DataFrame) -> DataFrame:
+def extract_preferences(completions: DataFrame, exact_prefixes: bool = False) -> DataFrame:
     """request_id, block_idx, prompt, chosen, rejected from preference completions."""
     src = unique_requests(completions, "preference").where(F.col("completion").isNotNull())
     exploded = src.select(
-        "request_id", F.posexplode(preference_blocks_column(F.col("completion"))).alias("block_idx", "t")
+        "request_id", F.posexplode(preference_blocks_column(F.col("completion"), exact_prefixes)).alias("block_idx", "t")
     )
     ok = (F.length("t.prompt") > 0) & (F.length("t.chosen") > 0) & (F.length("t.rejected") > 0)
     return exploded.where(F.coalesce(ok, F.lit(False))).select(

@@ -24,10 +24,14 @@ QUESTION_PLACEHOLDER = "{question}"
 ANSWER_MARKER = "Answer: "
 
 
-def to_eval_set(items: DataFrame) -> DataFrame:
-    """example_id, test_set, question, reference: items with a non-blank answer, stripped."""
-    return items.where(~is_blank(F.col("answer"))).select(
-        "example_id", "test_set", "question", py_strip(F.col("answer")).alias("reference")
+def to_eval_set(items: DataFrame, question: str = "question", answer: str = "answer") -> DataFrame:
+    """example_id, test_set, question, reference: items with a non-blank answer, stripped.
+
+    The question and answer columns are named by the caller, since test sets
+    built from preference data call them differently (prompt and chosen).
+    """
+    return items.where(~is_blank(F.col(answer))).select(
+        "example_id", "test_set", F.col(question).alias("question"), py_strip(F.col(answer)).alias("reference")
     )
 
 

@@ -132,3 +132,27 @@ def test_page_files_and_csv_round_trip(spark, tmp_path):
     path = write_csv(df, str(tmp_path / "csv"))
     back = sorted(tuple(r) for r in read_csv(spark, path, df.schema).collect())
     assert back == sorted(rows, key=lambda r: r[2]) or back == sorted(rows)
+
+
+def test_optional_repairs(spark):
+    df = completions(
+        spark,
+        [("qa", "Q: Cause?\nA: bacteria: many"), ("preference", "Q: Water?\nPos:Yes\nNeg: No")],
+    )
+    anchored = {(r.question, r.answer) for r in ex.extract_qa_pairs(df, anchored=True).collect()}
+    assert anchored == {("Cause?", "bacteria: many")}
+    exact = {(r.prompt, r.chosen, r.rejected) for r in ex.extract_preferences(df, exact_prefixes=True).collect()}
+    assert exact == {("Water?", "Yes", "No")}
+
+
+def test_group_split_keeps_groups_whole(spark):
+    from sprig.operators import datasets as ds
+
+    rows = [(f"k{i}", f"q{i % 37}") for i in range(500)]
+    df = spark.createDataFrame(rows, "example_id string, question string").repartition(3)
+    out = ds.split_by_fraction(df, "example_id", 5, group="question").collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.question, set()).add(r.split)
+    assert all(len(s) == 1 for s in by_group.values())
+    assert {r.split for r in out} <= {"train", "validation", "test"}
