@@ -79,11 +79,11 @@ def split_by_fraction(df: DataFrame, key: str, seed, holdout_tenths: int = 1, gr
     test = F.floor((holdout + 1) / 2)
     # a group's first position is a partial aggregate joined back, so a group holding a
     # large share of the rows is never gathered into one task
-    firsts = pos.groupBy(group).agg(F.min("_pos").alias("_first"))
+    firsts = pos.groupBy(F.col(group).alias("_g")).agg(F.min("_pos").alias("_first"))
     return (
-        pos.join(firsts, group)
+        pos.join(firsts, pos[group].eqNullSafe(firsts["_g"]))
         .withColumn("split", _split_label(test, holdout, F.col("_first")))
-        .drop("_pos", "_n", "_first")
+        .drop("_pos", "_n", "_first", "_g")
     )
 
 

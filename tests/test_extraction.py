@@ -148,11 +148,11 @@ def test_optional_repairs(spark):
 def test_group_split_keeps_groups_whole(spark):
     from sprig.operators import datasets as ds
 
-    rows = [(f"k{i}", f"q{i % 37}") for i in range(500)]
+    rows = [(f"k{i}", f"q{i % 37}" if i % 50 else None) for i in range(500)]
     df = spark.createDataFrame(rows, "example_id string, question string").repartition(3)
     out = ds.split_by_fraction(df, "example_id", 5, group="question").collect()
     by_group = {}
     for r in out:
         by_group.setdefault(r.question, set()).add(r.split)
     assert all(len(s) == 1 for s in by_group.values())
-    assert {r.split for r in out} <= {"train", "validation", "test"}
+    assert {r.split for r in out} <= {"train", "validation", "test"} and len(out) == 500
