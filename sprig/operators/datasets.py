@@ -165,3 +165,8 @@ def attach_outputs(requests: DataFrame, outputs: DataFrame, on: list[str]) -> Da
     return requests.join(marked, on, "left").withColumn(
         "missing_output", F.col("_has_output").isNull()
     ).drop("_has_output")
+
+
+def distinct_prompts(prefs: DataFrame, prompt: str = "prompt") -> DataFrame:
+    """prompt, n_examples: each distinct prompt (compared exactly) with how many examples carry it."""
+    return prefs.groupBy(prompt).agg(F.count(F.lit(1)).alias("n_examples"))

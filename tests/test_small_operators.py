@@ -48,3 +48,8 @@ def test_clarification_prompts(spark):
     assert [m.role for m in r.messages] == ["system", "user"]
     assert "Question: Why brown leaves?\n" in r.messages[1].content
     assert r.prompt.endswith("<|start_header_id|>assistant<|end_header_id|>\n\n")
+
+
+def test_distinct_prompts(spark):
+    df = spark.createDataFrame([("a",), ("a",), ("A",)], "prompt string")
+    assert sorted(tuple(r) for r in ds.distinct_prompts(df).collect()) == [("A", 1), ("a", 2)]
