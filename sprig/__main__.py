@@ -21,8 +21,10 @@ def jobs() -> dict[str, object]:
         for fname, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or fname.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_have_defaults = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "folder"] and rest_have_defaults:
                 found[f"{name}.{fname}"] = fn
     return found
 
