@@ -153,7 +153,10 @@ def f1(overlap: Column, n_pred: Column, n_ref: Column) -> Column:
 def pair_scores(pairs: DataFrame) -> DataFrame:
     """Per pair: BLEU sums, GLEU counts, METEOR, ROUGE-1/2/L F1 and the empty flag."""
     ship_package(pairs.sparkSession)
-    t = with_tokens(pairs)
+    # the per-pair statistics are CPU-bound Python; a fixed-width exchange keeps every core
+    # busy (adaptive execution would otherwise merge the small pair table into a few tasks)
+    n = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    t = with_tokens(pairs.repartition(n, "example_id"))
     t = t.withColumn("_ov", ngram_overlap(F.col("_pt"), F.col("_rt"))).withColumn(
         "_ro", ngram_overlap(F.col("_pa"), F.col("_ra"))
     )
