@@ -7,20 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from sprig.operators import rollouts as ro
 from sprig.session import work_path
 from sprig.sources.files import read_parquet
+from sprig.sources.tables import read_table, read_table_stream
 from sprig.streaming import rollouts as st
 
 
 def stream_reward_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly reward statistics per environment and phase over the step stream (3-day watermark)."""
     base = work_path(spark, "reward_windows")
-    steps = st.read_step_stream(spark, folder, "transitions.parquet")
+    steps = read_table_stream(spark, folder, "transitions")
     st.run_reward_windows(steps, f"{base}/out", f"{base}/checkpoint")
     return st.read_reward_windows(spark, f"{base}/out")
 
 
-def episode_returns(
-    spark: SparkSession, folder: str, file_glob: str, out_dir: str, checkpoint: str, gamma: float = 0.95
-) -> DataFrame:
+def episode_returns(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, gamma: float = 0.95) -> DataFrame:
     """Stream episodes to the sink, then close the episodes still open when the input ends.
 
     Episodes still held in state when the available input is used up have
@@ -28,9 +27,9 @@ def episode_returns(
     same steps (as complete when their done step is there) and added to
     the streamed rows.
     """
-    st.run_episode_returns(st.read_step_stream(spark, folder, file_glob), out_dir, checkpoint, gamma)
+    st.run_episode_returns(read_table_stream(spark, folder, "transitions"), out_dir, checkpoint, gamma)
     streamed = read_parquet(spark, out_dir, st.EPISODE_OUT)
-    steps = spark.read.schema(st.SCHEMAS["transitions"]).option("pathGlobFilter", file_glob).parquet(folder)
+    steps = read_table(spark, folder, "transitions")
     rest = ro.clean_transitions(steps).join(streamed.select("episode_id"), "episode_id", "left_anti")
     return streamed.unionByName(st.episode_returns_batch(rest, gamma))
 
@@ -38,7 +37,7 @@ def episode_returns(
 def stream_episode_returns(spark: SparkSession, folder: str, gamma: float = 0.95) -> DataFrame:
     """Finished and timed-out episodes with total and discounted returns, from the step stream."""
     base = work_path(spark, "episode_stream")
-    return episode_returns(spark, folder, "transitions.parquet", f"{base}/out", f"{base}/checkpoint", gamma)
+    return episode_returns(spark, folder, f"{base}/out", f"{base}/checkpoint", gamma)
 
 
 # Equivalent SQL (DuckDB): a stream's final result equals the batch aggregation.

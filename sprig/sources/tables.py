@@ -105,3 +105,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder (a table written as part files) rather than one file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """``<folder>/<name>.parquet`` as a file stream with its declared schema.
+
+    A table stored as a folder of part files is streamed from that folder;
+    a table stored as a single file is streamed from its parent folder with
+    a file-name filter, since a file stream source watches folders.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))

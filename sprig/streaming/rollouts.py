@@ -143,8 +143,9 @@ def episode_state_fn(gamma: float, timeout_ms: int):
                 yield pd.DataFrame([(episode_id, n, total, disc, complete)], columns=[f.name for f in EPISODE_OUT.fields])
             return
         for pdf in pdfs:
-            for step, reward, done, ts in zip(pdf["step"], pdf["reward"], pdf["done"], pdf["logged_at"]):
-                us = int(pd.Timestamp(ts).value // 1_000)
+            stamps = pd.to_datetime(pdf["logged_at"], utc=True).dt.as_unit("ns").astype("int64").tolist()
+            for step, reward, done, ns in zip(pdf["step"].tolist(), pdf["reward"].tolist(), pdf["done"].tolist(), stamps):
+                us = ns // 1_000
                 known = steps.get(int(step))
                 # a step logged more than once counts once: its earliest log, as in the batch cleaning
                 if not finished and (known is None or us < known[2]):

@@ -23,8 +23,8 @@ def test_reward_windows_equal_batch(spark, data_dir):
 def test_episode_returns_equal_batch_and_survive_restart(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     base = tempfile.mkdtemp(prefix="run-")
-    first = streams.episode_returns(spark, folder, "transitions.parquet", f"{base}/out", f"{base}/ck")
-    again = streams.episode_returns(spark, folder, "transitions.parquet", f"{base}/out", f"{base}/ck")
+    first = streams.episode_returns(spark, folder, f"{base}/out", f"{base}/ck")
+    again = streams.episode_returns(spark, folder, f"{base}/out", f"{base}/ck")
     batch = st.episode_returns_batch(ro.clean_transitions(read_table(spark, folder, "transitions")))
 
     def rows(df):
