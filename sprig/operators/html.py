@@ -45,23 +45,34 @@ def decode_entities(c: Column) -> Column:
 def main_text_column(html: Column, min_words: int = 4, max_link_share: float = 0.5) -> Column:
     """Main article text, blocks separated by LF; null when no block qualifies."""
     c = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?s)<!--.*?-->", " ")
-    for tag in DROPPED_ELEMENTS:
-        c = F.regexp_replace(c, rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>", " ")
+    # one pass removes every dropped element: the closing tag must name the same element
+    c = F.regexp_replace(c, rf"(?is)<({'|'.join(DROPPED_ELEMENTS)})\b[^>]*>.*?</\1\s*>", " ")
     furniture = "|".join(FURNITURE_WORDS)
     c = F.regexp_replace(
         c, rf"""(?is)<(div|section|span|p)\b[^>]*\b(class|id)\s*=\s*["'][^"']*\b({furniture})\b[^"']*["'][^>]*>.*?</\1\s*>""", " "
     )
-    article = F.regexp_extract(c, r"(?is)<article\b[^>]*>(.*)</article\s*>", 1)
-    body = F.when(article != "", article).otherwise(c)
+
+
+    def prefer_article(cleaned: Column) -> Column:
+        article = F.regexp_extract(cleaned, r"(?is)<article\b[^>]*>(.*)</article\s*>", 1)
+        return let(article, lambda a: F.when(a != "", a).otherwise(cleaned))
+
+    # the cleaned page and its article are each computed once
+    body = let(c, prefer_article)
     blocks = F.split(body, rf"(?i)</?(?:{'|'.join(BLOCK_TAGS)})\b[^>]*>")
 
     def block_text(b: Column) -> Column:
         link_text = F.array_join(F.regexp_extract_all(b, F.lit(r"(?is)<a\b[^>]*>(.*?)</a\s*>"), F.lit(1)), " ")
         text = py_strip(F.regexp_replace(decode_entities(F.regexp_replace(b, r"<[^>]*>", " ")), WS_CLASS + "+", " "))
+
+        def judge(pair: Column) -> Column:
+            t, links = pair["t"], pair["links"]
+            keep = (t != "") & (F.size(F.split(t, " ")) >= min_words) & (links <= F.length(t) * max_link_share)
+            return F.when(keep, t)
+
+        # the block's text and link length are computed once and then judged
         links = F.length(py_strip(F.regexp_replace(link_text, r"<[^>]*>", " ")))
-        n_words = F.size(F.split(text, " "))
-        keep = (text != "") & (n_words >= min_words) & (links <= F.length(text) * max_link_share)
-        return F.when(keep, text)
+        return let(F.struct(text.alias("t"), links.alias("links")), judge)
 
     kept = F.filter(F.transform(blocks, block_text), lambda t: t.isNotNull())
     return let(kept, lambda k: F.when(F.size(k) > 0, F.array_join(k, "\n")))
