@@ -112,19 +112,23 @@ def dialogue_steps_column(messages: Column, assistant: str = "Helper", user: str
         def step(i: Column, k: Column) -> Column:
             nxt = F.get(turns, i)
             reply_present = F.coalesce(nxt["role"] == "user", F.lit(False))
-            observation = F.array_join(F.slice(rendered, 1, i - 1), "")
-            next_obs = F.concat(
-                observation,
-                F.get(rendered, i - 1),
-                F.when(reply_present, F.get(rendered, i)).otherwise(F.lit("")),
-            )
-            return F.struct(
-                (k + 1).cast("int").alias("step"),
-                observation.alias("observation"),
-                F.get(turns, i - 1)["content"].alias("action"),
-                F.when(reply_present, nxt["content"]).alias("reply"),
-                next_obs.alias("next_observation"),
-            )
+
+            def build(observation: Column) -> Column:
+                next_obs = F.concat(
+                    observation,
+                    F.get(rendered, i - 1),
+                    F.when(reply_present, F.get(rendered, i)).otherwise(F.lit("")),
+                )
+                return F.struct(
+                    (k + 1).cast("int").alias("step"),
+                    observation.alias("observation"),
+                    F.get(turns, i - 1)["content"].alias("action"),
+                    F.when(reply_present, nxt["content"]).alias("reply"),
+                    next_obs.alias("next_observation"),
+                )
+
+            # the history string is built once and reused for the next observation
+            return let(F.array_join(F.slice(rendered, 1, i - 1), ""), build)
 
         return F.transform(positions, step)
 
