@@ -41,29 +41,30 @@ def with_positions(
     ``order_col`` must hold non-negative integers below 2**60 that are roughly
     uniform (a seeded hash).  With ``group_cols`` positions restart per group.
     ``total_col`` adds the row count (of the group) to every row.
+
+    The rows are shuffled once, by bucket; the bucket sizes are read from
+    that same exchange, so the input is computed a single time.
     """
     groups = list(group_cols or [])
     shift = HASH_BITS - bucket_bits
     bucketed = df.withColumn("_bucket", F.shiftright(F.col(order_col), shift))
-    sizes = bucketed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    part = Window.partitionBy(*groups, "_bucket")
+    ranked = bucketed.withColumn(
+        "_rn", F.row_number().over(part.orderBy(F.col(order_col), *[F.col(c) for c in tiebreak]))
+    ).withColumn("_bsize", F.count(F.lit(1)).over(part))
     # one row per (group, bucket): at most 2**bucket_bits rows per group
+    sizes = ranked.groupBy(*groups, "_bucket").agg(F.max("_bsize").alias("_size"))
     w = Window.partitionBy(*groups).orderBy("_bucket") if groups else Window.orderBy("_bucket")
     offsets = sizes.withColumn(
-        "_offset", F.sum("_size").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("_offset", F.coalesce(F.col("_offset"), F.lit(0)))
+        "_offset", F.coalesce(F.sum("_size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
     if total_col:
         tw = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
         offsets = offsets.withColumn(total_col, F.sum("_size").over(tw))
     offsets = offsets.drop("_size")
-    ranked = bucketed.withColumn(
-        "_rn",
-        F.row_number().over(Window.partitionBy(*groups, "_bucket").orderBy(F.col(order_col), *[F.col(c) for c in tiebreak])),
-    )
-    joined = ranked.join(F.broadcast(offsets), on=[*groups, "_bucket"], how="inner") if not groups else ranked.join(
-        offsets, on=[*groups, "_bucket"], how="inner"
-    )
+    joined = ranked.join(F.broadcast(offsets) if not groups else offsets, on=[*groups, "_bucket"], how="inner")
     return joined.withColumn(position_col, (F.col("_offset") + F.col("_rn")).cast("bigint")).drop(
-        "_bucket", "_rn", "_offset"
+        "_bucket", "_rn", "_bsize", "_offset"
     )
 
 

@@ -8,7 +8,6 @@ folder per run, and return what they read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from sprig.operators import datasets as ds
 from sprig.operators import dialogues as dlg
 from sprig.operators import extraction as ex
 from sprig.functions.text import is_blank
-from sprig.session import spread, work_path
+from sprig.session import checkpoint_root, spread, work_path
 from sprig.sources.files import read_json_records, read_parquet, write_json_records, write_parquet
 from sprig.sources.tables import read_table
 
@@ -77,17 +76,12 @@ def build_sft_splits(completions: DataFrame, out_dir: str, system: str = SYSTEM_
     saved = write_parquet(
         ex.unique_requests(completions, "qa").where(F.col("completion").isNotNull()), f"{out_dir}/completions"
     )
-    # the records feed both the position offsets and the rows themselves; keep them for the
-    # duration of the write so the extraction runs once
     records = ds.to_sft_records(ex.extract_qa_pairs(spread(read_parquet(spark, saved), "request_id")), system)
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        splits = ds.split_by_fraction(records, "example_id", seed)
-        path = write_parquet(
-            splits.select("example_id", "split", "text", "question", "answer"), f"{out_dir}/splits", ["split"]
-        )
-    finally:
-        records.unpersist()
+    # the split reads the records twice (bucket sizes, then rows); a checkpoint in the shared
+    # checkpoint folder keeps the extraction to one pass and cuts the lineage
+    checkpoint_root(spark)
+    splits = ds.split_by_fraction(records.checkpoint(eager=True), "example_id", seed)
+    path = write_parquet(splits.select("example_id", "split", "text", "question", "answer"), f"{out_dir}/splits", ["split"])
     return read_parquet(spark, path).select("example_id", "split", "text", "question", "answer")
 
 
@@ -134,13 +128,11 @@ def build_preference_splits(
     """
     spark = completions.sparkSession
     cols = ["example_id", "source", "split", "prompt", "chosen", "rejected"]
-    examples = preference_examples(completions, openers).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        splits = ds.split_by_count(examples, "example_id", seed, n_test, n_validation)
-        json_path = write_json_records(splits.select(*cols), f"{out_dir}/json", ["split"])
-        schema = splits.select(*cols).schema
-    finally:
-        examples.unpersist()
+    checkpoint_root(spark)
+    examples = preference_examples(completions, openers).checkpoint(eager=True)
+    splits = ds.split_by_count(examples, "example_id", seed, n_test, n_validation)
+    json_path = write_json_records(splits.select(*cols), f"{out_dir}/json", ["split"])
+    schema = splits.select(*cols).schema
     json_back = read_json_records(spark, json_path, schema)
     test_path = write_parquet(json_back.where(F.col("split") == "test"), f"{out_dir}/test_parquet")
     test = read_parquet(spark, test_path).select(*cols)
