@@ -42,8 +42,11 @@ def with_positions(
     uniform (a seeded hash).  With ``group_cols`` positions restart per group.
     ``total_col`` adds the row count (of the group) to every row.
 
-    The rows are shuffled once, by bucket; the bucket sizes are read from
-    that same exchange, so the input is computed a single time.
+    The rows are shuffled by bucket and numbered within it; the bucket
+    sizes (one small row per bucket) are counted over the same bucketing and
+    broadcast as running offsets.  The input is read twice, once for the
+    sizes and once for the rows, so an expensive input is best checkpointed
+    first.
     """
     groups = list(group_cols or [])
     shift = HASH_BITS - bucket_bits
