@@ -55,6 +55,9 @@ def score_games(games: DataFrame, lexicon: DataFrame, max_steps: int = 20) -> Da
     """episode_id, step, question, norm_answer, correct, reward, done; nothing after the first done.
 
     ``lexicon`` (word_id, aliases) is the fixed target list and is broadcast.
+    The answer test is a substring test, so "I don't know" counts as "no",
+    and a guess is one word, so multi-word aliases never match; both are
+    kept because they define the rewards that were logged.
     """
     targets = F.broadcast(lexicon.select("word_id", alias_list(F.col("aliases")).alias("_aliases")))
     joined = games.join(targets, "word_id")
