@@ -71,3 +71,58 @@ def test_returns_follow_the_recurrence(spark, episodes):
             g = rs[s - 1] if g is None else rs[s - 1] + 0.95 * g
             assert got[(e, s)][1] == g
             assert abs(got[(e, s)][0] - sum(rs)) < 1e-12
+
+
+@SETTINGS
+@given(batch=texts)
+def test_dialogue_extraction_matches_python(spark, batch):
+    got = {r.request_id: [(m.role, m.content) for m in r.messages] for r in ex.extract_dialogues(completions(spark, "dialogue", batch), "S").collect()}
+    want = {i: m for i, t in enumerate(batch) if (m := brute.dialogue(t, "S"))}
+    assert got == want
+
+
+actions = st.sampled_from(
+    ["search[pots]", "click[B1]", "click[B9]", "click[small]", "click[Features]", "click[< Prev]", "click[Back to Search]",
+     "click[Buy Now]", "click[Next >]", "think[hm]", "jump[x]", "click[other]", "search[x]\n", "click[B1", "noverb"]
+)
+
+
+@SETTINGS
+@given(sessions=st.lists(st.lists(actions, min_size=1, max_size=14), min_size=1, max_size=5))
+def test_shop_audit_matches_python(spark, sessions):
+    from sprig.operators.games import audit_sessions
+
+    rows = [
+        (e, s + 1, a, ["B1", "B2"], {"small": "size"}, 0.5 if a.startswith("click[Buy") else None)
+        for e, acts in enumerate(sessions)
+        for s, a in enumerate(acts)
+    ]
+    df = spark.createDataFrame(
+        rows, "episode_id long, step int, action string, asins array<string>, option_types map<string,string>, reward double"
+    )
+    got = {tuple(r) for r in audit_sessions(df).collect()}
+    want = set()
+    for e, acts in enumerate(sessions):
+        for row in brute.shop([(s + 1, a, ["B1", "B2"], {"small": "size"}, 0.5 if a.startswith("click[Buy") else None) for s, a in enumerate(acts)]):
+            want.add((e, *row))
+    assert got == want
+
+
+lines = st.lists(
+    st.sampled_from(["Is it alive? Yes.", "Is it a cat? No", "Plane?! yes", "Is it a golf ball? Yes.", "Big? I don't know",
+                     "no mark here", "Is it a Plane? yes!", "?", ""]),
+    min_size=1,
+    max_size=25,
+)
+
+
+@SETTINGS
+@given(games=st.lists(lines, min_size=1, max_size=6))
+def test_guessing_games_match_python(spark, games):
+    from sprig.operators.games import score_games
+
+    lex = spark.createDataFrame([(1, "vehicle", "airplane;plane;golf ball")], "word_id int, category string, aliases string")
+    df = spark.createDataFrame([(e, 1, g) for e, g in enumerate(games)], "episode_id long, word_id int, lines array<string>")
+    got = {tuple(r) for r in score_games(df, lex).collect()}
+    want = {(e, *row) for e, g in enumerate(games) for row in brute.game(g, "airplane;plane;golf ball")}
+    assert got == want
