@@ -126,3 +126,65 @@ def test_guessing_games_match_python(spark, games):
     got = {tuple(r) for r in score_games(df, lex).collect()}
     want = {(e, *row) for e, g in enumerate(games) for row in brute.game(g, "airplane;plane;golf ball")}
     assert got == want
+
+
+words = st.lists(st.sampled_from(["the", "cat", "sat", "on", "a", "mat", "The", "dog,", "1.5", "x-1", "it's", "!"]), max_size=12).map(" ".join)
+
+
+@SETTINGS
+@given(pairs=st.lists(st.tuples(st.sampled_from(["r1", "r2"]), words, words), min_size=1, max_size=15))
+def test_metrics_match_python(spark, pairs):
+    import math
+    from collections import defaultdict
+
+    from sprig.operators import metrics as mt
+
+    df = spark.createDataFrame(
+        [(run, "m", "t", str(i), p, r) for i, (run, p, r) in enumerate(pairs)],
+        "method string, model string, test_set string, example_id string, prediction string, reference string",
+    )
+    got = {r.method: r for r in mt.run_report(mt.pair_scores(df)).collect()}
+    acc = defaultdict(lambda: defaultdict(float))
+    for run, p, r in pairs:
+        a = acc[run]
+        pt, rt = brute.v13a(p), brute.v13a(r)
+        m, pn = brute.bleu_stats(pt, rt)
+        _, rn = brute.bleu_stats(rt, pt)
+        for n in range(4):
+            a[f"m{n}"] += m[n]
+            a[f"p{n}"] += pn[n]
+        a["pl"] += len(pt)
+        a["rl"] += len(rt)
+        a["g"] += sum(m)
+        a["gt"] += max(sum(pn), sum(rn))
+        a["met"] += brute.meteor_exact([t.lower() for t in pt], [t.lower() for t in rt])
+        pa, ra = brute.rouge_tokens(p), brute.rouge_tokens(r)
+        a["r1"] += brute.ngram_f1(pa, ra, 1)
+        l = brute.lcs(pa, ra)
+        a["rl_f"] += 0.0 if l == 0 else 2 * (l / len(pa)) * (l / len(ra)) / (l / len(pa) + l / len(ra))
+        a["n"] += 1
+    for run, a in acc.items():
+        r = got[run]
+        prec = [a[f"m{n}"] / a[f"p{n}"] if a[f"p{n}"] else 0.0 for n in range(4)]
+        bp = 0.0 if a["pl"] == 0 else 1.0 if a["pl"] > a["rl"] else math.exp(1 - a["rl"] / a["pl"])
+        bleu = bp * math.exp(sum(math.log(x) for x in prec) / 4) if all(x > 0 for x in prec) else 0.0
+        assert math.isclose(r.bleu, bleu, abs_tol=1e-12)
+        assert math.isclose(r.google_bleu, a["g"] / a["gt"] if a["gt"] else 0.0, abs_tol=1e-12)
+        assert math.isclose(r.meteor, a["met"] / a["n"], abs_tol=1e-12)
+        assert math.isclose(r.rouge1, a["r1"] / a["n"], abs_tol=1e-12)
+        assert math.isclose(r.rougeL, a["rl_f"] / a["n"], abs_tol=1e-12)
+
+
+@SETTINGS
+@given(keys=st.sets(st.integers(min_value=0, max_value=10**6), min_size=1, max_size=200), parts=st.integers(1, 7))
+def test_positions_are_exact(spark, keys, parts):
+    from sprig.functions.ordering import seeded_hash, with_ordered_positions, with_positions
+
+    df = spark.createDataFrame([(k, k % 3) for k in keys], "k long, g long").repartition(parts)
+    ordered = {r.k: r.position for r in with_ordered_positions(df, ["g", "k"]).collect()}
+    assert [k for k, _ in sorted(ordered.items(), key=lambda kv: kv[1])] == sorted(keys, key=lambda k: (k % 3, k))
+    hashed = with_positions(df.withColumn("h", seeded_hash(7, "k")), "h", ["k"], total_col="n").collect()
+    assert sorted(r.position for r in hashed) == list(range(1, len(keys) + 1))
+    assert {r.n for r in hashed} == {len(keys)}
+    by_hash = sorted(hashed, key=lambda r: (r.h, r.k))
+    assert [r.position for r in by_hash] == list(range(1, len(keys) + 1))
