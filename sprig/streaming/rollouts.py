@@ -8,8 +8,6 @@ repeating rows.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +96,10 @@ EPISODE_OUT = T.StructType(
 )
 EPISODE_STATE = T.StructType(
     [
-        T.StructField("steps", T.StringType()),
+        T.StructField("steps", T.ArrayType(T.IntegerType())),
+        T.StructField("rewards", T.ArrayType(T.DoubleType())),
+        T.StructField("dones", T.ArrayType(T.BooleanType())),
+        T.StructField("logged_us", T.ArrayType(T.LongType())),
         T.StructField("finished", T.BooleanType()),
         T.StructField("latest_ms", T.LongType()),
     ]
@@ -119,6 +120,18 @@ def summarize_steps(steps: dict, gamma: float) -> tuple[int, float, float, bool]
     return len(kept), total, discounted, cut is not None
 
 
+def _one_row(episode_id, n_steps, total, discounted, complete) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "episode_id": [episode_id],
+            "n_steps": [n_steps],
+            "total_reward": [total],
+            "discounted_return": [discounted],
+            "complete": [complete],
+        }
+    )
+
+
 def episode_state_fn(gamma: float, timeout_ms: int):
     """The per-episode state function for ``applyInPandasWithState``.
 
@@ -132,20 +145,20 @@ def episode_state_fn(gamma: float, timeout_ms: int):
     def fn(key, pdfs, state):
         (episode_id,) = key
         if state.exists:
-            raw, finished, latest_ms = state.get
-            steps = {int(k): tuple(v) for k, v in json.loads(raw).items()}
+            st_steps, rewards, dones, stamps, finished, latest_ms = state.get
+            steps = {int(s): (float(r), bool(d), int(u)) for s, r, d, u in zip(st_steps, rewards, dones, stamps)}
         else:
             steps, finished, latest_ms = {}, False, 0
         if state.hasTimedOut:
             state.remove()
             if not finished and steps:
                 n, total, disc, complete = summarize_steps(steps, gamma)
-                yield pd.DataFrame([(episode_id, n, total, disc, complete)], columns=[f.name for f in EPISODE_OUT.fields])
+                yield _one_row(episode_id, n, total, disc, complete)
             return
         for pdf in pdfs:
-            stamps = pd.to_datetime(pdf["logged_at"], utc=True).dt.as_unit("ns").astype("int64").tolist()
-            for step, reward, done, ns in zip(pdf["step"].tolist(), pdf["reward"].tolist(), pdf["done"].tolist(), stamps):
-                us = ns // 1_000
+            # numpy views: microseconds since the epoch, whatever the column's unit or zone
+            stamps = pdf["logged_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
+            for step, reward, done, us in zip(pdf["step"].tolist(), pdf["reward"].tolist(), pdf["done"].tolist(), stamps):
                 known = steps.get(int(step))
                 # a step logged more than once counts once: its earliest log, as in the batch cleaning
                 if not finished and (known is None or us < known[2]):
@@ -158,10 +171,13 @@ def episode_state_fn(gamma: float, timeout_ms: int):
                 n, total, disc, complete = summarize_steps(steps, gamma)
                 out.append((episode_id, n, total, disc, complete))
                 finished = True
-        state.update((json.dumps({str(k): list(v) for k, v in steps.items()}), finished, latest_ms))
+        keys = list(steps)
+        state.update(
+            (keys, [steps[k][0] for k in keys], [steps[k][1] for k in keys], [steps[k][2] for k in keys], finished, latest_ms)
+        )
         state.setTimeoutTimestamp(latest_ms + timeout_ms)
         if out:
-            yield pd.DataFrame(out, columns=[f.name for f in EPISODE_OUT.fields])
+            yield _one_row(*out[0])
 
     return fn
 
