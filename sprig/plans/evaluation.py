@@ -185,7 +185,10 @@ def write_prediction_runs(predictions: DataFrame, dest: str) -> str:
         staged,
         ["_run"],
     )
-    rename_single_parts(spark, staged, f"{dest.rstrip('/')}/runs", lambda v, i=None: f"{v}.json" if i is None else f"{v}.{i}.json")
+    def file_name(run: str, part: int | None = None) -> str:
+        return f"{run}.json" if part is None else f"{run}.{part}.json"
+
+    rename_single_parts(spark, staged, f"{dest.rstrip('/')}/runs", file_name)
     return f"{dest.rstrip('/')}/runs"
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
+    """Parquet files under ``path`` (one folder per value of ``partition_by``); returns the path."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -31,6 +32,7 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Parquet files under ``path``, with ``schema`` when given."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 
