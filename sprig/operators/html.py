@@ -213,4 +213,4 @@ def extract_visible_text(pages: DataFrame) -> DataFrame:
                 }
             )
 
-    return pages.select("page_id", "url", "html").mapInPandas(run, VISIBLE)
+    return spread(pages.select("page_id", "url", "html")).mapInPandas(run, VISIBLE)
