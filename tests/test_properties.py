@@ -188,3 +188,24 @@ def test_positions_are_exact(spark, keys, parts):
     assert {r.n for r in hashed} == {len(keys)}
     by_hash = sorted(hashed, key=lambda r: (r.h, r.k))
     assert [r.position for r in by_hash] == list(range(1, len(keys) + 1))
+
+
+@SETTINGS
+@given(batch=st.lists(st.lists(st.sampled_from(["a", "b", "\n", "\n\n", "\n\n\n", " "]), max_size=8).map("".join), min_size=1, max_size=30),
+       parts=st.integers(1, 6))
+def test_text_dump_round_trip(spark, batch, parts):
+    import tempfile
+
+    from sprig.sources.textdump import read_text_dump, write_text_dump
+
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        df = spark.createDataFrame(list(enumerate(batch)), "request_id long, completion string")
+        path = write_text_dump(df, tempfile.mkdtemp(prefix="run-") + "/dump", "completion", "request_id")
+        got = [r.text for r in sorted(read_text_dump(spark, path).collect())]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    want = "".join(t + "\n\n\n" for t in batch).split("\n\n\n")
+    if want and want[-1] == "":
+        want = want[:-1]
+    assert got == want
