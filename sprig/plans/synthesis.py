@@ -372,3 +372,19 @@ SELECT example_id,
   CASE WHEN pos <= (holdout + 1) // 2 THEN 'test' WHEN pos <= holdout THEN 'validation' ELSE 'train' END AS split,
   text, question, answer
 FROM s"""
+
+PAGE_YIELD_REPORT_SQL = f"""WITH q AS ({QA_PAIRS_SQL}),
+p AS ({PREFERENCE_TRIPLES_SQL}),
+d AS ({DIALOGUE_RECORDS_SQL}),
+req AS (SELECT DISTINCT request_id, page_id FROM completions),
+n_req AS (SELECT page_id, count(*) AS n FROM req WHERE page_id IS NOT NULL GROUP BY page_id),
+n_pairs AS (SELECT page_id, count(*) AS n FROM q GROUP BY page_id),
+n_triples AS (SELECT r.page_id, count(*) AS n FROM p JOIN req r USING (request_id) GROUP BY r.page_id),
+n_dialogues AS (SELECT page_id, count(*) AS n FROM d GROUP BY page_id)
+SELECT c.page_id, c.url, c.kind,
+  coalesce(a.n, 0) AS n_requests, coalesce(b.n, 0) AS n_pairs, coalesce(t.n, 0) AS n_triples, coalesce(g.n, 0) AS n_dialogues
+FROM crawled_pages c
+LEFT JOIN n_req a ON a.page_id = c.page_id
+LEFT JOIN n_pairs b ON b.page_id = c.page_id
+LEFT JOIN n_triples t ON t.page_id = c.page_id
+LEFT JOIN n_dialogues g ON g.page_id = c.page_id"""
