@@ -249,3 +249,25 @@ def pair_vectors(pairs: DataFrame, vectors: DataFrame, n_vectors: int) -> DataFr
         )
 
     return side("prediction", "pred_vectors").join(side("reference", "ref_vectors"), keys)
+
+
+def _update_metric_means_sql() -> str:
+    from sprig.plans.rollouts import CLEAN_STEPS_CTE
+
+    stats = ", ".join(
+        f"{fn}({c}) AS {c}_{name}" for c in ("q1", "q2", "v1", "v2") for name, fn in (("mean", "avg"), ("min", "min"), ("max", "max"))
+    )
+    metrics = ", ".join(f"{c}_{name}" for c in ("q1", "q2", "v1", "v2") for name in ("mean", "min", "max"))
+    return f"""WITH {CLEAN_STEPS_CTE},
+r AS (
+  SELECT s.iteration, c.q1, c.q2, c.v1, c.v2,
+    row_number() OVER (PARTITION BY s.iteration
+      ORDER BY ('0x' || substr(md5('0:' || c.episode_id::VARCHAR || ':' || c.step::VARCHAR), 1, 15))::BIGINT,
+               c.episode_id::VARCHAR || ':' || c.step::VARCHAR) AS pos
+  FROM critic_scores c JOIN clean s USING (episode_id, step) WHERE c.idx = 0),
+b AS (SELECT iteration, (pos - 1) // 8 AS minibatch, {stats} FROM r GROUP BY iteration, (pos - 1) // 8),
+l AS (UNPIVOT b ON {metrics} INTO NAME metric VALUE value)
+SELECT iteration, metric, avg(value) AS value, count(value) AS n_batches FROM l GROUP BY iteration, metric"""
+
+
+UPDATE_METRIC_MEANS_SQL = _update_metric_means_sql()
