@@ -41,7 +41,8 @@ def test_no_labels_and_no_documents(spark, made):
 
 
 def test_held_out_documents(spark, data_dir):
+    # Of quality 0 are junk texts; some carry the label of a text that they replaced.
     path = f"{data_dir}/sf0.1"
-    rows = document_toxicity(spark, path).join(spark.read.parquet(f"{path}/labels.parquet"), "doc_id").where("held_out").select("toxic", "predicted").collect()
+    rows = document_toxicity(spark, path).join(spark.read.parquet(f"{path}/labels.parquet"), "doc_id").where("held_out and quality = 1").select("toxic", "predicted").collect()
     right = [r for r in rows if r.toxic and r.predicted]
     assert len(right) > 0.95 * sum(r.toxic for r in rows) and len(right) > 0.95 * sum(r.predicted for r in rows)
