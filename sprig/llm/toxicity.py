@@ -23,6 +23,8 @@ from sprig.session import checkpoint_root, ship_package
 
 #: Letters that a sign may stand for.
 SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
+#: Log odds from which a word counts as evidence; weaker ones are topics or languages and would add up in long texts.
+_TELLING = 3.0
 _LETTERS = 28  # word edge, a to z, any other letter
 _CODES = np.zeros(256, np.int64)
 _CODES[97:123] = np.arange(1, 27)
@@ -179,7 +181,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, l
         c = clean.get(feature, 0)
         surprise = t * math.log(t / (t + c) / share) + (c * math.log(c / (t + c) / (1 - share)) if c else 0.0)
         weight = math.log((t + 0.1) / (bad + 0.2) / ((c + 0.1) / (good + 0.2)))
-        if weight > 1 and surprise > math.log(len(toxic)) + 1:
+        if weight > _TELLING and surprise > math.log(len(toxic)) + 4:  # the rarer words were tried too
             weights[feature] = weight
     table = spark.sparkContext.broadcast(weights)
     # Evidence of saying nothing: how many sampled documents without any such word are toxic.
