@@ -14,6 +14,8 @@ one per document.
 
 from __future__ import annotations
 
+import gc
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,12 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprig.session import checkpoint_root, ship_package
+from sprig.session import ship_package, work_path
 
 #: Bytes that are put through numpy at once; longer texts are cut into overlapping pieces.
 PIECE = 1 << 16
 #: Pieces that one exact comparison holds, roughly.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 RANGES = "key long, tag long, lo long, n int, gram long"
@@ -215,6 +217,23 @@ def repeated_ranges(docs: DataFrame, find: Callable, buckets: int) -> DataFrame:
     return docs.select("text", "key", "tag").mapInArrow(_packed(buckets, find), packed).groupBy("bucket").applyInArrow(_repeated, RANGES)
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the shared folder, after which the shuffle files behind it go.
+
+    Spark deletes those of a plan once the driver has collected its garbage, which may be long after; until then they
+    would take as much disk as the corpus.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "repeats")
+    df.write.parquet(path)
+    del df
+    for _ in range(3):  # what the first pass finalizes holds more
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.3)
+    return spark.read.parquet(path)
+
+
 def bucket_count(docs: DataFrame, size: int = 24 << 20) -> int:
     """A number of groups that grows with the corpus: one for every ``size`` bytes of text, and at least one for each shuffle partition."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -270,14 +289,14 @@ def judged(docs: DataFrame, find: Callable, cutter: Callable, settle: Callable,
     """
     spark = docs.sparkSession
     ship_package(spark)
-    checkpoint_root(spark)
-    found = repeated_ranges(docs, find, bucket_count(docs)).checkpoint()
+    found = settled(repeated_ranges(docs, find, bucket_count(docs)))
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), found.count() * piece_bytes // SHARD_BYTES)
     ranges = found.groupBy("key", "tag").agg(F.collect_list(F.struct("lo", "n", "gram")).alias("ranges"))
     pieces = docs.join(ranges, ["key", "tag"]).select("text", "key", "tag", "ranges").mapInArrow(_cut(shards, cutter, all_of_document), "shard int, key long, tag long, lo long, piece binary")
     firsts = pieces.groupBy("shard").applyInArrow(settle, "key long, tag long, lo long, n int")
     told = found.select("key", "tag", "lo", "n", F.lit(0).alias("first")).unionByName(firsts.withColumn("first", F.lit(1)))
-    told = told.groupBy("key", "tag").agg(F.collect_list(F.struct("lo", "n", "first")).alias("ranges"))
+    del pieces, firsts
+    told = settled(told.groupBy("key", "tag").agg(F.collect_list(F.struct("lo", "n", "first")).alias("ranges")))
     return docs.join(told, ["key", "tag"], "left").select("doc_id", "text", "ranges")
 
 

@@ -180,8 +180,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, l
     for feature, t in toxic.items():
         c = clean.get(feature, 0)
         surprise = t * math.log(t / (t + c) / share) + (c * math.log(c / (t + c) / (1 - share)) if c else 0.0)
-        weight = math.log((t + 0.1) / (bad + 0.2) / ((c + 0.1) / (good + 0.2)))
-        if weight > _TELLING and surprise > math.log(len(toxic)) + 4:  # the rarer words were tried too
+        weight = math.log((t + 0.5) / (bad + 1) / ((c + 0.5) / (good + 1)))
+        if weight > _TELLING and surprise > math.log(len(toxic)) + 1:
             weights[feature] = weight
     table = spark.sparkContext.broadcast(weights)
     # Evidence of saying nothing: how many sampled documents without any such word are toxic.
