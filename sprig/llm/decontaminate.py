@@ -62,12 +62,12 @@ class Passages:
         self.place = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else order
         self.grams, self.first, self.count = np.unique(gram[order], return_index=True, return_counts=True)
         self.slots = np.zeros(_SLOTS, bool)
-        self.slots[self.grams % np.uint64(_SLOTS)] = True
+        self.slots[self.grams & np.uint64(_SLOTS - 1)] = True
 
     def regions(self, data: bytes) -> list[tuple[int, int, int]]:
         """(passage, first and last start it may have) wherever a band of diagonals reaches the bound."""
         gram = gram_hashes(byte_symbols(data), self.q) if len(data) >= self.q else np.empty(0, np.uint64)
-        at = np.flatnonzero(self.slots[gram % np.uint64(_SLOTS)])
+        at = np.flatnonzero(self.slots[gram & np.uint64(_SLOTS - 1)])
         found = np.searchsorted(self.grams, gram[at])
         same = self.grams[np.minimum(found, len(self.grams) - 1)] == gram[at]
         at, found = at[same], found[same]
@@ -107,6 +107,10 @@ class Passages:
             for at in range(near[0], near[1] + 1):
                 i, base, data = part[at]
                 begin = max(0, first - int(starts[at]))
+                same = data.find(passage, begin, max(0, last - int(starts[at])) + len(passage) + spare)
+                if same >= 0:  # nothing to align
+                    best.setdefault((i, item), []).append((0, base + same, base + same + len(passage)))
+                    continue
                 edits, end = align(passage, data[begin : max(0, last - int(starts[at])) + len(passage) + spare], max(0, last - first), spare)
                 if edits <= spare:  # from the end back, for the start
                     _, size = align(passage[::-1], data[max(0, begin + end - len(passage) - spare) : begin + end][::-1], 0, edits)

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprig.llm.repeats import gram_hashes, keyed, mixed, word_hashes
-from sprig.session import checkpoint_root, ship_package
+from sprig.llm.repeats import gram_hashes, keyed, mixed, stored, word_hashes
+from sprig.session import ship_package
 
 #: Texts that a band compares pair by pair.
 _PAIRED = 16
@@ -90,13 +90,13 @@ def _alike(similarity: float) -> Callable:
 
 def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The smallest ``label`` that each ``node`` can reach over ``links`` (``a``, ``b``).  A label is a struct whose ``node`` names its owner."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = nodes.join(both.select(F.col("a").alias("node")).distinct(), "node").checkpoint()
+    both = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    labels = stored(nodes.join(both.select(F.col("a").alias("node")).distinct(), "node"), "labels")
     while True:
         near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near"))
         low = labels.join(near, labels.node == near.a).select("node", "label", F.least("label", "near").alias("low"))
         jump = labels.select(F.col("node").alias("of"), F.col("label").alias("far"))
-        fresh = low.join(jump, F.col("low.node") == F.col("of"), "left").select("node", F.least("low", F.coalesce("far", "low")).alias("label"), (F.col("label") != F.least("low", F.coalesce("far", "low"))).alias("moved")).checkpoint()
+        fresh = stored(low.join(jump, F.col("low.node") == F.col("of"), "left").select("node", F.least("low", F.coalesce("far", "low")).alias("label"), (F.col("label") != F.least("low", F.coalesce("far", "low"))).alias("moved")), "labels")
         labels = fresh.drop("moved")
         if fresh.where("moved").isEmpty():
             return labels
@@ -114,37 +114,36 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     """
     spark = docs.sparkSession
     ship_package(spark)
-    checkpoint_root(spark)
     source = keyed(docs)
-    signed = source.select("doc_id", "text", "key").mapInArrow(_signed(n, bands_for(similarity, recall, rows), rows), "doc_id long, key long, node binary, bands array<long>").checkpoint()
+    signed = stored(source.select("doc_id", "text", "key").mapInArrow(_signed(n, bands_for(similarity, recall, rows), rows), "doc_id long, key long, node binary, bands array<long>"), "signatures")
     texts = signed.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("bands").alias("bands"))
     members = texts.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = members.join(shared, "band").checkpoint()
+    members = stored(members.join(shared, "band"), "bands")
 
     small = members.where(F.col("n") <= _PAIRED).groupBy("band").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     pairs = small.select(F.posexplode("nodes").alias("at", "a"), "nodes").select("a", F.explode(F.expr("slice(nodes, at + 2, size(nodes))")).alias("b")).distinct()
 
     # One document stands for each text: the first with its n-gram set.
     chosen = texts.join(members.select("node").distinct(), "node").select("key").distinct()
-    sets = source.join(chosen, "key").select("text").mapInArrow(_sets(n), "node binary, grams binary").dropDuplicates(["node"]).checkpoint()
+    sets = stored(source.join(chosen, "key").select("text").mapInArrow(_sets(n), "node binary, grams binary").dropDuplicates(["node"]), "ngrams")
 
     def compared(pairs: DataFrame) -> DataFrame:
         first = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"))
         second = sets.select(F.col("node").alias("b"), F.col("grams").alias("y"))
-        return pairs.join(second, "b").join(first, "a").select("a", "b", "x", "y").mapInArrow(_alike(similarity), "a binary, b binary, alike boolean").checkpoint()
+        return stored(pairs.join(second, "b").join(first, "a").select("a", "b", "x", "y").mapInArrow(_alike(similarity), "a binary, b binary, alike boolean"), "compared")
 
     links = compared(pairs).where("alike").select("a", "b")
     left = members.where(F.col("n") > _PAIRED).select("band", "node")
     while not left.isEmpty():
         leaders = left.groupBy("band").agg(F.min(F.struct(F.xxhash64("band", "node"), "node")).alias("first"), F.count("*").alias("n")).where("n > 1")
-        led = left.join(leaders.select("band", F.col("first.node").alias("leader")), "band").where("node != leader").checkpoint()
+        led = stored(left.join(leaders.select("band", F.col("first.node").alias("leader")), "band").where("node != leader"), "led")
         judged = compared(led.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
         links = links.unionByName(judged.where("alike").select("a", "b"))
         unlike = judged.where("not alike").select("a", "b")
-        left = led.withColumn("a", F.least("node", "leader")).withColumn("b", F.greatest("node", "leader")).join(unlike, ["a", "b"]).select("band", "node").checkpoint()
+        left = stored(led.withColumn("a", F.least("node", "leader")).withColumn("b", F.greatest("node", "leader")).join(unlike, ["a", "b"]).select("band", "node"), "left")
 
-    links = links.distinct().checkpoint()
+    links = stored(links.distinct(), "links")
     labels = connected(texts.select("node", F.struct("key", "node").alias("label")), links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     first = texts.select("node", F.col("key").alias("alone"))

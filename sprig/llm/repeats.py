@@ -217,21 +217,27 @@ def repeated_ranges(docs: DataFrame, find: Callable, buckets: int) -> DataFrame:
     return docs.select("text", "key", "tag").mapInArrow(_packed(buckets, find), packed).groupBy("bucket").applyInArrow(_repeated, RANGES)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared folder.  Its plan starts anew there, so loops don't carry their history along."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def settled(df: DataFrame) -> DataFrame:
-    """``df`` as a table in the shared folder, after which the shuffle files behind it go.
+    """:func:`stored`, after which the shuffle files behind ``df`` go.
 
     Spark deletes those of a plan once the driver has collected its garbage, which may be long after; until then they
     would take as much disk as the corpus.
     """
     spark = df.sparkSession
-    path = work_path(spark, "repeats")
-    df.write.parquet(path)
+    out = stored(df, "repeats")
     del df
     for _ in range(3):  # what the first pass finalizes holds more
         gc.collect()
         spark.sparkContext._jvm.System.gc()
         time.sleep(0.3)
-    return spark.read.parquet(path)
+    return out
 
 
 def bucket_count(docs: DataFrame, size: int = 24 << 20) -> int:

@@ -36,7 +36,7 @@ from sprig.session import ship_package, work_path
 
 #: Ids after which a block ends.
 _BLOCK = 1 << 20
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 1_000_000
 _LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 _BLOCK_SCHEMA = pa.schema([("part", pa.int32()), ("seq", pa.int32()), ("first", pa.int64()), ("n_tokens", pa.int64()), *((c, pa.binary()) for c in ("doc_ids", "has_id", "sizes", "ranked", "control", "data"))])
 
