@@ -170,7 +170,7 @@ def fetch_pages(urls: DataFrame, fetcher_factory, partitions: int | None = None)
                     err.append(None)
                 except Exception as e:
                     html.append(None)
-                    err.append(f"{type(e).__name__}: {e}"[:500])
+                    err.append(f"{type(e).__name__}: {e}")
             yield pd.DataFrame({"url": pdf["url"], "title": pdf["url"], "html": html, "error": err})
 
     spread = urls.select("url").repartition(partitions, "url") if partitions else urls.select("url").repartition("url")

@@ -1,30 +1,20 @@
-"""HTML pages to text: main article text (native expressions) and an agent's visible text.
+"""HTML pages to text: main article text, with native expressions.
 
 Main text is extracted with regular expressions in the JVM: scripts,
 styles, comments, the head and navigation, header, footer, aside and form
 blocks and advertising blocks are removed first; the article element is
 preferred when present; the rest is cut into blocks at block-level tags, and
-blocks that are mostly link text or shorter than a few words are dropped.
+blocks that are mostly link text are dropped, however long or short.
 Entities are decoded last, ``&amp;`` after the others.
-
-Visible text follows an agent's view of a shop page and needs a real
-parser (the direct parent decides how a text node is shown); it runs
-Python's ``html.parser`` in ``mapInPandas``, one page at a time inside each
-Arrow batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from html.parser import HTMLParser
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sprig.functions.text import WS_CLASS, let, py_strip
-from sprig.session import ship_package, spread
+from sprig.session import spread
 
 # Elements whose whole content is never main text.
 DROPPED_ELEMENTS = ["script", "style", "head", "nav", "header", "footer", "aside", "form", "noscript", "template"]
@@ -42,7 +32,7 @@ def decode_entities(c: Column) -> Column:
     return c
 
 
-def main_text_column(html: Column, min_words: int = 4, max_link_share: float = 0.5) -> Column:
+def main_text_column(html: Column, max_link_share: float = 0.5) -> Column:
     """Main article text, blocks separated by LF; null when no block qualifies."""
     c = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?s)<!--.*?-->", " ")
     # one pass removes every dropped element: the closing tag must name the same element
@@ -67,7 +57,7 @@ def main_text_column(html: Column, min_words: int = 4, max_link_share: float = 0
 
         def judge(pair: Column) -> Column:
             t, links = pair["t"], pair["links"]
-            keep = (t != "") & (F.size(F.split(t, " ")) >= min_words) & (links <= F.length(t) * max_link_share)
+            keep = (t != "") & (links <= F.length(t) * max_link_share)
             return F.when(keep, t)
 
         # the block's text and link length are computed once and then judged
@@ -81,136 +71,3 @@ def main_text_column(html: Column, min_words: int = 4, max_link_share: float = 0
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, main_text (null when the page has no main text)."""
     return spread(pages).select("page_id", "url", main_text_column(F.col("html")).alias("main_text"))
-
-
-VISIBLE = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("visible_text", T.StringType()),
-        T.StructField("product_ids", T.ArrayType(T.StringType())),
-        T.StructField("options", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("score", T.DoubleType()),
-    ]
-)
-
-# Direct parents whose text an agent never sees ("[document]" is text outside any element).
-HIDDEN_PARENTS = {"style", "script", "head", "title", "meta", "[document]"}
-# The label that introduces the final score on a finished shop page.
-SCORE_LABEL = "Your score (min 0.0, max 1.0)"
-# How many product links are shown; the others are hidden but their ids are still listed.
-SHOWN_PRODUCTS = 3
-
-
-class _TextNodes(HTMLParser):
-    """Collects (direct parent tag, parent attributes, raw text) in document order; comments are dropped."""
-
-    VOID = {"br", "img", "input", "meta", "link", "hr", "area", "base", "col", "embed", "source", "track", "wbr"}
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, dict]] = []
-        self.nodes: list[tuple[str, dict, str]] = []
-
-    def handle_starttag(self, tag, attrs):
-        if tag not in self.VOID:
-            self.stack.append((tag, {k: (v or "") for k, v in attrs}))
-
-    def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                del self.stack[i:]
-                break
-
-    def handle_data(self, data):
-        parent, attrs = self.stack[-1] if self.stack else ("[document]", {})
-        self.nodes.append((parent, attrs, data))
-
-
-def page_type_of(url: str | None) -> str:
-    """Shop page type from the URL path: search, item, item_sub or end; anything else is init."""
-    u = url or ""
-    for marker, kind in (("/search_results/", "search"), ("/item_sub_page/", "item_sub"), ("/item_page/", "item"), ("/done/", "end")):
-        if marker in u:
-            return kind
-    return "init"
-
-
-def render_visible(html: str, page_type: str = "init") -> tuple[str, list, dict, float | None]:
-    """(text, product ids, option -> option type, score) of one page, as the shop agent sees it.
-
-    Visible text nodes are rendered in document order by their direct
-    parent: a button or a product link (class ``product-link``) as
-    ``\n[text] ``, a label as ``[text]`` (``[[text]]`` when marked selected)
-    and any other node as ``\n text ``.  A label's option type is the latest
-    plain node.  Hidden: product links after the third (their ids are still
-    listed), the first two plain nodes on every page but the initial one,
-    and, once four products were listed, plain nodes within two nodes after
-    a product link.  A score label replaces the text with the label and the
-    next node, which is also the score.
-    """
-    p = _TextNodes()
-    try:
-        p.feed(html or "")
-        p.close()
-    except Exception:
-        pass
-    visible = [(tag, attrs, t) for tag, attrs, t in p.nodes if tag not in HIDDEN_PARENTS]
-    out, products, options = [], [], {}
-    option_type, plain_seen, n_products, since_product = "", 0, 0, 0
-    for tag, attrs, t in visible:
-        if t == "\n" or t.replace("\n", "").replace(" ", "") == "":
-            continue
-        if tag == "button":
-            piece = f"\n[{t}] "
-        elif tag == "label":
-            selected = "selected" in attrs or "checked" in attrs or "selected" in attrs.get("class", "").split()
-            piece = f"[[{t}]]" if selected else f"[{t}]"
-            options[t] = option_type
-        elif attrs.get("class", "").split() == ["product-link"]:
-            piece = f"\n[{t}] " if n_products < SHOWN_PRODUCTS else ""
-            n_products += 1
-            products.append(t)
-            since_product = 0
-        else:
-            piece = f"\n{t} "
-            if plain_seen < 2 and page_type != "init":
-                piece = ""
-            if since_product <= 2 and n_products >= SHOWN_PRODUCTS + 1:
-                piece = ""
-            option_type = t
-            plain_seen += 1
-        since_product += 1
-        out.append(piece)
-    text, score = "".join(out), None
-    texts = [t for _, _, t in visible]
-    if SCORE_LABEL in texts:
-        i = texts.index(SCORE_LABEL)
-        if i + 1 < len(texts):
-            try:
-                score = float(texts[i + 1])
-            except ValueError:
-                score = None
-            text = f"{SCORE_LABEL}: {texts[i + 1]}"
-    return text, products, options, score
-
-
-def extract_visible_text(pages: DataFrame) -> DataFrame:
-    """page_id, url, visible_text, product_ids, options, score for shop-style pages."""
-    ship_package(pages.sparkSession)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = [render_visible(h, page_type_of(u)) for h, u in zip(pdf["html"], pdf["url"])]
-            yield pd.DataFrame(
-                {
-                    "page_id": pdf["page_id"],
-                    "url": pdf["url"],
-                    "visible_text": [r[0] for r in rows],
-                    "product_ids": [r[1] for r in rows],
-                    "options": [r[2] for r in rows],
-                    "score": [r[3] for r in rows],
-                }
-            )
-
-    return spread(pages.select("page_id", "url", "html")).mapInPandas(run, VISIBLE)

@@ -37,7 +37,7 @@ def _generate_batch(model, prompts: list, params: dict) -> tuple[list, list]:
                 errors.append(None)
             except Exception as e:
                 texts.append(None)
-                errors.append(f"{type(e).__name__}: {e}"[:500])
+                errors.append(f"{type(e).__name__}: {e}")
         return texts, errors
 
 
@@ -71,7 +71,7 @@ def score_texts(df: DataFrame, query_col: str, response_col: str, scorer_factory
                 errors = [None] * len(scores)
             except Exception as e:
                 scores = [None] * len(queries)
-                errors = [f"{type(e).__name__}: {e}"[:500]] * len(queries)
+                errors = [f"{type(e).__name__}: {e}"] * len(queries)
             yield pd.DataFrame({"score": scores, "error": errors})
 
     return df.withColumn("scores", run(F.col(query_col), F.col(response_col)))

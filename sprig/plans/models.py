@@ -22,7 +22,7 @@ from sprig.operators import inference as inf
 from sprig.operators import metrics as mt
 from sprig.plans.evaluation import EVAL_TEMPLATE, QUESTION_PLACEHOLDER, to_eval_set
 from sprig.session import ship_package
-from sprig.sources.files import read_parquet, write_parquet
+from sprig.sources.files import read_parquet, write_parquet, write_partitions
 from sprig.sources.tables import read_table
 
 # Sampling settings of synthetic-data generation.
@@ -67,8 +67,9 @@ def predict_test_set(
         "error",
         F.current_timestamp().alias("created_at"),
     )
-    path = write_parquet(out, f"{out_dir}/runs", ["method", "model"])
-    return read_parquet(spark, path).select("method", "model", "test_set", "example_id", "output", "error", "created_at")
+    path = write_partitions(out, f"{out_dir}/runs", ["method", "model"])
+    run = read_parquet(spark, path).where((F.col("method") == method) & (F.col("model") == model_name))
+    return run.select("method", "model", "test_set", "example_id", "output", "error", "created_at")
 
 
 def reward_model_scores(steps: DataFrame, scorer_factory: Callable) -> DataFrame:
@@ -248,7 +249,9 @@ def pair_vectors(pairs: DataFrame, vectors: DataFrame, n_vectors: int) -> DataFr
             F.transform(F.sort_array(F.collect_list(F.struct("_i", "embedding"))), lambda s: s["embedding"]).alias(name)
         )
 
-    return side("prediction", "pred_vectors").join(side("reference", "ref_vectors"), keys)
+    # a side without tokens has no vectors, and its pair still counts
+    sides = side("prediction", "pred_vectors"), side("reference", "ref_vectors")
+    return pairs.select(*keys).join(sides[0], keys, "left").join(sides[1], keys, "left")
 
 
 def _update_metric_means_sql() -> str:

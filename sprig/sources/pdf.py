@@ -47,13 +47,13 @@ def read_pdf_pages(spark: SparkSession, path: str, decoder_factory: Callable, gl
                     for i, text in enumerate(decoder.pages(bytes(content))):
                         rows.append((name, i, text, None))
                 except Exception as e:
-                    rows.append((name, None, None, f"{type(e).__name__}: {e}"[:500]))
+                    rows.append((name, None, None, f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(rows, columns=["file_name", "page", "text", "error"])
 
     pages = files.mapInPandas(decode, PAGES)
     stem = F.regexp_replace("file_name", r"\.[^.]*$", "")
     return pages.select(
-        F.when(F.col("page").isNotNull(), F.concat(stem, F.lit(" - "), F.lpad(F.col("page").cast("string"), 4, "0"))).alias("title"),
+        F.when(F.col("page").isNotNull(), F.concat(stem, F.lit(" - "), F.format_string("%04d", "page"))).alias("title"),
         F.col("file_name").alias("url"),
         F.col("text").alias("html"),
         "page",

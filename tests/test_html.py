@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from sprig.operators.html import main_text_column, render_visible
+from sprig.operators.html import main_text_column
 
 
 def test_main_text_drops_furniture(spark):
@@ -13,23 +13,4 @@ def test_main_text_drops_furniture(spark):
     )
     df = spark.createDataFrame([(html,), ("<p>hi</p>",)], "html string")
     got = [r[0] for r in df.select(main_text_column(F.col("html"))).collect()]
-    assert got == ["Watering ferns in winter\nFerns need less water when days are short & cool.", None]
-
-
-def test_visible_text_rules():
-    # made-up shop pages for the test
-    text, products, options, score = render_visible("<p>a</p><p>b</p><p>c</p><button>Go</button>", "search")
-    assert text == "\nc \n[Go] " and products == [] and score is None
-    page = (
-        "<html><head><title>T</title></head><body><p>Size</p><label>small</label>"
-        '<label class="selected">large</label><button>Buy Now</button>'
-        + "".join(f'<a class="product-link">B{i}</a><p>price {i}</p><p>note {i}</p>' for i in range(5))
-        + "</body></html>"
-    )
-    text, products, options, score = render_visible(page, "init")
-    assert products == [f"B{i}" for i in range(5)]
-    assert options == {"small": "Size", "large": "Size"}
-    assert text.startswith("\nSize [small][[large]]\n[Buy Now] \n[B0] \nprice 0 \nnote 0 ")
-    assert "[B3]" not in text and "price 3" not in text and "note 4" not in text
-    text, _, _, score = render_visible("<div>Your score (min 0.0, max 1.0)</div><div>0.75</div>", "end")
-    assert (text, score) == ("Your score (min 0.0, max 1.0): 0.75", 0.75)
+    assert got == ["Watering ferns in winter\nFerns need less water when days are short & cool.\nToo short.", "hi"]
