@@ -206,6 +206,11 @@ def repair_loose_yaml(text: Column) -> Column:
     return out
 
 
+def _is_text(value: object) -> bool:
+    """Null, or a string that UTF-8 can hold (an escape may name half a surrogate pair)."""
+    return value is None or isinstance(value, str) and not any("\ud800" <= c <= "\udfff" for c in value)
+
+
 @F.pandas_udf(YAML_RESULT)
 def _read_yaml_pair(texts: pd.Series) -> pd.DataFrame:
     import yaml
@@ -220,7 +225,7 @@ def _read_yaml_pair(texts: pd.Series) -> pd.DataFrame:
                 row = None
             if isinstance(row, dict) and IDEAL_KEY in row and REJECTED_KEY in row:
                 c, r = row[IDEAL_KEY], row[REJECTED_KEY]
-                ok = (c is None or isinstance(c, str)) and (r is None or isinstance(r, str))
+                ok = _is_text(c) and _is_text(r)
                 if not ok:
                     c, r = None, None
         parsed.append(ok)

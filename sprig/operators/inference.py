@@ -58,6 +58,20 @@ def generate(df: DataFrame, prompt_col: str, model_factory: Callable, params: di
     ).drop("_g")
 
 
+def _score_batch(scorer, queries: list, responses: list) -> tuple[list, list]:
+    """Scores and errors of a batch; if it fails as a whole, each pair is tried alone."""
+    try:
+        scores = [float(s) for s in scorer.score(queries, responses)]
+        if len(scores) != len(queries):
+            raise ValueError("scorer returned a different number of scores")
+        return scores, [None] * len(scores)
+    except Exception as e:
+        if len(queries) == 1:
+            return [None], [f"{type(e).__name__}: {e}"]
+    pairs = [_score_batch(scorer, [q], [r]) for q, r in zip(queries, responses)]
+    return [s[0] for s, _ in pairs], [e[0] for _, e in pairs]
+
+
 def score_texts(df: DataFrame, query_col: str, response_col: str, scorer_factory: Callable) -> DataFrame:
     """Add ``scores`` struct(score, error) from a caller-supplied pair scorer."""
     ship_package(df.sparkSession)
@@ -66,12 +80,7 @@ def score_texts(df: DataFrame, query_col: str, response_col: str, scorer_factory
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         scorer = scorer_factory()
         for queries, responses in batches:
-            try:
-                scores = [float(s) for s in scorer.score(queries.tolist(), responses.tolist())]
-                errors = [None] * len(scores)
-            except Exception as e:
-                scores = [None] * len(queries)
-                errors = [f"{type(e).__name__}: {e}"] * len(queries)
+            scores, errors = _score_batch(scorer, queries.tolist(), responses.tolist())
             yield pd.DataFrame({"score": scores, "error": errors})
 
     return df.withColumn("scores", run(F.col(query_col), F.col(response_col)))
@@ -110,14 +119,16 @@ def window_tokens(ids: Column, max_length: int, truncate_side: str = "right", pa
 
 
 def join_prompt_response(
-    prompt_ids: Column, response_ids: Column, max_prompt: int = 128, max_length: int = 1024, ignore: int = -100
+    prompt_ids: Column, response_ids: Column, max_prompt: int = 128, max_length: int = 1024, ignore: int = -100, longest: Column | None = None
 ) -> Column:
     """struct(input_ids, labels): prompt then response, prompt positions masked from the loss.
 
     A pair longer than ``max_length`` keeps the last ``max_prompt`` prompt
-    tokens, then the response is cut to fit.
+    tokens, then the response is cut to fit.  ``longest`` is the length of the
+    longest response to the prompt (default: this one), so that all of them get
+    the same prompt.
     """
-    n_p, n_r = F.size(prompt_ids), F.size(response_ids)
+    n_p, n_r = F.size(prompt_ids), F.size(response_ids) if longest is None else longest
     too_long = n_p + n_r > max_length
     p = F.when(too_long & (n_p > max_prompt), F.slice(prompt_ids, n_p - max_prompt + 1, max_prompt)).otherwise(prompt_ids)
     room = F.greatest(F.lit(max_length) - F.size(p), F.lit(0))

@@ -100,9 +100,10 @@ def preference_token_pairs(triples: DataFrame, key: str, tokenizer_factory: Call
     t = inf.token_ids(triples.select(key, "prompt", "chosen", "rejected"), "prompt", tokenizer_factory, "p_ids")
     t = inf.token_ids(t, "chosen", tokenizer_factory, "c_ids")
     t = inf.token_ids(t, "rejected", tokenizer_factory, "r_ids")
+    longest = F.greatest(F.size("c_ids"), F.size("r_ids"))
     sides = F.array(
-        F.struct(F.lit("chosen").alias("side"), inf.join_prompt_response(F.col("p_ids"), F.col("c_ids")).alias("j")),
-        F.struct(F.lit("rejected").alias("side"), inf.join_prompt_response(F.col("p_ids"), F.col("r_ids")).alias("j")),
+        F.struct(F.lit("chosen").alias("side"), inf.join_prompt_response(F.col("p_ids"), F.col("c_ids"), longest=longest).alias("j")),
+        F.struct(F.lit("rejected").alias("side"), inf.join_prompt_response(F.col("p_ids"), F.col("r_ids"), longest=longest).alias("j")),
     )
     return t.select(key, F.explode(sides).alias("s")).select(
         key, "s.side", F.col("s.j.input_ids").alias("input_ids"), F.col("s.j.labels").alias("labels")
