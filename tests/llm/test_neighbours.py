@@ -1,5 +1,6 @@
 import random
 
+from sprig.llm import neighbours
 from sprig.llm.neighbours import bands_for, near_duplicates, similar_documents
 
 
@@ -50,6 +51,19 @@ def test_one_large_group_is_one_class(spark):
     assert all(got[i].class_id == 10 and got[i].links for i in range(10, 210)) and all(got[i].class_id == i for i in range(300, 320))
 
 
+def test_links_of_a_large_group_match_all_pairs_in_one_block_or_many(spark, monkeypatch):
+    r = random.Random(8)
+    text = " ".join(r.choices("abcdefghijklmno", k=200))
+    rows = [(i, near(r, text, r.randint(1, 5))) for i in range(90)] + [(i, near(r, text[:200], 1)) for i in range(90, 95)]
+    label, links = classes(rows, 5, 0.8)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    for size in (neighbours._BLOCK, 20_000):
+        monkeypatch.setattr(neighbours, "_BLOCK", size)
+        got = {x.doc_id: x for x in near_duplicates(df, recall=0.99999).collect()}
+        assert {i: x.class_id for i, x in got.items()} == label
+        assert {i: x.links for i, x in got.items()} == links
+
+
 def test_odd_rows_and_recall(spark, data_dir):
     assert (1 - 0.8**5) ** bands_for(0.8, 0.995, 5) <= 0.005
     df = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, "x y"), (2, None)], "doc_id long, text string")
