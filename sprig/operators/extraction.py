@@ -20,13 +20,19 @@ from sprig.session import ship_package
 
 BIG = 2**31 - 1
 
-# Markers deleted from QA text in one left-to-right pass: a "1." numbering at a
-# line start, q:/a:/Q1:/A1:/Question:/Answer: labels anywhere, and double quotes.
-QA_MARKERS = r'(?md)^[0-9]+[.]|q+[:]|a+[:]|Q+[0-9]*[:]|A+[0-9]*[:]|Question+[:]|Answer+[:]|"'
+#: Labels before a question or an answer; the last letter of each may repeat, and those of the second kind may carry a number.
+QA_LABELS = ("q", "a", "Question", "Answer")
+NUMBERED_QA_LABELS = ("Q", "A")
+
+
+def qa_markers(labels: tuple[str, ...] = QA_LABELS, numbered: tuple[str, ...] = NUMBERED_QA_LABELS, anchored: bool = False) -> str:
+    """The expression of what is deleted from QA text: numbering such as ``1.`` at a line start, double quotes and labels with their colon.
+
+    Labels go wherever they occur, or with ``anchored`` only at the start of a line.  ``^`` must match at line starts.
+    """
+    names = "|".join([f"{name}+" for name in labels] + [f"{name}+[0-9]*" for name in numbered])
+    return f'^[0-9]+[.]|"|{"^[ \\t]*" if anchored else ""}(?:{names}):'
 
-# The same labels, removed only at the start of a line (after optional white space), so
-# words that end in "a:" or "q:" inside a sentence are left intact.
-QA_MARKERS_ANCHORED = r'(?md)^[0-9]+[.]|^[ \t]*(?:q+|a+|Q+[0-9]*|A+[0-9]*|Question+|Answer+)[:]|"'
 
 # A blank line (LF, any white space, LF) separates QA sections.
 SECTION_BREAK = "\n" + WS_CLASS + "*\n"
@@ -53,7 +59,7 @@ def qa_pairs_column(text: Column, anchored: bool = False) -> Column:
     By default labels are removed wherever they occur, which also cuts words
     such as ``bacteria:``; ``anchored=True`` removes them only at line starts.
     """
-    markers = QA_MARKERS_ANCHORED if anchored else QA_MARKERS
+    markers = "(?md)" + qa_markers(anchored=anchored)
     sections = F.split(py_strip(normalize_newlines(text)), SECTION_BREAK)
     section_lines = F.transform(
         sections,

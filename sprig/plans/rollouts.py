@@ -9,7 +9,7 @@ from sprig.operators import critics as cr
 from sprig.operators import rollouts as ro
 from sprig.session import checkpoint_root, work_path
 from sprig.sources.files import read_parquet, write_partitions
-from sprig.sources.tables import read_table
+from sprig.sources.tables import is_directory, read_table
 
 GAMMA = 0.95
 
@@ -135,30 +135,29 @@ def policy_report(spark: SparkSession, folder: str) -> DataFrame:
     return cr.policy_report(rows.join(_episode_iterations(spark, folder), "episode_id"))
 
 
-def last_complete_iteration(spark: SparkSession, store: str) -> int | None:
-    """The largest iteration partition in the store, or None for a new or empty store."""
-    try:
-        row = read_parquet(spark, store).agg(F.max("iteration")).first()
-    except Exception:
-        return None
-    return None if row is None else row[0]
+def unfinished_iterations(steps: DataFrame, store: str) -> list[int | None]:
+    """Iterations of ``steps`` whose rows are not all in the store; all of them for a new store."""
+    spark = steps.sparkSession
+    wanted = steps.groupBy("iteration").agg(F.count("*").alias("n"))
+    if is_directory(spark, store):
+        saved = read_parquet(spark, store, "episode_id long, iteration int").groupBy(F.col("iteration").alias("saved")).agg(F.count("*").alias("kept"))
+        wanted = wanted.join(saved, F.col("iteration").eqNullSafe(F.col("saved")), "left").where(F.coalesce("kept", F.lit(0)) != F.col("n"))
+    return [r.iteration for r in wanted.select("iteration").collect()]
 
 
 def append_replay_store(steps: DataFrame, store: str, gamma: float = GAMMA) -> str:
-    """Append return-annotated steps from the store's last iteration on (that one is rewritten).
+    """Append return-annotated steps of the iterations that the store lacks or holds in part.
 
-    Returns are computed on whole episodes.  The pending iterations are
-    written in one job with dynamic partition overwrite: each iteration
-    replaces only its own partition, and the commit moves partitions into
-    place at the end, so a stopped run leaves the previous partitions intact
-    and a restart rewrites exactly the iterations that were not committed.
+    Returns are computed on whole episodes.  The pending iterations are written in one job, and each replaces only its
+    own partition.  A stopped run may leave any of them in place; a restart compares the row counts of every iteration
+    and writes those that differ.
     """
-    spark = steps.sparkSession
     cols = ["episode_id", "step", "env", "iteration", "reward", "trajectory_reward", "mc_return"]
     annotated = ro.with_returns(ro.clean_transitions(steps), gamma).select(*cols)
-    last = last_complete_iteration(spark, store)
-    pending = annotated if last is None else annotated.where(F.col("iteration") >= last)
-    write_partitions(pending, store, ["iteration"])
+    pending = unfinished_iterations(annotated, store)
+    if pending:
+        known = F.col("iteration").isin([i for i in pending if i is not None])
+        write_partitions(annotated.where(F.col("iteration").isNull() | known if None in pending else known), store, ["iteration"])
     return store
 
 

@@ -19,7 +19,7 @@ def stream_reward_windows(spark: SparkSession, folder: str) -> DataFrame:
     return st.read_reward_windows(spark, f"{base}/out")
 
 
-def episode_returns(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, gamma: float = 0.95) -> DataFrame:
+def episode_returns(spark: SparkSession, folder: str, out_dir: str, checkpoint: str, gamma: float = 0.95, files_per_trigger: int | None = None) -> DataFrame:
     """Stream episodes to the sink, then close the episodes still open when the input ends.
 
     Episodes still held in state when the available input is used up have
@@ -27,7 +27,7 @@ def episode_returns(spark: SparkSession, folder: str, out_dir: str, checkpoint:
     same steps (as complete when their done step is there) and added to
     the streamed rows.
     """
-    st.run_episode_returns(read_table_stream(spark, folder, "transitions"), out_dir, checkpoint, gamma)
+    st.run_episode_returns(read_table_stream(spark, folder, "transitions", files_per_trigger), out_dir, checkpoint, gamma)
     streamed = read_parquet(spark, out_dir, st.EPISODE_OUT)
     steps = read_table(spark, folder, "transitions")
     rest = ro.clean_transitions(steps).join(streamed.select("episode_id"), "episode_id", "left_anti")

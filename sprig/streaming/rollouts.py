@@ -175,7 +175,8 @@ def episode_state_fn(gamma: float, timeout_ms: int):
         state.update(
             (keys, [steps[k][0] for k in keys], [steps[k][1] for k in keys], [steps[k][2] for k in keys], finished, latest_ms)
         )
-        state.setTimeoutTimestamp(latest_ms + timeout_ms)
+        # a late row may belong to an episode whose timeout has passed already
+        state.setTimeoutTimestamp(max(latest_ms + timeout_ms, state.getCurrentWatermarkMs() + 1))
         if out:
             yield _one_row(*out[0])
 
@@ -183,13 +184,18 @@ def episode_state_fn(gamma: float, timeout_ms: int):
 
 
 def run_episode_returns(
-    steps: DataFrame, out_dir: str, checkpoint: str, gamma: float = 0.95, timeout_hours: float = 6.0
+    steps: DataFrame, out_dir: str, checkpoint: str, gamma: float = 0.95, timeout_hours: float = 6.0, lateness_hours: float = 72.0
 ) -> None:
-    """Stream episodes through per-episode state into an append-mode Parquet sink."""
+    """Stream episodes through per-episode state into an append-mode Parquet sink.
+
+    Steps may arrive up to ``lateness_hours`` after later ones.  An unfinished episode is given up ``timeout_hours``
+    after its last step, once no step of that time can still arrive.  Files must come in the order of their times but
+    for that lateness: sort a stored table before it is streamed in several batches.
+    """
     ship_package(steps.sparkSession)
     timeout_ms = int(timeout_hours * 3600 * 1000)
     episodes = (
-        steps.withWatermark("logged_at", f"{int(timeout_hours * 3600)} seconds")
+        steps.withWatermark("logged_at", f"{int(lateness_hours * 3600)} seconds")
         .select("episode_id", "step", "reward", "done", "logged_at")
         .groupBy("episode_id")
         .applyInPandasWithState(
