@@ -22,24 +22,51 @@ from sprig.session import ship_package
 _RAW = "script|style|noscript|template|textarea|title|svg|iframe|object|select|math"
 _TAG = re.compile(rf"""<!--.*?(?:-->|$)|<({_RAW})\b(?:[^<>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^<>]*$""", re.S | re.I)
 _BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ASIDE = frozenset("nav footer aside form button menu dialog head".split())
-_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_NOISE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOISE = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget")
+#: Parts of a name that say nothing about what is in a block.
+_NEUTRAL = re.compile(r"\d*|area|articles?|bar|block|body|bottom|box|buttons?|container|content|form|global|group|header|icons?|inner|items?|left|links?|list|main|media|outer|page|panel|posts?|primary|right|secondary|section|site|stories|top|wrap(?:per)?")
+#: What readers wrote may well be longer than the article.
+_REPLIES = re.compile(r"comments?|disqus|replies")
 _HEADER = re.compile(r"""\b(?:class|id)\s*=\s*["']?(?:site-|page-)?header\b""", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+_UNSEEN = frozenset(("hidden", "is-hidden", "visually-hidden", "visuallyhidden"))
+
+
+def _names(tag: str, attributes: str) -> tuple[bool, list[str]]:
+    """Whether a block is hidden, and the parts of its names that are nothing but noise."""
+    found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
+    hidden = found.get("hidden", "false") != "false" or found.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", found.get("style", "")) is not None
+    if tag in _HEADINGS:
+        return hidden or not _UNSEEN.isdisjoint(found.get("class", "").split()), []
+    noise = []
+    for name in [*found.get("class", "").split(), found.get("id", ""), *found.get("role", "").split(), found.get("aria-label", "")]:
+        parts = re.split(r"[\s_-]+", name)
+        said = [x for x in parts if _NOISE.fullmatch(x)]
+        if name in _UNSEEN or said and all(_NOISE.fullmatch(x) or _NEUTRAL.fullmatch(x) for x in parts):
+            noise += said or [name]
+    return hidden, noise
 
 
 def _lines(html: str) -> tuple[list[str], list[int], bool]:
-    """The page's blocks of text with their weights, and whether it marks its article itself."""
+    """The page's blocks of text with their weights, and whether it marks its article itself.
+
+    A block that only its name calls noise stays if it holds most of the text.
+    """
     lines, weights = [], []
     parts: list[str] = []
     weight = depth = links = inside = 0
     marked, skipped = False, ""
+    named: list[bool] = []  # for each block with a name for noise, whether readers wrote it
+    within: list[list] = []  # those open here: tag, depth, number
+    held: list[tuple[int, ...]] = []
 
     def end_line() -> None:
         nonlocal weight
         if text := " ".join(unescape("".join(parts)).split()):
             lines.append(text)
+            held.append(tuple(number for _, _, number in within))
             weights.append((weight > 0) * len(text) if inside or not marked else 0)
         parts.clear()
         weight = 0
@@ -62,6 +89,7 @@ def _lines(html: str) -> tuple[list[str], list[int], bool]:
             else:
                 if not marked:
                     weights = [0] * len(weights)
+                    within.clear()
                 marked, skipped = True, ""
                 inside += 1
         elif skipped:
@@ -74,16 +102,31 @@ def _lines(html: str) -> tuple[list[str], list[int], bool]:
         elif name in _BLOCKS or name == "button":
             end_line()
             links = 0
-            noisy = name in _ASIDE or not inside and (name == "header" or bool(m[4] and _HEADER.search(m[4])))
-            if not m[2] and name not in ("body", "html") and (noisy or m[4] and (_HIDDEN.search(m[4]) or any(_NOISE.search(x) for found in _NAMES.findall(m[4]) for x in found if x))):
+            if within and name == within[-1][0]:
+                within[-1][1] += -1 if m[2] else 1
+                if not within[-1][1]:
+                    within.pop()
+            if m[2] or name in ("body", "html"):
+                continue
+            hidden, noise = _names(name, m[4]) if m[4] else (False, [])
+            if hidden or name in _ASIDE or not inside and (name == "header" or m[4] and _HEADER.search(m[4])):
                 skipped, depth = name, 1
+            elif noise:
+                within.append([name, 1, len(named)])
+                named.append(any(_REPLIES.fullmatch(x) for x in noise))
         elif name in ("br", "wbr", "img", "input"):
             parts.append(" " if name == "br" else "")
     if not skipped:
         parts.append(html[at:])
         weight += len(html[at:].strip())
     end_line()
-    return lines, weights, marked
+    sums = [0] * len(named)
+    for weight, numbers in zip(weights, held, strict=True):
+        for number in numbers:
+            sums[number] += weight
+    dropped = {i for i, replies in enumerate(named) if replies or 2 * sums[i] <= sum(weights)}
+    kept = [i for i, numbers in enumerate(held) if dropped.isdisjoint(numbers)]
+    return [lines[i] for i in kept], [weights[i] for i in kept], marked
 
 
 def main_text(html: str | None, window: int = 3, share: float = 0.2) -> str:

@@ -18,6 +18,9 @@ PAGES = {
     "cut off": ("<article><p>One &lt; two</p><p>Three <b", "One < two\nThree"),
     "plain": ("Only words,  no markup", "Only words, no markup"),
     "links only": ("<ul><li><a href=x>One</a></ul>", ""),
+    "class with hidden in it": ("<article><div class='overflow-hidden'><p>A b.</p></div><p hidden>No.</p><p class=hidden>No.</p><p>C d.</p></article>", "A b.\nC d."),
+    "topics named like noise": ("<article><h2 id=related-plants>Kin</h2><section id='social-behaviour'><p>A b.</p></section><div class='share-buttons'>Post</div></article>", "Kin\nA b."),
+    "text in a block named like noise": (f"<article><h1>Ferns</h1><div class=menu><p>{PARA}</p><div class=share>Post</div></div></article>", f"Ferns\n{' '.join(PARA.split())}"),
     "linked": ("<article><p><a href=x>A linked line.</a></p></article>", "A linked line."),
 }
 
