@@ -3,7 +3,7 @@
 Markup is stripped to lines, one for each block element.  A line weighs as many
 characters as it has outside links, menus, forms and the like.  Sums over a
 sliding window of lines surge where the article begins and dive to nothing
-where it ends; the lines with weight between the two points are the text.
+where it ends; the lines between the first and the last such point are the text.
 """
 
 from __future__ import annotations
@@ -129,23 +129,21 @@ def _lines(html: str) -> tuple[list[str], list[int], bool]:
     return [lines[i] for i in kept], [weights[i] for i in kept], marked
 
 
-def main_text(html: str | None, window: int = 3, share: float = 0.2) -> str:
+def main_text(html: str | None, window: int = 3, share: float = 0.2, enough: int = 80) -> str:
     """The article's blocks, joined by line ends; empty if the page has none.
 
-    ``window`` lines are summed at a time.  Of a page that doesn't mark its article, stretches are kept whose
-    peak is at least ``share`` of the highest.
+    ``window`` lines are summed at a time.  A page that doesn't mark its article has it from the first to the last
+    stretch whose peak is ``enough`` characters, or ``share`` of the highest if that is less.
     """
     lines, weights, marked = _lines(html or "")
     if not any(weights):
         return ""
-    share = 0.0 if marked else share
+    if marked:
+        return "\n".join(x for x, w in zip(lines, weights, strict=True) if w)
     sums = np.convolve(weights, np.ones(window, np.int64))  # the last window that holds line i is sums[i + window - 1]
-    edges = np.flatnonzero(np.diff(np.r_[0, sums > 0, 0]))
-    kept = []
-    for surge, dive in edges.reshape(-1, 2):
-        if sums[surge:dive].max() >= share * sums.max():
-            kept += [x for x, w in zip(lines[surge : dive - window + 1], weights[surge : dive - window + 1], strict=True) if w]
-    return "\n".join(kept)
+    edges = np.flatnonzero(np.diff(np.r_[0, sums > 0, 0])).reshape(-1, 2)
+    accepted = [(surge, dive - window + 1) for surge, dive in edges if sums[surge:dive].max() >= min(enough, share * sums.max())]
+    return "\n".join(lines[accepted[0][0] : accepted[-1][1]])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

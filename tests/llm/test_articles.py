@@ -21,6 +21,7 @@ PAGES = {
     "class with hidden in it": ("<article><div class='overflow-hidden'><p>A b.</p></div><p hidden>No.</p><p class=hidden>No.</p><p>C d.</p></article>", "A b.\nC d."),
     "topics named like noise": ("<article><h2 id=related-plants>Kin</h2><section id='social-behaviour'><p>A b.</p></section><div class='share-buttons'>Post</div></article>", "Kin\nA b."),
     "text in a block named like noise": (f"<article><h1>Ferns</h1><div class=menu><p>{PARA}</p><div class=share>Post</div></div></article>", f"Ferns\n{' '.join(PARA.split())}"),
+    "short end after a long paragraph": (f"<body><ul><li><a href=/>Home</a></ul><p>{PARA * 9}</p><ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul><p>{PARA[:100]}</p><ul><li><a href=d>Four</a></ul>", f"{' '.join((PARA * 9).split())}\nOne\nTwo\nThree\n{PARA[:100].strip()}"),
     "linked": ("<article><p><a href=x>A linked line.</a></p></article>", "A linked line."),
 }
 
