@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprig.llm.decontaminate import find_benchmark_copies
@@ -21,31 +21,46 @@ from sprig.llm.toxicity import score_toxicity
 from sprig.session import work_path
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows that have one of the ids; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _key() -> Column:
+    """Tells rows apart that have no id, or one id and different texts."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the key of each row as its id, for decisions that hold for that row alone."""
+    return docs.withColumn("doc_id", _key())
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is a ``doc_id`` of ``keys``."""
+    return docs.withColumn("key", _key()).join(keys.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose toxicity score is 0.7 or more, fitted on the labels of those at hand."""
-    scores = score_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, scores.where("score >= 0.7"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
+    labels = docs.select("doc_id", _key().alias("key")).join(labels, "doc_id").select(F.col("key").alias("doc_id"), "toxic")
+    return _without(docs, score_toxicity(_keyed(docs), labels).where("score >= 0.7"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate class."""
-    return _without(docs, near_duplicates(docs).where("doc_id != class_id")).dropDuplicates(["doc_id", "text"])
+    """Keeps the document with the smallest id of each near-duplicate class; one without an id only if none has one."""
+    classes = near_duplicates(_keyed(docs)).select(F.col("doc_id").alias("key"), "class_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    first = docs.select("doc_id", _key().alias("key")).join(classes, "key").groupBy("class_id").agg(F.min(order).alias("first"))
+    kept = first.select(F.col("first.key").alias("key"))
+    return docs.withColumn("key", _key()).join(kept, "key", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark text or a near copy of one."""
-    return _without(docs, find_benchmark_copies(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    return _without(docs, find_benchmark_copies(_keyed(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that sources weigh 5, 2 and 1 in turn, with one and a half times the words in all."""
-    copies = mix(docs, weights=[5, 2, 1], total_share=1.5, limit=2).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.join(copies.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")))
+    copies = mix(_keyed(docs), weights=[5, 2, 1], total_share=1.5, limit=2).groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies"))
+    taken = docs.withColumn("key", _key()).join(copies, "key")
     return taken.withColumn("copy", F.explode(F.expr("array_repeat(1, int(copies))"))).select(docs.columns)
 
 

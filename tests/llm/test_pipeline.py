@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -27,3 +29,16 @@ def test_odd_and_empty_documents(spark, data_dir):
         docs = start
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, f"{data_dir}/sf0.001").checkpoint()
+
+
+def test_decisions_hold_for_rows_without_an_id_and_with_a_repeated_one(spark, data_dir, monkeypatch):
+    path = f"{data_dir}/sf0.001"
+    leak = spark.read.parquet(f"{path}/benchmark.parquet").first().text
+    near = " ".join(f"w{i}" for i in range(200))
+    # Made up for the test; "vile" stands for a toxic text.
+    rows = [(None, "vile"), (7, "vile"), (7, "a kind word"), (None, near), (3, near + " end"), (None, leak), (9, leak), (9, "a leaf in the sun")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda docs, labels: docs.select("doc_id", (F.col("text") == "vile").cast("double").alias("score")))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, path).checkpoint()
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {(7, "a kind word"), (3, near + " end"), (9, "a leaf in the sun")}
