@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sprig.session import work_path
+
 HASH_BITS = 60
 
 
@@ -82,7 +84,9 @@ def with_ordered_positions(
     and sorted within each partition.  One count per partition gives the
     offsets, a table with one row per shuffle partition, which is broadcast.
     The row's index inside its partition comes from the partition-local part
-    of ``monotonically_increasing_id``.  ``total_col`` adds the row count.
+    of ``monotonically_increasing_id``.  Rows are written with both numbers
+    before they are counted, so counts and rows can't come from different
+    bounds.  ``total_col`` adds the row count.
     """
     spark = df.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -90,6 +94,9 @@ def with_ordered_positions(
     tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
+    path = work_path(spark, "ordered-rows")
+    tagged.write.parquet(path)
+    tagged = spark.read.parquet(path)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = counts.withColumn(
         "_offset",

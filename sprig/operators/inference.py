@@ -58,6 +58,19 @@ def generate(df: DataFrame, prompt_col: str, model_factory: Callable, params: di
     ).drop("_g")
 
 
+def generate_rows(df: DataFrame, prompt_col: str, output_col: str, model_factory: Callable, params: dict | None = None) -> DataFrame:
+    """The rows of ``df`` with the text generated for each in ``output_col``; rows whose call fails or gives none are left out."""
+    ship_package(df.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = model_factory()
+        for rows in batches:
+            texts, _ = _generate_batch(model, rows[prompt_col].tolist(), dict(params or {}))
+            yield rows.assign(**{output_col: texts}).dropna(subset=[output_col])
+
+    return df.mapInPandas(run, T.StructType([*df.schema.fields, T.StructField(output_col, T.StringType())]))
+
+
 def _score_batch(scorer, queries: list, responses: list) -> tuple[list, list]:
     """Scores and errors of a batch; if it fails as a whole, each pair is tried alone."""
     try:

@@ -51,12 +51,23 @@ def ngram_overlap(pred: pd.Series, ref: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(cols)
 
 
-def meteor_exact_pair(p: list, r: list, alpha: float = 0.9, beta: float = 3.0, gamma: float = 0.5) -> float:
+def meteor_score(matches: list, n_pred: int, n_ref: int, alpha: float = 0.9, beta: float = 3.0, gamma: float = 0.5) -> float:
+    """METEOR from matched (prediction, reference) positions; chunks are runs of matches adjacent in both texts."""
+    m = len(matches)
+    if m == 0:
+        return 0.0
+    matches = sorted(matches)
+    chunks = 1 + sum((i1, j1) != (i0 + 1, j0 + 1) for (i0, j0), (i1, j1) in zip(matches, matches[1:]))
+    precision, recall = m / n_pred, m / n_ref
+    f = precision * recall / (alpha * precision + (1 - alpha) * recall)
+    return f * (1 - gamma * (chunks / m) ** beta)
+
+
+def meteor_exact_pair(p: list, r: list) -> float:
     """Sentence METEOR with exact matching only.
 
     Each token's k-th last occurrence in the prediction pairs with its k-th
-    last occurrence in the reference; chunks are runs of matches adjacent in
-    both texts.
+    last occurrence in the reference.
     """
     pos_r: dict = {}
     for j, t in enumerate(r):
@@ -71,17 +82,7 @@ def meteor_exact_pair(p: list, r: list, alpha: float = 0.9, beta: float = 3.0, g
             continue
         k = min(len(ps), len(rs))
         matches.extend(zip(ps[-k:], rs[-k:]))
-    m = len(matches)
-    if m == 0:
-        return 0.0
-    matches.sort()
-    chunks = 1
-    for (i0, j0), (i1, j1) in zip(matches, matches[1:]):
-        if not (i1 == i0 + 1 and j1 == j0 + 1):
-            chunks += 1
-    precision, recall = m / len(p), m / len(r)
-    f = precision * recall / (alpha * precision + (1 - alpha) * recall)
-    return f * (1 - gamma * (chunks / m) ** beta)
+    return meteor_score(matches, len(p), len(r))
 
 
 @F.pandas_udf(T.DoubleType())

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sprig.functions.ordering import seeded_hash, with_ordered_positions
+from sprig.operators.quantiles import running_quantiles
+from sprig.session import work_path
+from sprig.sources.files import read_parquet, write_parquet
 
 TRANSITION_COLUMNS = [
     "episode_id",
@@ -142,19 +145,12 @@ def top_episodes(steps: DataFrame, fraction: float = 0.1, by: str = "env") -> Da
 def filtered_rounds(steps: DataFrame, fraction: float = 0.1) -> DataFrame:
     """round, episode_id, trajectory_reward, cutoff: per iteration k, the top episodes of all up to k.
 
-    The cumulative pools are formed on the histogram of (iteration, total),
-    never on episodes: each histogram row is repeated for the rounds at or
-    after its iteration, and the exact quantile per round is taken with the
-    counts as frequencies.  The rounds table has one row per iteration, a
-    bound set by the training schedule, and is broadcast to the episodes.
+    The cutoffs are running quantiles over merged counts of equal totals.
+    They have one row per iteration, a bound set by the training schedule,
+    and are broadcast to the episodes.
     """
-    totals = episode_totals(steps, ("iteration", "phase")).where(F.col("phase") == "train")
-    rounds = totals.select(F.col("iteration").alias("round")).distinct()
-    hist = totals.groupBy("iteration", "total").agg(F.count(F.lit(1)).alias("_freq"))
-    pooled = hist.join(F.broadcast(rounds), F.col("iteration") <= F.col("round"))
-    cutoffs = pooled.groupBy("round").agg(
-        F.percentile(F.col("total"), F.lit(1.0 - fraction), F.col("_freq")).alias("cutoff")
-    )
+    totals = episode_totals(steps, ("iteration", "phase")).where(F.col("phase") == "train").withColumn("pool", F.lit(0))
+    cutoffs = running_quantiles(totals, "pool", "iteration", "total", fraction).select(F.col("iteration").alias("round"), "cutoff")
     return totals.join(
         F.broadcast(cutoffs),
         (F.col("iteration") <= F.col("round")) & (F.col("total") >= F.col("cutoff")),
@@ -199,6 +195,62 @@ def sample_rows(buffer: DataFrame, n: int, batch_size: int, seed, size: int) ->
     return draws.join(buffer, "pos").drop("pos")
 
 
+def training_steps(steps: DataFrame) -> DataFrame:
+    """Steps of the episodes that began in the train phase, with the iteration of their first step."""
+    first = F.min_by(F.struct("phase", "iteration"), "step").over(Window.partitionBy("episode_id"))
+    return steps.withColumn("_first", first).where(F.col("_first.phase") == "train").withColumn("iteration", F.col("_first.iteration")).drop("_first")
+
+
+def update_minibatches(steps: DataFrame, capacity: int = 100_000, batch_size: int = 8, batches: int = 32, seed=42, gamma: float = 0.95) -> DataFrame:
+    """After each iteration, ``batch_size * batches`` transitions drawn with replacement from the buffer as it then stands.
+
+    All steps are numbered once in insertion order (iteration, episode, step).  The buffer after an iteration is the
+    range of the last ``capacity`` numbers up to the iteration's own last one, so a draw is a number in that range, from
+    a hash of seed, iteration and draw.  No buffer is built.  Returns cover whole episodes.  ``steps`` are cleaned.
+    """
+    train = training_steps(with_returns(steps, gamma))
+    order = ["iteration", "episode_id", "step"]
+    numbered = with_ordered_positions(train.select(*order), order, "pos")
+    buffers = numbered.groupBy("iteration").agg(F.max("pos").alias("last")).withColumn("size", F.least("last", F.lit(capacity)))
+    draws = buffers.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(batch_size * batches)))).select(
+        "iteration",
+        F.col("draw").cast("long").alias("draw"),
+        F.ceil(F.col("draw") / batch_size).alias("batch"),
+        (F.col("last") - F.pmod(seeded_hash(seed, F.concat_ws(":", "iteration", "draw")), F.col("size"))).alias("pos"),
+    )
+    rows = train.select("episode_id", "step", "observation", "action", "reward", "next_observation", "done", "mc_return")
+    drawn = draws.join(numbered.select("pos", "episode_id", "step"), "pos").drop("pos")
+    return drawn.join(rows, ["episode_id", "step"]).select("iteration", "draw", "batch", *rows.columns)
+
+
+def training_log(steps: DataFrame, capacity: int = 100_000, fraction: float = 0.1) -> DataFrame:
+    """One row per environment and iteration with training episodes: their rewards, the evaluation's, and the data so far.
+
+    Episodes are summed up once, by environment, iteration and phase of their first step.  Buffer size, cutoff and
+    episodes kept cover the training episodes up to the iteration, so later iterations don't change a row.
+    """
+    spark, keys = steps.sparkSession, ("env", "iteration", "phase")
+    summed = steps.groupBy("episode_id").agg(
+        F.min_by(F.struct(*keys), "step").alias("k"), F.sum("reward").alias("total"), F.count("*").alias("n_steps"), F.max("reward").alias("most"), F.min("reward").alias("least")
+    )
+    # read by two aggregations; the steps are cleaned and summed once
+    episodes = read_parquet(spark, write_parquet(summed.select("k.*", "total", "n_steps", "most", "least"), work_path(spark, "episode-sums")))
+    train, evals = F.col("phase") == "train", F.col("phase") == "eval"
+    stats = [f(F.when(phase, F.col("total"))).alias(f"{name}_{kind}") for phase, name in ((train, "rollout"), (evals, "eval")) for f, kind in ((F.avg, "mean"), (F.max, "max"), (F.min, "min"))]
+    log = episodes.groupBy("env", "iteration").agg(
+        *stats,
+        (F.sum(F.when(train, F.col("total"))) / F.sum(F.when(train, F.col("n_steps")))).alias("reward_mean"),
+        F.max(F.when(train, F.col("most"))).alias("reward_max"),
+        F.min(F.when(train, F.col("least"))).alias("reward_min"),
+        F.sum(F.when(train, F.col("n_steps"))).alias("_steps"),
+    ).where("_steps is not null")
+    so_far = F.sum("_steps").over(Window.partitionBy("env").orderBy("iteration"))
+    cutoffs = running_quantiles(episodes.where(train), "env", "iteration", "total", fraction).withColumnRenamed("n", "n_episodes")
+    return log.withColumn("buffer_size", F.least(so_far, F.lit(capacity)).cast("long")).drop("_steps").join(cutoffs, ["env", "iteration"]).select(
+        "env", "iteration", *[f"{name}_{kind}" for name in ("rollout", "eval", "reward") for kind in ("mean", "max", "min")], "n_episodes", "buffer_size", "cutoff", "n_kept"
+    )
+
+
 def nest_episodes(steps: DataFrame) -> DataFrame:
     """episode_id, steps: an array of step structs ordered by step."""
     fields = ["step", "observation", "action", "next_observation", "reward", "done"]

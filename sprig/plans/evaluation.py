@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from sprig.functions.text import extract_answer, fill_template, is_blank, py_strip
 from sprig.operators import metrics as mt
+from sprig.operators.meteor import staged_report, staged_scores
 from sprig.session import work_path
 from sprig.sources.files import (
     read_json_records,
@@ -95,6 +96,12 @@ def meteor_exact(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(spark, folder).select(*mt.RUN, "meteor", "n_pairs")
 
 
+def meteor_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean METEOR over equal words, stems and synonyms, with the matches of each stage, per run and test set."""
+    pairs = scored_pairs(read_table(spark, folder, "predictions"), read_table(spark, folder, "test_items"))
+    return staged_report(staged_scores(pairs, read_table(spark, folder, "word_stems"), read_table(spark, folder, "synonym_sets")))
+
+
 def rouge_n_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Mean ROUGE-1 and ROUGE-2 F1 per run and test set."""
     return _scores(spark, folder).select(*mt.RUN, "rouge1", "rouge2", "n_pairs")

@@ -20,8 +20,9 @@ from sprig.functions.text import fill_template
 from sprig.operators import corpus as cp
 from sprig.operators import inference as inf
 from sprig.operators import metrics as mt
-from sprig.plans.evaluation import EVAL_TEMPLATE, QUESTION_PLACEHOLDER, to_eval_set
+from sprig.plans.evaluation import EVAL_TEMPLATE, QUESTION_PLACEHOLDER, list_runs, missing_predictions, to_eval_set
 from sprig.session import ship_package
+from sprig.sources.batches import append_batch, committed_batches, read_batches
 from sprig.sources.files import read_parquet, write_parquet, write_partitions
 from sprig.sources.tables import read_table
 
@@ -72,6 +73,28 @@ def predict_test_set(
     return run.select("method", "model", "test_set", "example_id", "output", "error", "created_at")
 
 
+SAVED_PREDICTION = T.StructType([T.StructField(c, T.StringType()) for c in ("method", "model", "test_set", "example_id", "output")] + [T.StructField("is_new", T.BooleanType())])
+
+
+def complete_prediction_runs(predictions: DataFrame, items: DataFrame, model_factory: Callable, store: str, batches: int = 4, params: dict | None = None) -> DataFrame:
+    """The saved runs and, for every run, a prediction for each evaluation item that it lacked.
+
+    The saved predictions become the store's first batch.  Missing items are then predicted in ``batches`` parts by
+    their id, and each part is one more batch, so a job that stopped goes on with the items still missing.  An item
+    whose call fails is not saved and is missing again in the next run of the job.
+    """
+    spark = predictions.sparkSession
+    if not committed_batches(spark, store, "saved"):
+        append_batch(predictions.select(*SAVED_PREDICTION.names[:-1], F.lit(False).alias("is_new")), store, "saved")
+    runs = list_runs(read_batches(spark, store, SAVED_PREDICTION))
+    for part in range(batches if runs else 0):
+        evals = to_eval_set(items).where(F.pmod(F.xxhash64("example_id"), F.lit(batches)) == part)
+        missing = missing_predictions(evals, read_batches(spark, store, SAVED_PREDICTION), runs)
+        prompts = missing.select("*", F.concat(F.lit("Question: "), "question", F.lit("\nAnswer: ")).alias("prompt"), F.lit(True).alias("is_new"))
+        append_batch(inf.generate_rows(prompts, "prompt", "output", model_factory, params or PREDICTION_PARAMS).select(*SAVED_PREDICTION.names), store, "predicted")
+    return read_batches(spark, store, SAVED_PREDICTION)
+
+
 def reward_model_scores(steps: DataFrame, scorer_factory: Callable) -> DataFrame:
     """episode_id, step, scores: a caller-supplied scorer over (observation, action) pairs."""
     rows = steps.where(F.col("action").isNotNull()).select("episode_id", "step", "observation", "action")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sprig.operators import critics as cr
 from sprig.operators import rollouts as ro
 from sprig.session import checkpoint_root, work_path
-from sprig.sources.files import read_parquet, write_partitions
+from sprig.sources.files import read_parquet, write_parquet, write_partitions
 from sprig.sources.tables import is_directory, read_table
 
 GAMMA = 0.95
@@ -80,6 +80,24 @@ def replay_sample(
     )
 
 
+def update_minibatches(spark: SparkSession, folder: str, capacity: int = 100_000, seed=42, gamma: float = GAMMA) -> DataFrame:
+    """After each iteration, the update's mini-batches of whole transitions from the replay buffer as it then stands."""
+    return ro.update_minibatches(clean_transitions(spark, folder), capacity, seed=seed, gamma=gamma)
+
+
+def append_training_log(steps: DataFrame, log: str) -> str:
+    """Append to the table ``log`` the rows of the iterations that it lacks; rows already there stay as they are."""
+    rows = ro.training_log(ro.clean_transitions(steps))
+    if is_directory(steps.sparkSession, log):
+        rows = rows.join(read_parquet(steps.sparkSession, log).select("env", "iteration"), ["env", "iteration"], "left_anti")
+    return write_parquet(rows, log, mode="append")
+
+
+def rollout_training_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The training loop's log: rollout, evaluation and step rewards, buffer size and cloning cutoff per iteration."""
+    return read_parquet(spark, append_training_log(read_table(spark, folder, "transitions"), work_path(spark, "training_log")))
+
+
 def flatten_episode_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Per-episode step arrays flattened back to one row per step."""
     return ro.flatten_episodes(ro.nest_episodes(clean_transitions(spark, folder)))
@@ -300,3 +318,32 @@ d AS (SELECT range + 1 AS draw FROM range(1024))
 SELECT d.draw, ((d.draw + 7) // 8)::BIGINT AS batch, b.episode_id, b.step
 FROM d CROSS JOIN n
 JOIN b ON b.pos = ('0x' || substr(md5('42:' || d.draw::VARCHAR), 1, 15))::BIGINT % n.size + 1"""
+
+UPDATE_MINIBATCHES_SQL = f"""WITH {CLEAN_STEPS_CTE}, {EPISODE_KEYS_CTE}, returns AS ({TRAJECTORY_RETURNS_SQL}),
+train AS (SELECT c.* REPLACE (e.iteration AS iteration), r.mc_return
+          FROM clean c JOIN episodes e USING (episode_id) JOIN returns r USING (episode_id, step) WHERE e.phase = 'train'),
+numbered AS (SELECT *, row_number() OVER (ORDER BY iteration, episode_id, step) AS pos FROM train),
+buffers AS (SELECT iteration, max(pos) AS last, least(max(pos), 100000) AS size FROM numbered GROUP BY iteration),
+draws AS (SELECT iteration, unnest(range(1, 257)) AS draw, last, size FROM buffers)
+SELECT d.iteration, d.draw, (d.draw + 7) // 8 AS batch, n.episode_id, n.step, n.observation, n.action, n.reward,
+       n.next_observation, n.done, n.mc_return
+FROM draws d JOIN numbered n
+  ON n.pos = d.last - ('0x' || substr(md5('42:' || d.iteration || ':' || d.draw), 1, 15))::BIGINT % d.size"""
+
+ROLLOUT_TRAINING_LOG_SQL = f"""WITH {CLEAN_STEPS_CTE}, {EPISODE_KEYS_CTE},
+train AS (SELECT * FROM episodes WHERE phase = 'train'),
+rollout AS (SELECT env, iteration, avg(total) AS rollout_mean, max(total) AS rollout_max, min(total) AS rollout_min
+            FROM train GROUP BY ALL),
+evals AS (SELECT env, iteration, avg(total) AS eval_mean, max(total) AS eval_max, min(total) AS eval_min
+          FROM episodes WHERE phase = 'eval' GROUP BY ALL),
+rewards AS (SELECT t.env, t.iteration, avg(c.reward) AS reward_mean, max(c.reward) AS reward_max, min(c.reward) AS reward_min,
+                   count(*) AS n_steps FROM train t JOIN clean c USING (episode_id) GROUP BY ALL),
+sizes AS (SELECT env, iteration, least(100000, sum(n_steps) OVER (PARTITION BY env ORDER BY iteration))::BIGINT AS buffer_size
+          FROM rewards),
+pools AS (SELECT r.env, r.iteration, t.total FROM rollout r JOIN train t ON t.env = r.env AND t.iteration <= r.iteration),
+cutoffs AS (SELECT env, iteration, count(*) AS n_episodes, quantile_cont(total, 0.9) AS cutoff FROM pools GROUP BY ALL),
+kept AS (SELECT env, iteration, count(*) AS n_kept FROM pools JOIN cutoffs USING (env, iteration) WHERE total >= cutoff GROUP BY ALL)
+SELECT env, iteration, rollout_mean, rollout_max, rollout_min, eval_mean, eval_max, eval_min, reward_mean, reward_max,
+       reward_min, n_episodes, buffer_size, cutoff, n_kept
+FROM rollout LEFT JOIN evals USING (env, iteration) JOIN rewards USING (env, iteration) JOIN sizes USING (env, iteration)
+  JOIN cutoffs USING (env, iteration) JOIN kept USING (env, iteration)"""

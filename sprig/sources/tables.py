@@ -88,6 +88,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "predictions": _schema(
         ("method", S), ("model", S), ("test_set", S), ("example_id", S), ("output", S), ("created_at", TS)
     ),
+    "pdf_files": _schema(("file_id", L), ("file_name", S), ("content", T.BinaryType())),
+    "word_stems": _schema(("word", S), ("stem", S)),
+    "synonym_sets": _schema(("set_id", L), ("words", T.ArrayType(S))),
     "documents": _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
     "pages": _schema(("page_id", L), ("url", S), ("html", S)),
     "conversations": _schema(("conv_id", L), ("turn", L), ("role", S), ("text", S)),

@@ -3,11 +3,14 @@
 Both jobs read the step files as a stream with event time ``logged_at``,
 bound their state with a watermark and keep their progress in a checkpoint
 folder, so a stopped job restarts where it left off without losing or
-repeating rows.
+repeating rows.  A stored table isn't in time order: it is dealt out by
+periods first, which then arrive one after the other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +18,31 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from sprig.session import ship_package
-from sprig.sources.files import read_parquet
 from sprig.sources.tables import SCHEMAS
 
-WINDOW_KEY = ["window_start", "env", "phase"]
+#: Hours after its last step at which an unfinished episode is given up, and by which a step may come late.
+TIMEOUT_HOURS, LATENESS_HOURS = 6, 72
+WINDOW_OUT = "window_start timestamp, env string, phase string, n_steps long, reward_sum double, reward_mean double, reward_min double, reward_max double, n_done long"
+
+
+def write_in_time_order(steps: DataFrame, path: str, days: int) -> None:
+    """Logged steps in one folder for every ``days`` days, so that a stream can take them in the order of their time.
+
+    Steps are dealt out by time in one pass; a busy period is written by several tasks.
+    """
+    period = F.expr(f"cast(floor(unix_micros(logged_at) / ({days} * 86400000000D)) as int)")
+    steps.withColumn("period", period).repartitionByRange("logged_at").write.partitionBy("period").parquet(path)
+
 
+def streams_in_time_order(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """The steps written by :func:`write_in_time_order` as a growing stream: the first period, the first two, and so on.
 
-def read_step_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_trigger: int | None = None
-) -> DataFrame:
-    """Logged steps as a stream of the Parquet files in ``folder`` whose names match ``file_glob``."""
-    reader = spark.readStream.schema(SCHEMAS["transitions"]).option("pathGlobFilter", file_glob)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    A query run over each in turn with one checkpoint reads every period once, in order.  Where a run has stopped, the
+    same loop goes on with the rest.
+    """
+    periods = [r[0] for r in spark.read.parquet(path).select("period").distinct().orderBy("period").collect()]
+    for n in range(1, len(periods) + 1):
+        yield spark.readStream.schema(SCHEMAS["transitions"]).parquet(f"{path}/period={{{','.join(map(str, periods[:n]))}}}")
 
 
 def hourly_reward_stats(steps: DataFrame, delay: str = "3 days", size: str = "1 hour") -> DataFrame:
@@ -51,38 +65,25 @@ def hourly_reward_stats(steps: DataFrame, delay: str = "3 days", size: str = "1
 def run_reward_windows(steps: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Run the windowed aggregation until the available input is consumed.
 
-    Each micro-batch's changed windows are appended to a versioned table
-    (partitioned by batch id, overwritten on a retried batch), so the
-    current value of a window is its row with the largest batch id.  The
-    streaming state drops a window once the watermark passes its end.
+    A window is written once, when the watermark has passed its end.  Windows still open stay in the state, which the
+    next run over the same checkpoint continues.
     """
-
-    def save(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out_dir)
-        )
-
     query = (
         hourly_reward_stats(steps)
-        .writeStream.outputMode("update")
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_dir)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(save)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def read_reward_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest version of every window written by :func:`run_reward_windows`."""
-    versions = read_parquet(spark, out_dir)
-    cols = ["n_steps", "reward_sum", "reward_mean", "reward_min", "reward_max", "n_done"]
-    latest = versions.groupBy(*WINDOW_KEY).agg(F.max_by(F.struct(*cols), "batch_id").alias("v"))
-    return latest.select(*WINDOW_KEY, *[F.col(f"v.{c}").alias(c) for c in cols])
+def open_windows(steps: DataFrame, closed: DataFrame) -> DataFrame:
+    """The windows of ``steps`` that no run has written, all later than those in ``closed``."""
+    last = closed.agg(F.max("window_start")).first()[0]
+    return hourly_reward_stats(steps if last is None else steps.where(F.col("logged_at") >= F.lit(last) + F.expr("INTERVAL 1 HOUR")))
 
 
 EPISODE_OUT = T.StructType(
@@ -184,7 +185,7 @@ def episode_state_fn(gamma: float, timeout_ms: int):
 
 
 def run_episode_returns(
-    steps: DataFrame, out_dir: str, checkpoint: str, gamma: float = 0.95, timeout_hours: float = 6.0, lateness_hours: float = 72.0
+    steps: DataFrame, out_dir: str, checkpoint: str, gamma: float = 0.95, timeout_hours: int = TIMEOUT_HOURS, lateness_hours: int = LATENESS_HOURS
 ) -> None:
     """Stream episodes through per-episode state into an append-mode Parquet sink.
 

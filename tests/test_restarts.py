@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sprig.operators import rollouts as ro
 from sprig.plans import rollouts, streams
 from sprig.sources.files import write_partitions
-from sprig.sources.tables import SCHEMAS, read_table
+from sprig.sources.tables import SCHEMAS, read_table, read_table_stream
 from sprig.streaming import rollouts as st
 
 
@@ -36,7 +36,8 @@ def test_episode_returns_with_late_rows_and_a_restart(spark):
     for days in (range(6), range(6, 12)):
         for day in days:
             made.where(F.col("day") == day).select(columns).coalesce(1).write.mode("append").parquet(f"{base}/transitions.parquet")
-        got = streams.episode_returns(spark, base, f"{base}/out", f"{base}/checkpoint", files_per_trigger=1)
+        stream = read_table_stream(spark, base, "transitions", files_per_trigger=1)
+        got = streams.episode_returns(read_table(spark, base, "transitions"), [stream], f"{base}/out", f"{base}/checkpoint")
     want = st.episode_returns_batch(ro.clean_transitions(read_table(spark, base, "transitions")))
     tidy = lambda df: sorted((r.episode_id, r.n_steps, round(r.total_reward, 6), round(r.discounted_return, 6), r.complete) for r in df.collect())
     assert tidy(got) == tidy(want)

@@ -1,9 +1,9 @@
-"""Stream results equal the batch computation over the same table."""
+"""Stream results equal the batch computation over the same table, however it is stored, also after a stop."""
 
-import os
 import tempfile
+from itertools import islice
 
-from pyspark.sql import functions as F
+import pytest
 
 from sprig.operators import rollouts as ro
 from sprig.plans import streams
@@ -11,28 +11,51 @@ from sprig.sources.tables import read_table
 from sprig.streaming import rollouts as st
 
 
-def test_reward_windows_equal_batch(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    got = streams.stream_reward_windows(spark, folder)
-    t = read_table(spark, folder, "transitions")
-    want = st.hourly_reward_stats(t)
-    cols = ["window_start", "env", "phase", "n_steps", "n_done"]
-    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+@pytest.fixture(params=[1, 10])
+def steps(spark, data_dir, request):
+    """The steps in some files, in an order that has nothing to do with time."""
+    path = tempfile.mkdtemp(prefix="run-") + "/transitions.parquet"
+    read_table(spark, f"{data_dir}/sf0.001", "transitions").repartition(request.param, "step", "episode_id").write.parquet(path)
+    return read_table(spark, path.removesuffix("/transitions.parquet"), "transitions")
 
 
-def test_episode_returns_equal_batch_and_survive_restart(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
+def tidy(df):
+    return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in df.collect()), key=repr)
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """Lets a job take two periods of its stream, then stops it."""
+
+    def stop(job):
+        whole = st.streams_in_time_order
+
+        def broken(spark, path):
+            yield from islice(whole(spark, path), 2)
+            raise KeyboardInterrupt
+
+        with monkeypatch.context() as patch:
+            patch.setattr(st, "streams_in_time_order", broken)
+            with pytest.raises(KeyboardInterrupt):
+                job()
+
+    return stop
+
+
+def test_reward_windows(spark, steps, stopping):
+    base = tempfile.mkdtemp(prefix="run-")
+    stopping(lambda: streams.reward_windows(steps, base))
+    written = tidy(spark.read.parquet(f"{base}/windows"))
+    got, want = tidy(streams.reward_windows(steps, base)), tidy(st.hourly_reward_stats(steps))
+    assert got == want and len({row[:3] for row in got}) == len(got)
+    # closed windows were written before the stop and not again
+    closed = tidy(spark.read.parquet(f"{base}/windows"))
+    assert set(written) < set(closed) <= set(want) and len(set(closed)) == len(closed)
+
+
+def test_episode_returns(steps, stopping):
     base = tempfile.mkdtemp(prefix="run-")
-    first = streams.episode_returns(spark, folder, f"{base}/out", f"{base}/ck")
-    again = streams.episode_returns(spark, folder, f"{base}/out", f"{base}/ck")
-    batch = st.episode_returns_batch(ro.clean_transitions(read_table(spark, folder, "transitions")))
-
-    def rows(df):
-        return sorted(
-            (r.episode_id, r.n_steps, round(r.total_reward, 6), round(r.discounted_return, 6), r.complete)
-            for r in df.collect()
-        )
-
-    assert rows(first) == rows(batch)
-    assert rows(again) == rows(batch)
-    assert first.groupBy("episode_id").count().where(F.col("count") > 1).count() == 0
+    stopping(lambda: streams.ordered_episode_returns(steps, base))
+    want = tidy(st.episode_returns_batch(ro.clean_transitions(steps)))
+    assert tidy(streams.ordered_episode_returns(steps, base)) == want
+    assert tidy(streams.ordered_episode_returns(steps, base)) == want
