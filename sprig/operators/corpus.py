@@ -178,12 +178,8 @@ def fetch_pages(urls: DataFrame, fetcher_factory, partitions: int | None = None)
 
 
 # Default system message and user template of clarification prompts; {query} is the opener.
-CLARIFY_SYSTEM = "You write two replies to a plant owner's question: an ideal reply and a rejected reply."
-CLARIFY_TEMPLATE = (
-    "Question: {query}\n"
-    "Write YAML with two keys: ideal_response, a reply that asks a clarifying question, "
-    "and rejected_response, a reply that answers without asking."
-)
+CLARIFY_SYSTEM = "You are a helpful assistant."
+CLARIFY_TEMPLATE = 'Give an ideal_response and a rejected_response in YAML.\nuser_query: "{query}"'
 
 
 def clarification_prompts(

@@ -5,16 +5,20 @@ styles, comments, the head and navigation, header, footer, aside and form
 blocks and advertising blocks are removed first; the article element is
 preferred when present; the rest is cut into blocks at block-level tags, and
 blocks that are mostly link text are dropped, however long or short.
-Entities are decoded last, ``&amp;`` after the others.
+Character references are decoded last, when no markup is left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from html import unescape
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprig.functions.text import WS_CLASS, let, py_strip
-from sprig.session import spread
+from sprig.session import ship_package, spread
 
 # Elements whose whole content is never main text.
 DROPPED_ELEMENTS = ["script", "style", "head", "nav", "header", "footer", "aside", "form", "noscript", "template"]
@@ -22,18 +26,16 @@ DROPPED_ELEMENTS = ["script", "style", "head", "nav", "header", "footer", "aside
 FURNITURE_WORDS = ["ad", "ads", "advert", "advertisement", "banner", "promo", "sponsored", "cookie", "sidebar", "related"]
 # Tags that start or end a text block.
 BLOCK_TAGS = ["p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "li", "br", "tr", "td", "th", "section", "article", "blockquote", "pre", "ul", "ol", "table"]
-# Entities decoded in text, in this order; "&amp;" comes last so "&amp;lt;" stays "&lt;".
-ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
 
 
-def decode_entities(c: Column) -> Column:
-    for ent, ch in ENTITIES:
-        c = F.replace(c, F.lit(ent), F.lit(ch))
-    return c
+def decode_references(text: str) -> str | None:
+    """Lines with all named and numeric character references decoded and white space made single spaces; null if nothing is left."""
+    lines = [" ".join(unescape(line).split()) for line in text.split("\n")]
+    return "\n".join(line for line in lines if line) or None
 
 
 def main_text_column(html: Column, max_link_share: float = 0.5) -> Column:
-    """Main article text, blocks separated by LF; null when no block qualifies."""
+    """Main article text, blocks separated by LF, with character references still in it; empty when no block qualifies."""
     c = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?s)<!--.*?-->", " ")
     # one pass removes every dropped element: the closing tag must name the same element
     c = F.regexp_replace(c, rf"(?is)<({'|'.join(DROPPED_ELEMENTS)})\b[^>]*>.*?</\1\s*>", " ")
@@ -53,7 +55,7 @@ def main_text_column(html: Column, max_link_share: float = 0.5) -> Column:
 
     def block_text(b: Column) -> Column:
         link_text = F.array_join(F.regexp_extract_all(b, F.lit(r"(?is)<a\b[^>]*>(.*?)</a\s*>"), F.lit(1)), " ")
-        text = py_strip(F.regexp_replace(decode_entities(F.regexp_replace(b, r"<[^>]*>", " ")), WS_CLASS + "+", " "))
+        text = py_strip(F.regexp_replace(F.regexp_replace(b, r"<[^>]*>", " "), WS_CLASS + "+", " "))
 
         def judge(pair: Column) -> Column:
             t, links = pair["t"], pair["links"]
@@ -65,9 +67,16 @@ def main_text_column(html: Column, max_link_share: float = 0.5) -> Column:
         return let(F.struct(text.alias("t"), links.alias("links")), judge)
 
     kept = F.filter(F.transform(blocks, block_text), lambda t: t.isNotNull())
-    return let(kept, lambda k: F.when(F.size(k) > 0, F.array_join(k, "\n")))
+    return F.array_join(kept, "\n")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, main_text (null when the page has no main text)."""
-    return spread(pages).select("page_id", "url", main_text_column(F.col("html")).alias("main_text"))
+    ship_package(pages.sparkSession)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.assign(main_text=[decode_references(text) for text in rows["main_text"]])
+
+    texts = spread(pages).select("page_id", "url", main_text_column(F.col("html")).alias("main_text"))
+    return texts.mapInPandas(decode, texts.schema)

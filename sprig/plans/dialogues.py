@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprig.functions.chat import MESSAGE
+from sprig.operators import corpus as cp
 from sprig.operators import datasets as ds
 from sprig.operators import dialogues as dlg
 from sprig.operators import extraction as ex
 from sprig.functions.text import is_blank
-from sprig.plans.synthesis import DEFAULT_SEED, SYSTEM_MESSAGE
+from sprig.plans.synthesis import DEFAULT_SEED, SYSTEM_MESSAGE, _strip_sql
 from sprig.session import work_path
 from sprig.sources.files import read_parquet, write_parquet
 from sprig.sources.tables import read_table
@@ -25,6 +26,11 @@ def distinct_openers(spark: SparkSession, folder: str) -> DataFrame:
     return dlg.distinct_openers(_dialogues(spark, folder))
 
 
+def clarification_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """Chat prompts that ask the generator for an ideal and a rejected reply to each distinct opening question."""
+    return cp.clarification_prompts(distinct_openers(spark, folder).where("opener is not null"))
+
+
 def approx_distinct_openers(spark: SparkSession, folder: str) -> DataFrame:
     """Per week: dialogues and an estimate of distinct openers, to size the clarification job."""
     return dlg.approx_openers_per_week(_dialogues(spark, folder))
@@ -98,6 +104,15 @@ DISTINCT_OPENERS_SQL = """WITH o AS (
 SELECT opener, count(*) AS n_dialogues, min(conv_id) AS first_conv_id
 FROM o WHERE opener IS NOT NULL GROUP BY opener"""
 
+CLARIFICATION_PROMPTS_SQL = f"""WITH o AS (
+  SELECT opener, 'Give an ideal_response and a rejected_response in YAML.' || chr(10) || 'user_query: "' || {_strip_sql('opener')} || '"' AS ask
+  FROM ({DISTINCT_OPENERS_SQL}))
+SELECT opener, [{{'role': 'system', 'content': 'You are a helpful assistant.'}}, {{'role': 'user', 'content': ask}}] AS messages,
+  '<|begin_of_text|><|start_header_id|>system<|end_header_id|>' || chr(10) || chr(10) || 'You are a helpful assistant.<|eot_id|>'
+  || '<|start_header_id|>user<|end_header_id|>' || chr(10) || chr(10) || ask || '<|eot_id|>'
+  || '<|start_header_id|>assistant<|end_header_id|>' || chr(10) || chr(10) AS prompt
+FROM o"""
+
 NEST_CONVERSATION_TURNS_SQL = """SELECT conv_id,
   list({'role': role, 'content': text} ORDER BY turn NULLS LAST, role NULLS LAST, text NULLS LAST) AS messages,
   count(*)::INT AS n_messages, bool_or(coalesce(role = 'system', false)) AS has_system

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sprig.functions.text import extract_answer, fill_template, is_blank, py_strip
+from sprig.functions.tokens import v13a_tokens
 from sprig.operators import metrics as mt
 from sprig.operators.meteor import staged_report, staged_scores
-from sprig.session import work_path
+from sprig.session import ship_package, work_path
 from sprig.sources.files import (
     read_json_records,
     read_parquet,
@@ -119,6 +120,32 @@ def leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return scores.withColumn("rank", rank.cast("int"))
 
 
+def head_to_head(pairs: DataFrame, margin: float = 1e-9) -> DataFrame:
+    """For each model and test set, every two methods compared over the items that both answered, by exact METEOR.
+
+    An item's scores meet in one row, which holds one score per method; a score is computed once.
+    """
+    tokens = [F.transform(v13a_tokens(F.col(c)), F.lower) for c in ("prediction", "reference")]
+    ship_package(pairs.sparkSession)
+    scored = pairs.select("model", "test_set", "example_id", F.struct("method", mt.meteor_exact(*tokens).alias("score")).alias("s"))
+    items = scored.groupBy("model", "test_set", "example_id").agg(F.sort_array(F.collect_list("s")).alias("all"))
+    later = lambda a, i: F.transform(F.slice("all", i + 2, F.size("all")), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    met = items.select("model", "test_set", F.explode(F.flatten(F.transform("all", later))).alias("p"))
+    gain = F.col("p.b.score") - F.col("p.a.score")
+    return met.groupBy("model", "test_set", F.col("p.a.method").alias("method_a"), F.col("p.b.method").alias("method_b")).agg(
+        F.count("*").alias("n_items"),
+        F.count_if(gain < -margin).alias("wins_a"),
+        F.count_if(gain > margin).alias("wins_b"),
+        F.count_if(F.abs(gain) <= margin).alias("ties"),
+        F.avg(gain).alias("mean_gain"),
+    )
+
+
+def method_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """How often one tuning method's answer beats another's for the same model and item, and by how much."""
+    return head_to_head(scored_pairs(read_table(spark, folder, "predictions"), read_table(spark, folder, "test_items")))
+
+
 def comparison_report(predictions: DataFrame, items: DataFrame) -> DataFrame:
     """Every metric per run and test set, with the number of evaluation items left unpredicted."""
     scores = mt.run_report(mt.pair_scores(scored_pairs(predictions, items)))

@@ -15,6 +15,7 @@ from sprig.operators import datasets as ds
 from sprig.operators import dialogues as dlg
 from sprig.operators import extraction as ex
 from sprig.functions.text import is_blank
+from sprig.plans.evaluation import to_eval_set
 from sprig.session import checkpoint_root, spread, work_path
 from sprig.sources.files import read_json_records, read_parquet, write_json_records, write_parquet
 from sprig.sources.tables import read_table
@@ -147,6 +148,18 @@ def preference_splits(spark: SparkSession, folder: str, seed=DEFAULT_SEED) -> Da
     )
 
 
+def distinct_prompts(spark: SparkSession, folder: str, seed=DEFAULT_SEED) -> DataFrame:
+    """Distinct preference prompts with the number of their examples, in all and in each split."""
+    in_split = [F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "validation", "test")]
+    return preference_splits(spark, folder, seed).groupBy("prompt").agg(F.count("*").alias("n_examples"), *in_split)
+
+
+def preference_eval_set(spark: SparkSession, folder: str, seed=DEFAULT_SEED) -> DataFrame:
+    """Evaluation items from the held-out preference examples: the prompt as question, the chosen reply as reference."""
+    held_out = preference_splits(spark, folder, seed).where(F.col("split") == "test").withColumnRenamed("split", "test_set")
+    return to_eval_set(held_out, "prompt", "chosen").drop("test_set")
+
+
 def preference_length_filter(spark: SparkSession, folder: str, max_length: int = 512) -> DataFrame:
     """Preference examples whose prompt plus either reply fits ``max_length`` characters."""
     return ds.filter_preference_length(preference_splits(spark, folder), max_length)

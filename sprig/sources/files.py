@@ -101,7 +101,9 @@ def rename_single_parts(spark: SparkSession, root: str, dest: str, name_of) -> l
         parts = [s.getPath() for s in fs.listStatus(folder.getPath()) if s.getPath().getName().startswith("part-")]
         for i, part in enumerate(parts):
             target = name_of(value) if len(parts) == 1 else name_of(value, i)
-            fs.rename(part, jvm.org.apache.hadoop.fs.Path(dest_path, target))
+            moved_to = jvm.org.apache.hadoop.fs.Path(dest_path, target)
+            fs.mkdirs(moved_to.getParent())
+            fs.rename(part, moved_to)
             moved.append(f"{dest.rstrip('/')}/{target}")
     return moved
 

@@ -1,6 +1,4 @@
-from pyspark.sql import functions as F
-
-from sprig.operators.html import main_text_column
+from sprig.operators.html import extract_main_text
 
 
 def test_main_text_drops_furniture(spark):
@@ -11,6 +9,6 @@ def test_main_text_drops_furniture(spark):
         "<article><h1>Watering ferns in winter</h1><p>Ferns need less water when days are short &amp; cool.</p>"
         '<p><a href="/a">one two three four five</a></p><p>Too short.</p></article></body></html>'
     )
-    df = spark.createDataFrame([(html,), ("<p>hi</p>",)], "html string")
-    got = [r[0] for r in df.select(main_text_column(F.col("html"))).collect()]
+    df = spark.createDataFrame([(1, "u", html), (2, "u", "<p>hi</p>")], "page_id long, url string, html string")
+    got = [r.main_text for r in extract_main_text(df).orderBy("page_id").collect()]
     assert got == ["Watering ferns in winter\nFerns need less water when days are short & cool.\nToo short.", "hi"]

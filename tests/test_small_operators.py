@@ -46,7 +46,7 @@ def test_clarification_prompts(spark):
     df = spark.createDataFrame([("  Why brown leaves? ",)], "opener string")
     r = cp.clarification_prompts(df).first()
     assert [m.role for m in r.messages] == ["system", "user"]
-    assert "Question: Why brown leaves?\n" in r.messages[1].content
+    assert r.messages[1].content.endswith('user_query: "Why brown leaves?"')
     assert r.prompt.endswith("<|start_header_id|>assistant<|end_header_id|>\n\n")
 
 
