@@ -20,18 +20,8 @@ from sprig.session import ship_package
 
 BIG = 2**31 - 1
 
-#: Labels before a question or an answer; the last letter of each may repeat, and those of the second kind may carry a number.
-QA_LABELS = ("q", "a", "Question", "Answer")
-NUMBERED_QA_LABELS = ("Q", "A")
-
-
-def qa_markers(labels: tuple[str, ...] = QA_LABELS, numbered: tuple[str, ...] = NUMBERED_QA_LABELS, anchored: bool = False) -> str:
-    """The expression of what is deleted from QA text: numbering such as ``1.`` at a line start, double quotes and labels with their colon.
-
-    Labels go wherever they occur, or with ``anchored`` only at the start of a line.  ``^`` must match at line starts.
-    """
-    names = "|".join([f"{name}+" for name in labels] + [f"{name}+[0-9]*" for name in numbered])
-    return f'^[0-9]+[.]|"|{"^[ \\t]*" if anchored else ""}(?:{names}):'
+#: Labels deleted before a colon, as an expression: the last letter may repeat, and ``Q`` and ``A`` may carry a number.
+QA_LABELS = "q+|a+|(?:Q+|A+)[0-9]*|Question+|Answer+"
 
 
 # A blank line (LF, any white space, LF) separates QA sections.
@@ -53,13 +43,15 @@ def _rest(c: Column, start: int) -> Column:
     return F.substring(c, start, BIG)
 
 
-def qa_pairs_column(text: Column, anchored: bool = False) -> Column:
+def qa_pairs_column(text: Column, anchored: bool = False, labels: str = QA_LABELS) -> Column:
     """array<struct<question, answer>> in text order, by the QA extraction rules.
 
+    Numbering such as ``1.`` at a line start, double quotes and ``labels`` with their colon are deleted.
     By default labels are removed wherever they occur, which also cuts words
     such as ``bacteria:``; ``anchored=True`` removes them only at line starts.
     """
-    markers = "(?md)" + qa_markers(anchored=anchored)
+    at = "^[ \\t]*" if anchored else ""
+    markers = f'(?md)^[0-9]+[.]|{at}(?:{labels}):|"'
     sections = F.split(py_strip(normalize_newlines(text)), SECTION_BREAK)
     section_lines = F.transform(
         sections,
@@ -84,11 +76,11 @@ def qa_pairs_column(text: Column, anchored: bool = False) -> Column:
     return F.flatten(F.transform(section_lines, section_pairs))
 
 
-def extract_qa_pairs(completions: DataFrame, anchored: bool = False) -> DataFrame:
+def extract_qa_pairs(completions: DataFrame, anchored: bool = False, labels: str = QA_LABELS) -> DataFrame:
     """request_id, pair_idx, page_id, question, answer from QA completions."""
     src = unique_requests(completions, "qa").where(F.col("completion").isNotNull())
     return src.select(
-        "request_id", "page_id", F.posexplode(qa_pairs_column(F.col("completion"), anchored)).alias("pair_idx", "pair")
+        "request_id", "page_id", F.posexplode(qa_pairs_column(F.col("completion"), anchored, labels)).alias("pair_idx", "pair")
     ).select(
         "request_id",
         F.col("pair_idx").cast("int").alias("pair_idx"),

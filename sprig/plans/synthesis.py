@@ -314,7 +314,7 @@ p AS (
   SELECT request_id, page_id,
     flatten(list_transform(sections, lambda sec: list_transform(
       [list_filter(list_transform(string_split(
-          regexp_replace(sec, '(?m){ex.qa_markers()}', '', 'g'),
+          regexp_replace(sec, '(?m)^[0-9]+[.]|(?:{ex.QA_LABELS}):|"', '', 'g'),
           chr(10)), lambda x: {_strip_sql('x')}), lambda x: x <> '')],
       lambda lines: list_filter(
         list_transform(range(2, len(lines) + 1), lambda i: {{'question': lines[i - 1], 'answer': lines[i]}}),
