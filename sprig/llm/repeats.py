@@ -290,15 +290,18 @@ def judged(docs: DataFrame, find: Callable, cutter: Callable, settle: Callable,
 
     ``cutter`` maps a text to a function that cuts out the piece holding a range of windows.  ``settle`` gets a
     shard of pieces with the place of each piece's earliest occurrence, and returns the ranges of windows that
-    occur nowhere earlier.  Whatever a copy of a piece holds repeats by definition, so copies are dropped before
+    occur nowhere earlier.  Equal rows are one document: it is searched once and all of them get its ranges.  Whatever a copy of a piece holds repeats by definition, so copies are dropped before
     the shuffle.  ``piece_bytes`` is a piece's usual size; it sets the number of shards.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    found = settled(repeated_ranges(docs, find, bucket_count(docs)))
+    once = docs
+    if not docs.groupBy("key", "tag").count().where("count > 1").isEmpty():
+        once = docs.groupBy("key", "tag").agg(F.first("text").alias("text"))
+    found = settled(repeated_ranges(once, find, bucket_count(docs)))
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), found.count() * piece_bytes // SHARD_BYTES)
     ranges = found.groupBy("key", "tag").agg(F.collect_list(F.struct("lo", "n", "gram")).alias("ranges"))
-    pieces = docs.join(ranges, ["key", "tag"]).select("text", "key", "tag", "ranges").mapInArrow(_cut(shards, cutter, all_of_document), "shard int, key long, tag long, lo long, piece binary")
+    pieces = once.join(ranges, ["key", "tag"]).select("text", "key", "tag", "ranges").mapInArrow(_cut(shards, cutter, all_of_document), "shard int, key long, tag long, lo long, piece binary")
     firsts = pieces.groupBy("shard").applyInArrow(settle, "key long, tag long, lo long, n int")
     told = found.select("key", "tag", "lo", "n", F.lit(0).alias("first")).unionByName(firsts.withColumn("first", F.lit(1)))
     del pieces, firsts

@@ -1,6 +1,7 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from sprig.llm.substrings import remove_repeated_substrings, repeated_substring_digest
 
@@ -47,6 +48,14 @@ def test_repeated_rows_and_empty_table(spark):
     assert remove_repeated_substrings(df.limit(0), 20, 6).count() == 0
 
 
+def test_ten_thousand_equal_rows(spark):
+    text = " ".join(str(i * i) for i in range(350))
+    many = spark.range(10_000).select(F.lit(5).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    rows = many.unionByName(spark.createDataFrame([(9, f"new {text}")], "doc_id long, text string"))
+    got = remove_repeated_substrings(rows, 100, 20).groupBy("doc_id", F.col("kept").cast("string").alias("kept")).count().collect()
+    assert sorted(map(tuple, got)) == [(5, text, 10_000), (9, "new ", 1)]
+
+
 @pytest.mark.parametrize("table", ["sf0.001"])
 def test_digest_of_the_documents(spark, data_dir, table):
     path = f"{data_dir}/{table}"
