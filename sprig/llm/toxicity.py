@@ -30,7 +30,7 @@ _CODES = np.zeros(256, np.int64)
 _CODES[97:123] = np.arange(1, 27)
 _CODES[128:] = 27
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[0-9@$!|*])(?:[ ._-](?:[^\W_]|[0-9@$!|*])){3,}(?![^\s.,;:!?])")
-_DRAWN = re.compile(r"\S*?([^\W\d_])\1\1\S*")
+_DRAWN = re.compile(r"([^\W\d_])\1\1")
 _EDGES = ".,;:?\"'()[]<>&%#=-_/~"
 
 
@@ -64,25 +64,32 @@ class Restorer:
                 lattice.append((options + [2 * o for o in options], 0.0))
             else:
                 lattice += [(options, 0.0)] * size
-        paths = {(0, 0): (0.0, "")}
+        # each path keeps its last letters and the path before them
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for options, _ in [*lattice, ([" "], 0.0)]:
-            fresh: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+            fresh: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (cost, before) in paths.items():
                 for option in options:
                     x, y, total = a, b, cost
                     for char in option:
                         total += self.cost[x][y][_code(char)]
                         x, y = y, _code(char)
                     if (x, y) not in fresh or total < fresh[x, y][0]:
-                        fresh[x, y] = (total, text + option)
+                        fresh[x, y] = (total, (option, before))
             paths = fresh
-        return min(paths.values())[1].strip()
+        path, letters = min(paths.values(), key=lambda path: path[0])[1], []
+        while path:
+            option, path = path
+            letters.append(option)
+        return "".join(reversed(letters)).strip()
 
     def words(self, text: str) -> set[str]:
         """The distinct words of a text in lower case, with disguised ones restored."""
         text = text.lower()
         found, odd = set(), set()
         for word in set(text.split()):
+            if _DRAWN.search(word):
+                odd.add(word.strip(_EDGES))
             if word.isalpha():
                 found.add(word)
                 continue
@@ -93,7 +100,6 @@ class Restorer:
             elif any(c.isalpha() for c in core):
                 found.update(x for x in re.split(r"[\W\d_]+", core) if x)
                 odd.add(core)
-        odd.update(m[0].strip(_EDGES) for m in _DRAWN.finditer(text))
         odd.update(re.sub(r"[ ._-]", "", m[0]) for m in _SPACED.finditer(text))
         found.update(self.word(w) for w in odd)
         return found

@@ -26,6 +26,13 @@ def test_disguised_words_are_restored(made, text, word):
     assert word in Restorer(letter_model(made)).words(text)
 
 
+def test_words_of_a_million_letters(made):
+    # made-up junk such as an encoded image
+    texts = [word * (1_000_000 // len(word)) for word in ("z", "ab", "aB3/", "1")]
+    for junk in texts:
+        assert "idiot" in Restorer(letter_model(made)).words(f"{junk} you 1d10t {junk}")
+
+
 def test_scores(spark, made):
     new = spark.createDataFrame([(1000, "water the lily"), (1001, "water it, 1d10t"), (1002, None), (1003, "S T U P I D fern"), (None, "trash"), (1004, "555 0123 10 fern")], "doc_id long, text string")
     docs = made.select("doc_id", "text").unionByName(new)
