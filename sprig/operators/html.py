@@ -10,15 +10,13 @@ Character references are decoded last, when no markup is left.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from html import unescape
+from html.entities import name2codepoint
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprig.functions.text import WS_CLASS, let, py_strip
-from sprig.session import ship_package, spread
+from sprig.session import spread
 
 # Elements whose whole content is never main text.
 DROPPED_ELEMENTS = ["script", "style", "head", "nav", "header", "footer", "aside", "form", "noscript", "template"]
@@ -28,14 +26,37 @@ FURNITURE_WORDS = ["ad", "ads", "advert", "advertisement", "banner", "promo", "s
 BLOCK_TAGS = ["p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "li", "br", "tr", "td", "th", "section", "article", "blockquote", "pre", "ul", "ol", "table"]
 
 
-def decode_references(text: str) -> str | None:
-    """Lines with all named and numeric character references decoded and white space made single spaces; null if nothing is left."""
-    lines = [" ".join(unescape(line).split()) for line in text.split("\n")]
-    return "\n".join(line for line in lines if line) or None
+def decode_references(text: Column) -> Column:
+    """Named (HTML 4) and numeric character references with a semicolon decoded once; all else stays."""
+    codes = F.create_map(*[F.lit(x) for name, code in {**name2codepoint, "apos": 39}.items() for x in (name, code)])
+
+    def decoded(part: Column) -> Column:
+        """``part`` is what follows an ampersand."""
+
+        def replace(name: Column) -> Column:
+            code = (
+                F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 8), 16, 10).cast("int"))
+                .when(name.startswith("#"), F.substring(name, 2, 8).cast("int"))
+                .otherwise(F.try_element_at(codes, name))
+            )
+
+            def character(code: Column) -> Column:
+                known = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+                sign = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+                return F.when(known, F.concat(sign, F.substr(part, F.length(name) + 2))).otherwise(F.concat(F.lit("&"), part))
+
+            return let(code, character)
+
+        return let(F.regexp_extract(part, "^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,7});", 1), replace)
+
+    def joined(parts: Column) -> Column:
+        return F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), decoded), ""))
+
+    return let(F.split(text, "&"), joined)
 
 
 def main_text_column(html: Column, max_link_share: float = 0.5) -> Column:
-    """Main article text, blocks separated by LF, with character references still in it; empty when no block qualifies."""
+    """Main article text, blocks separated by LF; null when no block qualifies."""
     c = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?s)<!--.*?-->", " ")
     # one pass removes every dropped element: the closing tag must name the same element
     c = F.regexp_replace(c, rf"(?is)<({'|'.join(DROPPED_ELEMENTS)})\b[^>]*>.*?</\1\s*>", " ")
@@ -55,7 +76,7 @@ def main_text_column(html: Column, max_link_share: float = 0.5) -> Column:
 
     def block_text(b: Column) -> Column:
         link_text = F.array_join(F.regexp_extract_all(b, F.lit(r"(?is)<a\b[^>]*>(.*?)</a\s*>"), F.lit(1)), " ")
-        text = py_strip(F.regexp_replace(F.regexp_replace(b, r"<[^>]*>", " "), WS_CLASS + "+", " "))
+        text = py_strip(F.regexp_replace(decode_references(F.regexp_replace(b, r"<[^>]*>", " ")), WS_CLASS + "+", " "))
 
         def judge(pair: Column) -> Column:
             t, links = pair["t"], pair["links"]
@@ -67,16 +88,9 @@ def main_text_column(html: Column, max_link_share: float = 0.5) -> Column:
         return let(F.struct(text.alias("t"), links.alias("links")), judge)
 
     kept = F.filter(F.transform(blocks, block_text), lambda t: t.isNotNull())
-    return F.array_join(kept, "\n")
+    return let(kept, lambda k: F.when(F.size(k) > 0, F.array_join(k, "\n")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, main_text (null when the page has no main text)."""
-    ship_package(pages.sparkSession)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield rows.assign(main_text=[decode_references(text) for text in rows["main_text"]])
-
-    texts = spread(pages).select("page_id", "url", main_text_column(F.col("html")).alias("main_text"))
-    return texts.mapInPandas(decode, texts.schema)
+    return spread(pages).select("page_id", "url", main_text_column(F.col("html")).alias("main_text"))
