@@ -9,6 +9,7 @@ where it ends; the lines between the first and the last such point are the text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -21,9 +22,13 @@ from sprig.session import ship_package
 
 _RAW = "script|style|noscript|template|textarea|title|svg|iframe|object|select|math"
 _TAG = re.compile(rf"""<!--.*?(?:-->|$)|<({_RAW})\b(?:[^<>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^<>]*$""", re.S | re.I)
-_BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+_BLOCKS = frozenset("address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_ASIDE = frozenset("nav footer aside form button menu dialog head".split())
+_ASIDE = frozenset("nav footer aside button menu dialog head".split())
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that the next of their kind ends.
+_UNCLOSED = frozenset("li dt dd tr td th".split())
+_MAY_HIDE = re.compile("hidden|display", re.I)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _NOISE = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget")
 #: Parts of a name that say nothing about what is in a block.
@@ -49,101 +54,107 @@ def _names(tag: str, attributes: str) -> tuple[bool, list[str]]:
     return hidden, noise
 
 
-def _lines(html: str) -> tuple[list[str], list[int], bool]:
-    """The page's blocks of text with their weights, and whether it marks its article itself.
+def _lines(html: str) -> list[tuple[str, int, int, bool]]:
+    """The page's blocks of text: text, weight, number of the marked article it is in (0: none), whether it is a heading.
 
-    A block that only its name calls noise stays if it holds most of the text.
+    A block that is noise by its name alone, or that was never closed, stays if it holds most of the text.
     """
-    lines, weights = [], []
+    lines: list[tuple[str, int, int, bool]] = []
+    homes: list[int] = []  # the noise scope that each line is in
+    outer, sure = [0], [False]  # each scope's own scope, and whether it is noise whatever it holds; 0 is the page
+    stack: list[tuple[str, int, int, bool]] = []  # open elements with the state before them
+    opened: Counter[str] = Counter()
     parts: list[str] = []
-    weight = depth = links = inside = 0
-    marked, skipped = False, ""
-    named: list[bool] = []  # for each block with a name for noise, whether readers wrote it
-    within: list[list] = []  # those open here: tag, depth, number
-    held: list[tuple[int, ...]] = []
+    plain = scope = inside = articles = at = 0
+    linked = unseen = False
 
     def end_line() -> None:
-        nonlocal weight
+        nonlocal plain
         if text := " ".join(unescape("".join(parts)).split()):
-            lines.append(text)
-            held.append(tuple(number for _, _, number in within))
-            weights.append((weight > 0) * len(text) if inside or not marked else 0)
+            lines.append((text, len(text) if plain else 0, inside and articles, bool(stack) and stack[-1][0] in _HEADINGS))
+            homes.append(scope)
         parts.clear()
-        weight = 0
+        plain = 0
 
-    at = 0
     for m in _TAG.finditer(html):
-        if m.start() > at:
-            text = html[at : m.start()]
-            if not skipped:
-                parts.append(text)
-                weight += 0 if links and not inside else len(text.strip())
+        if m.start() > at and not unseen:
+            parts.append(html[at : m.start()])
+            plain += 0 if linked and not inside else len(parts[-1].strip())
         at = m.end()
-        name = (m[3] or "").lower()
-        if not name:
-            continue
-        if name in ("article", "main"):
+        name, attributes = (m[3] or "").lower(), m[4]
+        if name in _BLOCKS:
             end_line()
-            if m[2]:
-                inside = max(0, inside - 1)
-            else:
-                if not marked:
-                    weights = [0] * len(weights)
-                    within.clear()
-                marked, skipped = True, ""
-                inside += 1
-        elif skipped:
-            if name == skipped:
-                depth += -1 if m[2] else 1
-                if not depth:
-                    skipped = ""
+            linked = False
         elif name == "a":
-            links = 0 if m[2] else 1
-        elif name in _BLOCKS or name == "button":
-            end_line()
-            links = 0
-            if within and name == within[-1][0]:
-                within[-1][1] += -1 if m[2] else 1
-                if not within[-1][1]:
-                    within.pop()
-            if m[2] or name in ("body", "html"):
-                continue
-            hidden, noise = _names(name, m[4]) if m[4] else (False, [])
-            if hidden or name in _ASIDE or not inside and (name == "header" or m[4] and _HEADER.search(m[4])):
-                skipped, depth = name, 1
-            elif noise:
-                within.append([name, 1, len(named)])
-                named.append(any(_REPLIES.fullmatch(x) for x in noise))
-        elif name in ("br", "wbr", "img", "input"):
-            parts.append(" " if name == "br" else "")
-    if not skipped:
+            linked = not m[2]
+        elif name == "br":
+            parts.append(" ")
+        if m[2]:
+            while opened[name]:
+                last, before, inside, unseen = stack.pop()
+                opened[last] -= 1
+                if last == name:
+                    sure[scope] |= before != scope and name in _ASIDE
+                    scope = before
+                    break
+                scope = before
+            continue
+        if not name or name in _VOID:
+            continue
+        if stack and name in _BLOCKS and (stack[-1][0] == "p" or stack[-1][0] == name and name in _UNCLOSED):
+            last, scope, inside, unseen = stack.pop()
+            opened[last] -= 1
+        hidden, noise = _names(name, attributes) if attributes and (name in _BLOCKS or _MAY_HIDE.search(attributes)) else (False, [])
+        if name not in _BLOCKS and not hidden and not (stack and stack[-1][0] == name):
+            continue
+        stack.append((name, scope, inside, unseen))
+        opened[name] += 1
+        unseen |= hidden
+        if name in _BLOCKS and name not in ("body", "html") and (noise or name in _ASIDE or name == "form" or not inside and (name == "header" or _HEADER.search(attributes))):
+            outer.append(scope)
+            sure.append(any(_REPLIES.fullmatch(x) for x in noise))
+            scope = len(outer) - 1
+        if name in ("article", "main"):
+            articles += not inside
+            inside += 1
+    if not unseen:
         parts.append(html[at:])
-        weight += len(html[at:].strip())
+        plain += len(html[at:].strip())
     end_line()
-    sums = [0] * len(named)
-    for weight, numbers in zip(weights, held, strict=True):
-        for number in numbers:
-            sums[number] += weight
-    dropped = {i for i, replies in enumerate(named) if replies or 2 * sums[i] <= sum(weights)}
-    kept = [i for i, numbers in enumerate(held) if dropped.isdisjoint(numbers)]
-    return [lines[i] for i in kept], [weights[i] for i in kept], marked
-
-
-def main_text(html: str | None, window: int = 3, share: float = 0.2, enough: int = 80) -> str:
+    marked, sums = any(x[2] for x in lines), [0] * len(outer)
+    for (_, weight, mark, _), home in zip(lines, homes, strict=True):
+        sums[home] += weight if mark or not marked else 0
+    for i in range(len(outer) - 1, 0, -1):
+        sums[outer[i]] += sums[i]
+    dropped = [False] * len(outer)
+    for i in range(1, len(outer)):
+        dropped[i] = dropped[outer[i]] or sure[i] or 2 * sums[i] <= sums[0]
+    return [line for line, home in zip(lines, homes, strict=True) if not dropped[home]]
+
+
+def main_text(html: str | None, window: int = 3, share: float = 0.2, enough: int = 80, trust: int = 4) -> str:
     """The article's blocks, joined by line ends; empty if the page has none.
 
-    ``window`` lines are summed at a time.  A page that doesn't mark its article has it from the first to the last
-    stretch whose peak is ``enough`` characters, or ``share`` of the highest if that is less.
+    ``window`` lines are summed at a time.  The article goes from the first to the last stretch whose peak is
+    ``enough`` characters, or ``share`` of the highest if that is less, with a linked heading right before it.  A page
+    that marks one ``article`` or ``main`` has its text there alone.  Several may be teasers of other pages: they are
+    the text if their highest peak, counted ``trust`` times, is the page's, and left out if not.
     """
-    lines, weights, marked = _lines(html or "")
-    if not any(weights):
+    lines = _lines(html or "")
+    weights, marks = np.array([x[1] for x in lines], np.int64), np.array([x[2] for x in lines], np.int64)
+    if not weights.any():
         return ""
-    if marked:
-        return "\n".join(x for x, w in zip(lines, weights, strict=True) if w)
-    sums = np.convolve(weights, np.ones(window, np.int64))  # the last window that holds line i is sums[i + window - 1]
+    block = np.ones(window, np.int64)  # the last window that holds line i has its sum at i + window - 1
+    sums, marked = np.convolve(weights * (marks == 0), block), np.convolve(weights * (marks > 0), block)
+    by_marks = bool(marked.any()) and (marks[marks > 0].min() == marks.max() or trust * marked.max() >= sums.max())
+    sums = marked if by_marks else sums
     edges = np.flatnonzero(np.diff(np.r_[0, sums > 0, 0])).reshape(-1, 2)
-    accepted = [(surge, dive - window + 1) for surge, dive in edges if sums[surge:dive].max() >= min(enough, share * sums.max())]
-    return "\n".join(lines[accepted[0][0] : accepted[-1][1]])
+    least = 0 if by_marks else min(enough, share * sums.max())
+    accepted = [(surge, dive - window + 1) for surge, dive in edges if sums[surge:dive].max() >= least]
+    first, last = accepted[0][0], accepted[-1][1]
+    while first and lines[first - 1][3] and (marks[first - 1] > 0) == by_marks:
+        first -= 1
+    return "\n".join(x[0] for x in lines[first:last] if (x[2] > 0) == by_marks)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

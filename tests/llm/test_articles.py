@@ -22,6 +22,12 @@ PAGES = {
     "topics named like noise": ("<article><h2 id=related-plants>Kin</h2><section id='social-behaviour'><p>A b.</p></section><div class='share-buttons'>Post</div></article>", "Kin\nA b."),
     "text in a block named like noise": (f"<article><h1>Ferns</h1><div class=menu><p>{PARA}</p><div class=share>Post</div></div></article>", f"Ferns\n{' '.join(PARA.split())}"),
     "short end after a long paragraph": (f"<body><ul><li><a href=/>Home</a></ul><p>{PARA * 9}</p><ul><li><a href=a>One</a><li><a href=b>Two</a><li><a href=c>Three</a></ul><p>{PARA[:100]}</p><ul><li><a href=d>Four</a></ul>", f"{' '.join((PARA * 9).split())}\nOne\nTwo\nThree\n{PARA[:100].strip()}"),
+    "menu that never ends": (f"<body><nav><ul><li><a href=/>Home</a></ul><div><h1>Ferns</h1><p>{PARA}</p></div><footer>Us, 2024</footer>", f"Ferns\n{' '.join(PARA.split())}"),
+    "menu that never ends before a marked article": ("<nav><a href=/>Home</a><article><p>A b.</p></article><footer>Us</footer>", "A b."),
+    "teasers in article": (f"<div><h1>Ferns</h1><p>{PARA * 2}</p></div><article><a href=a>Moss</a><p>Soft.</p></article><article><a href=b>Ivy</a><p>Tall.</p></article>", f"Ferns\n{' '.join((PARA * 2).split())}"),
+    "several articles": (f"<p>Hello there.</p><article><p>{PARA}</p></article><p>Buy now.</p><article><p>Short.</p></article>", f"{' '.join(PARA.split())}\nShort."),
+    "linked heading": (f"<ul><li><a href=/>Home</a></ul><h1><a href=/f>Ferns</a></h1><p>{PARA}</p>", f"Ferns\n{' '.join(PARA.split())}"),
+    "hidden inside a line": ("<article><p>A <span hidden>x <span>y</span> z</span>b <i style='display: none'>no</i>c.</p><p hidden>No.<p>D.</article>", "A b c.\nD."),
     "linked": ("<article><p><a href=x>A linked line.</a></p></article>", "A linked line."),
 }
 
