@@ -9,6 +9,7 @@ bound is verified by banded alignment.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from sprig.session import ship_package
 #: Characters of benchmark that are held by a task at once.
 _BLOCK_CHARS = 4 << 20
 _SLOTS = 1 << 22
+#: Shared q-grams that are counted at a time.
+_PAIRS = 1 << 21
 
 
 def plain(text: str) -> str:
@@ -28,6 +31,7 @@ def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+@lru_cache(1000)  # repetitive texts give the same window again and again
 def align(passage: bytes, text: bytes, spare: int, most: int) -> tuple[int, int]:
     """Fewest edits that turn ``passage`` into a part of ``text`` that starts in its first ``spare`` + 1 bytes, and that part's end.
 
@@ -71,17 +75,27 @@ class Passages:
         found = np.searchsorted(self.grams, gram[at])
         same = self.grams[np.minimum(found, len(self.grams) - 1)] == gram[at]
         at, found = at[same], found[same]
-        n = self.count[found]
-        entry = np.repeat(self.first[found] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        item, diagonal = self.item[entry], np.repeat(at, n) - self.place[entry]
-        width = self.edits[item] + 1
-        low = len(data) + 1
-        band, hits = np.unique((item << 40) + (diagonal + low) // width, return_counts=True)
-        item = band >> 40
-        both = hits + np.r_[np.where(np.diff(band) == 1, hits[1:], 0), 0][: len(hits)]
-        full = np.flatnonzero(both >= self.bound[item])
-        start = (band[full] & ((1 << 40) - 1)) * (self.edits[item[full]] + 1) - low
-        return list(zip(item[full].tolist(), start.tolist(), (start + 2 * self.edits[item[full]] + 1).tolist(), strict=True))
+        n, low, first = self.count[found], len(data) + 1, 0
+        ends = np.cumsum(n)
+        band, hits = np.empty(0, np.int64), np.empty(0, np.int64)
+        regions: list[tuple[int, int, int]] = []
+        while first < len(at):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + _PAIRS)))
+            k, grams = n[first:last], found[first:last]
+            entry = np.repeat(self.first[grams] - (np.cumsum(k) - k), k) + np.arange(k.sum())
+            item, diagonal = self.item[entry], np.repeat(at[first:last], k) - self.place[entry]
+            fresh, counts = np.unique((item << 40) + (diagonal + low) // (self.edits[item] + 1), return_counts=True)
+            band, home = np.unique(np.r_[band, fresh], return_inverse=True)
+            hits = np.bincount(home, np.r_[hits, counts], len(band)).astype(np.int64)
+            item = band >> 40
+            width, size = self.edits[item] + 1, self.size[item]
+            start = (band & ((1 << 40) - 1)) * width - low
+            both = hits + np.r_[np.where(np.diff(band) == 1, hits[1:], 0), 0]
+            done = start + 2 * width + size <= at[last] if last < len(at) else np.ones(len(band), bool)  # later q-grams are beyond it
+            full = done & (both >= self.bound[item])
+            regions += zip(item[full].tolist(), start[full].tolist(), (start + 2 * width - 1)[full].tolist(), strict=True)
+            band, hits, first = band[~done], hits[~done], last
+        return regions
 
     def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """(index of the text, passage id, start, end, edits) of each near copy; places are bytes of the plain text."""

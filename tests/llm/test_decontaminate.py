@@ -1,5 +1,9 @@
 import random
+import tracemalloc
 
+import pytest
+
+from sprig.llm import decontaminate
 from sprig.llm.decontaminate import Passages, align, find_benchmark_copies, plain
 
 
@@ -50,6 +54,28 @@ def test_copies_with_few_edits_are_found_and_others_not():
         assert edits(plain(dict(items)[i]), plain(texts[n])[start:end]) == k
 
 
+@pytest.mark.parametrize("unit", ["a", "ab", "so dry, "])
+def test_repetitive_texts_take_bounded_memory(unit):
+    passage, n = unit * (1000 // len(unit)), 200_000 // len(unit)
+    index = Passages([(1, passage), (2, f"{passage}x{passage[:500]}")], 8, 0.1)
+    tracemalloc.start()
+    found = list(index.find([unit * n]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # one copy is looked for in each band of 101 diagonals, so copies side by side start 1010 apart at most
+    assert sum(item == 1 and not k for _, item, _, _, k in found) >= 200_000 // 1010 and any(item == 2 for _, item, *_ in found)
+    assert peak < 500 << 20
+
+
+def test_counting_in_steps_changes_nothing(monkeypatch):
+    r = random.Random(3)
+    items = [(i, "".join(r.choices("ab", k=60))) for i in range(10)]
+    texts = ["".join(r.choices("ab", k=500)) + items[i][1] for i in range(10)]
+    whole = sorted(Passages(items, 8, 0.1).find(texts))
+    monkeypatch.setattr(decontaminate, "_PAIRS", 100)
+    assert sorted(Passages(items, 8, 0.1).find(texts)) == whole and len(whole) >= 10
+
+
 def test_odd_rows(spark):
     text = "keep the soil of the fern moist and the light low all year"
     docs = spark.createDataFrame([(1, f"So {text.upper()}.", "x"), (2, None, "x"), (None, text, "x"), (3, "", "x"), (4, text, "x"), (4, text, "x"), (5, "é" * 200_000 + text, "x")], "doc_id long, text string, item_id string")
