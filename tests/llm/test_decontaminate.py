@@ -62,8 +62,8 @@ def test_repetitive_texts_take_bounded_memory(unit):
     found = list(index.find([unit * n]))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    # one copy is looked for in each band of 101 diagonals, so copies side by side start 1010 apart at most
-    assert sum(item == 1 and not k for _, item, _, _, k in found) >= 200_000 // 1010 and any(item == 2 for _, item, *_ in found)
+    # one copy is looked for in each band of 101 diagonals, so the next one starts within 101 of a copy's end
+    assert sum(item == 1 and not k for _, item, _, _, k in found) >= 200_000 // 1101 and any(item == 2 for _, item, *_ in found)
     assert peak < 500 << 20
 
 
