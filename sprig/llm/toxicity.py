@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,11 @@ _CODES[97:123] = np.arange(1, 27)
 _CODES[128:] = 27
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[0-9@$!|*])(?:[ ._-](?:[^\W_]|[0-9@$!|*])){3,}(?![^\s.,;:!?])")
 _DRAWN = re.compile(r"([^\W\d_])\1\1")
+#: Letters with one or two signs behind them that may be letters too.
+_SIGNED = re.compile(r"[^\W\d_]+[$+@€]{1,2}")
+_MASKED = re.compile(r"[^*]*[^\W\d_*][^*]*\*[^*]*(?:\*[^*]*)?")
+#: Cost of a new word among letters that stand apart: most such runs are one or two words.
+_BREAK = 2.0
 _EDGES = ".,;:?\"'()[]<>&%#=-_/~"
 
 
@@ -45,32 +51,37 @@ class Restorer:
         self.cost = model.tolist()
         self.known: dict[str, str] = {}
 
-    def word(self, word: str) -> str:
-        if word not in self.known:
+    def word(self, word: str, spaced: bool = False) -> str:
+        if (word, spaced) not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
-            self.known[word] = self._search(word)
-        return self.known[word]
+            self.known[word, spaced] = self._search(word, spaced)
+        return self.known[word, spaced]
 
-    def _search(self, word: str) -> str:
-        """The cheapest letters for a word; runs of three and more letters shrink to one or two."""
-        lattice: list[tuple[list[str], float]] = []
+    def _search(self, word: str, spaced: bool) -> str:
+        """The cheapest letters for a word; runs of three and more letters shrink to one or two.
+
+        If the letters stood apart (``spaced``), a new word may begin at any of them.
+        """
+        lattice: list[list[str]] = []
         for m in re.finditer(r"(.)\1*", word):
             char, size = m[1], len(m[0])
             options = [char] if char.isalpha() else list(SIGNS.get(char, ""))
             if not options:
                 continue
             if size > 2:
-                lattice.append((options + [2 * o for o in options], 0.0))
+                lattice.append(options + [2 * o for o in options])
             else:
-                lattice += [(options, 0.0)] * size
+                lattice += [options] * size
+        if spaced:
+            lattice[1:] = [options + [f" {o}" for o in options] for options in lattice[1:]]
         # each path keeps its last letters and the path before them
         paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
-        for options, _ in [*lattice, ([" "], 0.0)]:
+        for options in [*lattice, [" "]]:
             fresh: dict[tuple[int, int], tuple[float, tuple]] = {}
             for (a, b), (cost, before) in paths.items():
                 for option in options:
-                    x, y, total = a, b, cost
+                    x, y, total = a, b, cost + _BREAK * (len(option) > 1 and option[0] == " ")
                     for char in option:
                         total += self.cost[x][y][_code(char)]
                         x, y = y, _code(char)
@@ -84,7 +95,11 @@ class Restorer:
         return "".join(reversed(letters)).strip()
 
     def words(self, text: str) -> set[str]:
-        """The distinct words of a text in lower case, with disguised ones restored."""
+        """The distinct words of a text in lower case, with disguised ones restored.
+
+        Where a disguise is open to several readings, all count: signs at a word's end as letters and as punctuation,
+        each vowel for one or two masked letters, letters that stand apart as one word and as several.
+        """
         text = text.lower()
         found, odd = set(), set()
         for word in set(text.split()):
@@ -94,14 +109,22 @@ class Restorer:
                 found.add(word)
                 continue
             core = word.strip(_EDGES)
+            if _SIGNED.fullmatch(core):
+                odd.add(core)
             core = core if core.isalpha() else re.sub(r"([^\w\s])\1*$", "", core)
             if core.isalpha():
                 found.add(core)
             elif any(c.isalpha() for c in core):
                 found.update(x for x in re.split(r"[\W\d_]+", core) if x)
                 odd.add(core)
-        odd.update(re.sub(r"[ ._-]", "", m[0]) for m in _SPACED.finditer(text))
+        for word in [w for w in odd if _MASKED.fullmatch(w)]:
+            first, *rest = word.split("*")
+            odd.update(first + "".join(map("".join, zip(vowels, rest, strict=True))) for vowels in product(SIGNS["*"], repeat=len(rest)))
         found.update(self.word(w) for w in odd)
+        for m in _SPACED.finditer(text):
+            run = re.sub(r"[ ._-]", "", m[0])
+            found.add(self.word(run))
+            found.update(self.word(run, True).split())
         return found
 
 

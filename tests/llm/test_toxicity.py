@@ -21,11 +21,17 @@ def made(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, toxic int")
 
 
-@pytest.mark.parametrize(("text", "word"), [("You 1d10t!", "idiot"), ("such an i d i o t.", "idiot"), ("s.t.u.p.i.d", "stupid"), ("$tup1d", "stupid"), ("stuuuupid", "stupid"), ("tr@sh,", "trash"), ("greeeen", "green"), ("Leaf", "leaf"), ("leaf***", "leaf")])
+@pytest.mark.parametrize(("text", "word"), [("You 1d10t!", "idiot"), ("such an i d i o t.", "idiot"), ("s.t.u.p.i.d", "stupid"), ("$tup1d", "stupid"), ("stuuuupid", "stupid"), ("tr@sh,", "trash"), ("greeeen", "green"), ("Leaf", "leaf"), ("leaf***", "leaf"), ("idio+", "idiot"), ("tr*sh", "trash"), ("st*p*d", "stupid")])
 def test_disguised_words_are_restored(made, text, word):
     assert word in Restorer(letter_model(made)).words(text)
 
 
+def test_letters_that_stand_apart_may_be_several_words(spark, data_dir):
+    restorer = Restorer(letter_model(spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")))
+    for text, word in (("you are a l o s e r", "loser"), ("a m o r o n", "moron"), ("i d i o t", "idiot"), ("sc*m", "scam"), ("d*sgusting", "disgusting")):
+        assert word in restorer.words(text)
+
+
 def test_words_of_a_million_letters(made):
     # made-up junk such as an encoded image
     texts = [word * (1_000_000 // len(word)) for word in ("z", "ab", "aB3/", "1")]
@@ -50,6 +56,8 @@ def test_no_labels_and_no_documents(spark, made):
 def test_held_out_documents(spark, data_dir):
     # Of quality 0 are junk texts; some carry the label of a text that they replaced.
     path = f"{data_dir}/sf0.1"
-    rows = document_toxicity(spark, path).join(spark.read.parquet(f"{path}/labels.parquet"), "doc_id").where("held_out and quality = 1").select("toxic", "predicted").collect()
+    rows = document_toxicity(spark, path).join(spark.read.parquet(f"{path}/labels.parquet"), "doc_id").where("held_out").select("quality", "toxic", "predicted").collect()
+    assert sum(r.toxic and r.predicted for r in rows) > 0.85 * sum(r.toxic for r in rows) and sum(r.predicted and not r.toxic for r in rows) <= 3
+    rows = [r for r in rows if r.quality == 1]
     right = [r for r in rows if r.toxic and r.predicted]
     assert len(right) > 0.95 * sum(r.toxic for r in rows) and len(right) > 0.95 * sum(r.predicted for r in rows)
