@@ -34,7 +34,8 @@ _SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[0-9@$!|*])(?:[ ._-](?:[^\W_]|[0-9@$!|*]
 _DRAWN = re.compile(r"([^\W\d_])\1\1")
 #: Letters with one or two signs behind them that may be letters too.
 _SIGNED = re.compile(r"[^\W\d_]+[$+@€]{1,2}")
-_MASKED = re.compile(r"[^*]*[^\W\d_*][^*]*\*[^*]*(?:\*[^*]*)?")
+#: Longer strings are no masked words; they keep their likeliest reading only.
+_WORD = 40
 #: Cost of a new word among letters that stand apart: most such runs are one or two words.
 _BREAK = 2.0
 _EDGES = ".,;:?\"'()[]<>&%#=-_/~"
@@ -117,7 +118,7 @@ class Restorer:
             elif any(c.isalpha() for c in core):
                 found.update(x for x in re.split(r"[\W\d_]+", core) if x)
                 odd.add(core)
-        for word in [w for w in odd if _MASKED.fullmatch(w)]:
+        for word in [w for w in odd if len(w) <= _WORD and 0 < w.count("*") < 3]:
             first, *rest = word.split("*")
             odd.update(first + "".join(map("".join, zip(vowels, rest, strict=True))) for vowels in product(SIGNS["*"], repeat=len(rest)))
         found.update(self.word(w) for w in odd)
