@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from sprig.functions.text import extract_answer, fill_template, is_blank, py_strip
 from sprig.functions.tokens import v13a_tokens
 from sprig.operators import metrics as mt
+from sprig.operators.intervals import bootstrap_intervals
 from sprig.operators.meteor import staged_report, staged_scores
 from sprig.session import ship_package, work_path
 from sprig.sources.files import (
@@ -87,6 +88,12 @@ def corpus_bleu(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(spark, folder).select(*mt.RUN, "bleu", "p1", "p2", "p3", "p4", "bp", "pred_len", "ref_len")
 
 
+def score_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """BLEU and METEOR of each run and test set with 95% bootstrap intervals, to tell differences from chance."""
+    pairs = scored_pairs(read_table(spark, folder, "predictions"), read_table(spark, folder, "test_items"))
+    return bootstrap_intervals(mt.pair_scores(pairs))
+
+
 def google_bleu(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus Google-BLEU over orders 1 to 4 per run and test set."""
     return _scores(spark, folder).select(*mt.RUN, "google_bleu", "matches", "total")
