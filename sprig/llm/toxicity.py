@@ -34,7 +34,7 @@ _SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[0-9@$!|*])(?:[ ._-](?:[^\W_]|[0-9@$!|*]
 _DRAWN = re.compile(r"([^\W\d_])\1\1")
 #: Letters with one or two signs behind them that may be letters too.
 _SIGNED = re.compile(r"[^\W\d_]+[$+@€]{1,2}")
-#: Longer strings are no masked words; they keep their likeliest reading only.
+#: Longer strings are no masked words; they keep their likeliest reading only, which is not remembered.
 _WORD = 40
 #: Cost of a new word among letters that stand apart: most such runs are one or two words.
 _BREAK = 2.0
@@ -53,8 +53,10 @@ class Restorer:
         self.known: dict[str, str] = {}
 
     def word(self, word: str, spaced: bool = False) -> str:
+        if len(word) > _WORD:
+            return self._search(word, spaced)
         if (word, spaced) not in self.known:
-            if len(self.known) > 200_000:
+            if len(self.known) > 50_000:
                 self.known.clear()
             self.known[word, spaced] = self._search(word, spaced)
         return self.known[word, spaced]
