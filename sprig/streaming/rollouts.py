@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,91 +96,108 @@ EPISODE_OUT = T.StructType(
         T.StructField("complete", T.BooleanType()),
     ]
 )
+#: What a group of episodes keeps: each episode's id and time limit, and the steps of those that haven't finished.
 EPISODE_STATE = T.StructType(
     [
-        T.StructField("steps", T.ArrayType(T.IntegerType())),
+        T.StructField("episodes", T.ArrayType(T.LongType())),
+        T.StructField("until_ms", T.ArrayType(T.LongType())),
+        T.StructField("finished", T.ArrayType(T.BooleanType())),
+        T.StructField("owners", T.ArrayType(T.LongType())),
+        T.StructField("steps", T.ArrayType(T.LongType())),
         T.StructField("rewards", T.ArrayType(T.DoubleType())),
         T.StructField("dones", T.ArrayType(T.BooleanType())),
         T.StructField("logged_us", T.ArrayType(T.LongType())),
-        T.StructField("finished", T.BooleanType()),
-        T.StructField("latest_ms", T.LongType()),
     ]
 )
+_STEP_TYPES = ("int64", "int64", "float64", "bool", "int64")
+#: Groups that episodes are dealt into.  A checkpoint goes on only with the number that it began with.
+EPISODE_GROUPS = 512
 
 
-def summarize_steps(steps: dict, gamma: float) -> tuple[int, float, float, bool]:
-    """(n_steps, total, discounted, complete) over the steps up to the first done step."""
-    done_steps = [s for s, v in steps.items() if v[1]]
-    cut = min(done_steps) if done_steps else None
-    kept = sorted(s for s in steps if cut is None or s <= cut)
-    total = 0.0
-    discounted = 0.0
-    for s in kept:
-        r = steps[s][0]
-        total += r
-        discounted += gamma ** (s - 1) * r
-    return len(kept), total, discounted, cut is not None
+def summarize_steps(owners: np.ndarray, steps: np.ndarray, rewards: np.ndarray, dones: np.ndarray, gamma: float) -> tuple[pd.DataFrame, np.ndarray]:
+    """One row for each episode over its steps up to the first done step, and whether all of these are there.
 
+    ``owners`` are the steps' episode ids; the steps are distinct and sorted by episode and step.
+    """
+    episodes, owner = np.unique(owners, return_inverse=True)
+    never = np.iinfo(np.int64).max
+    first_done = np.full(len(episodes), never)
+    np.minimum.at(first_done, owner[dones], steps[dones])
+    kept = steps <= first_done[owner]
+    owner, steps, rewards = owner[kept], steps[kept], rewards[kept]
+
+    def total(values: np.ndarray | None) -> np.ndarray:
+        return np.bincount(owner, values, len(episodes))
 
-def _one_row(episode_id, n_steps, total, discounted, complete) -> pd.DataFrame:
-    return pd.DataFrame(
+    out = pd.DataFrame(
         {
-            "episode_id": [episode_id],
-            "n_steps": [n_steps],
-            "total_reward": [total],
-            "discounted_return": [discounted],
-            "complete": [complete],
+            "episode_id": episodes,
+            "n_steps": total(None).astype("int32"),
+            "total_reward": total(rewards),
+            "discounted_return": total(gamma ** (steps - 1.0) * rewards),
+            "complete": first_done < never,
         }
     )
+    return out, (first_done < never) & (total(steps >= 1) >= first_done)
 
 
-def episode_state_fn(gamma: float, timeout_ms: int):
-    """The per-episode state function for ``applyInPandasWithState``.
+def _logged(pdf: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    # microseconds since the epoch, whatever the column's unit or zone
+    stamps = pdf["logged_at"].to_numpy(dtype="datetime64[us]").astype("int64")
+    return *(pdf[c].astype(t).to_numpy() for c, t in zip(("episode_id", "step", "reward", "done"), _STEP_TYPES)), stamps
 
-    State keeps each distinct step's (reward, done, log time) and the latest event
-    time.  An episode is emitted once its done step and every step before it
-    have arrived; it then stays in state, marked finished, so late copies
-    are ignored until the watermark passes its latest step plus the timeout.
-    An unfinished episode is emitted as incomplete when that timeout fires.
+
+def episode_state_fn(gamma: float, timeout_ms: int):
+    """The state function for ``applyInPandasWithState`` over groups of episodes.
+
+    A call costs far more than the steps of one episode, so it takes many episodes at once.
+    State keeps each distinct step's (reward, done, log time) and, for every episode, the latest event
+    time plus the timeout.  An episode is emitted once its done step and every step before it
+    have arrived; its id then stays in state, marked finished, so late copies
+    are ignored until the watermark passes that time.
+    An unfinished episode is emitted as incomplete when the watermark does.
     """
 
     def fn(key, pdfs, state):
-        (episode_id,) = key
-        if state.exists:
-            st_steps, rewards, dones, stamps, finished, latest_ms = state.get
-            steps = {int(s): (float(r), bool(d), int(u)) for s, r, d, u in zip(st_steps, rewards, dones, stamps)}
-        else:
-            steps, finished, latest_ms = {}, False, 0
-        if state.hasTimedOut:
-            state.remove()
-            if not finished and steps:
-                n, total, disc, complete = summarize_steps(steps, gamma)
-                yield _one_row(episode_id, n, total, disc, complete)
-            return
-        for pdf in pdfs:
-            # numpy views: microseconds since the epoch, whatever the column's unit or zone
-            stamps = pdf["logged_at"].to_numpy(dtype="datetime64[us]").astype("int64").tolist()
-            for step, reward, done, us in zip(pdf["step"].tolist(), pdf["reward"].tolist(), pdf["done"].tolist(), stamps):
-                known = steps.get(int(step))
-                # a step logged more than once counts once: its earliest log, as in the batch cleaning
-                if not finished and (known is None or us < known[2]):
-                    steps[int(step)] = (float(reward), bool(done), us)
-                latest_ms = max(latest_ms, us // 1_000)
-        out = []
-        if not finished:
-            done_steps = [s for s, v in steps.items() if v[1]]
-            if done_steps and all(s in steps for s in range(1, min(done_steps) + 1)):
-                n, total, disc, complete = summarize_steps(steps, gamma)
-                out.append((episode_id, n, total, disc, complete))
-                finished = True
-        keys = list(steps)
-        state.update(
-            (keys, [steps[k][0] for k in keys], [steps[k][1] for k in keys], [steps[k][2] for k in keys], finished, latest_ms)
-        )
+        stored = state.get if state.exists else [[]] * len(EPISODE_STATE)
+        episodes, until, finished = (np.array(v, t) for v, t in zip(stored[:3], ("int64", "int64", "bool")))
+        parts = [tuple(np.array(v, t) for v, t in zip(stored[3:], _STEP_TYPES))]
+        now = state.getCurrentWatermarkMs()
+        if not state.hasTimedOut:
+            parts += map(_logged, pdfs)
+        owners, steps, rewards, dones, stamps = (np.concatenate(c) for c in zip(*parts))
+
         # a late row may belong to an episode whose timeout has passed already
-        state.setTimeoutTimestamp(max(latest_ms + timeout_ms, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield _one_row(*out[0])
+        held = len(parts[0][0])
+        limits = np.maximum(stamps[held:] // 1_000 + timeout_ms, now + 1)
+        ids, at = np.unique(np.concatenate([episodes, owners[held:]]), return_inverse=True)
+        latest = np.full(len(ids), np.iinfo(np.int64).min)
+        np.maximum.at(latest, at, np.concatenate([until, limits]))
+        over = np.zeros(len(ids), bool)
+        over[at[: len(episodes)]] = finished
+
+        # a step logged more than once counts once: its earliest log, as in the batch cleaning
+        order = np.lexsort((stamps, steps, owners))
+        order = order[~over[np.searchsorted(ids, owners[order])]]
+        again = (owners[order][1:] == owners[order][:-1]) & (steps[order][1:] == steps[order][:-1])
+        order = order[np.r_[True, ~again][: len(order)]]
+        owners, steps, rewards, dones, stamps = (c[order] for c in (owners, steps, rewards, dones, stamps))
+
+        summary, whole = summarize_steps(owners, steps, rewards, dones, gamma)
+        place = np.searchsorted(ids, summary["episode_id"].to_numpy())
+        late = latest < now
+        over[place[whole]] = True
+        out = summary[whole | late[place]]
+
+        ids, latest, over = ids[~late], latest[~late], over[~late]
+        if len(ids):
+            still = np.isin(owners, ids[~over])
+            state.update(tuple(c.tolist() for c in (ids, latest, over, *(c[still] for c in (owners, steps, rewards, dones, stamps)))))
+            state.setTimeoutTimestamp(max(int(latest.min()), now + 1))
+        elif state.exists:
+            state.remove()
+        if len(out):
+            yield out
 
     return fn
 
@@ -187,7 +205,7 @@ def episode_state_fn(gamma: float, timeout_ms: int):
 def run_episode_returns(
     steps: DataFrame, out_dir: str, checkpoint: str, gamma: float = 0.95, timeout_hours: int = TIMEOUT_HOURS, lateness_hours: int = LATENESS_HOURS
 ) -> None:
-    """Stream episodes through per-episode state into an append-mode Parquet sink.
+    """Stream episodes through state held for groups of them into an append-mode Parquet sink.
 
     Steps may arrive up to ``lateness_hours`` after later ones.  An unfinished episode is given up ``timeout_hours``
     after its last step, once no step of that time can still arrive.  Files must come in the order of their times but
@@ -197,8 +215,9 @@ def run_episode_returns(
     timeout_ms = int(timeout_hours * 3600 * 1000)
     episodes = (
         steps.withWatermark("logged_at", f"{int(lateness_hours * 3600)} seconds")
-        .select("episode_id", "step", "reward", "done", "logged_at")
-        .groupBy("episode_id")
+        .where(F.col("episode_id").isNotNull())
+        .select(F.pmod(F.hash("episode_id"), F.lit(EPISODE_GROUPS)).alias("part"), "episode_id", "step", "reward", "done", "logged_at")
+        .groupBy("part")
         .applyInPandasWithState(
             episode_state_fn(gamma, timeout_ms), EPISODE_OUT, EPISODE_STATE, "append", GroupStateTimeout.EventTimeTimeout
         )

@@ -3,6 +3,7 @@
 import tempfile
 from itertools import islice
 
+import pandas as pd
 import pytest
 
 from sprig.operators import rollouts as ro
@@ -59,3 +60,45 @@ def test_episode_returns(steps, stopping):
     want = tidy(st.episode_returns_batch(ro.clean_transitions(steps)))
     assert tidy(streams.ordered_episode_returns(steps, base)) == want
     assert tidy(streams.ordered_episode_returns(steps, base)) == want
+
+
+class HeldState:
+    """Stands in for the group state that Spark hands to a state function."""
+
+    exists, hasTimedOut, watermark, timer = False, False, 0, None
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def remove(self):
+        self.exists = False
+
+    def setTimeoutTimestamp(self, at):
+        assert at > self.watermark
+        self.timer = at
+
+
+def test_one_call_holds_many_episodes():
+    hour, state, fn = 3_600_000, HeldState(), st.episode_state_fn(0.5, 3_600_000)
+
+    def call(rows, watermark=0, timed_out=False):
+        state.watermark, state.hasTimedOut = watermark, timed_out
+        made = pd.DataFrame(rows, columns=["episode_id", "step", "reward", "done", "logged_at"])
+        made["logged_at"] = pd.to_datetime(made["logged_at"], unit="ms")
+        pdfs = iter([made[:2], made[2:]])
+        return sorted(tuple(r) for out in fn((0,), pdfs, state) for r in out.itertuples(index=False))
+
+    # 1 is whole, though out of order and with a step after its end; 2 lacks its first step; 3 has no end; one step of 3 is logged twice
+    first = [(1, 2, 4.0, True, 20), (3, 1, 1.0, False, 9), (2, 2, 1.0, True, 30), (1, 1, 1.0, False, 10), (1, 3, 9.0, False, 40), (3, 1, 7.0, False, 12)]
+    assert call(first) == [(1, 2, 5.0, 3.0, True)]
+    # a late copy of a finished episode changes nothing
+    assert call([(1, 1, 8.0, False, 5), (2, 1, 2.0, False, hour)]) == [(2, 2, 3.0, 2.5, True)]
+    assert state.timer == hour + 12
+    # 3 has run out while another episode gets a step; the timer then waits for the latest
+    assert call([(4, 1, 1.0, False, 2 * hour)], watermark=hour + 50) == [(3, 1, 1.0, 1.0, False)]
+    assert state.timer == 2 * hour
+    assert call([], watermark=2 * hour + 1, timed_out=True) == [] and state.timer == 3 * hour
+    assert call([], watermark=3 * hour + 1, timed_out=True) == [(4, 1, 1.0, 1.0, False)] and not state.exists
