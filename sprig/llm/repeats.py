@@ -302,7 +302,8 @@ def judged(docs: DataFrame, find: Callable, cutter: Callable, settle: Callable,
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), found.count() * piece_bytes // SHARD_BYTES)
     ranges = found.groupBy("key", "tag").agg(F.collect_list(F.struct("lo", "n", "gram")).alias("ranges"))
     pieces = once.join(ranges, ["key", "tag"]).select("text", "key", "tag", "ranges").mapInArrow(_cut(shards, cutter, all_of_document), "shard int, key long, tag long, lo long, piece binary")
-    firsts = pieces.groupBy("shard").applyInArrow(settle, "key long, tag long, lo long, n int")
+    # stored before they are grouped: the shuffled texts and pieces take more disk than the corpus, and go first
+    firsts = settled(pieces.groupBy("shard").applyInArrow(settle, "key long, tag long, lo long, n int"))
     told = found.select("key", "tag", "lo", "n", F.lit(0).alias("first")).unionByName(firsts.withColumn("first", F.lit(1)))
     del pieces, firsts
     told = settled(told.groupBy("key", "tag").agg(F.collect_list(F.struct("lo", "n", "first")).alias("ranges")))

@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+from sprig.llm import repeats
 from sprig.llm.factors import remove_repeated_passages, repeated_passage_digest
 
 
@@ -41,3 +42,12 @@ def test_digest_of_the_documents(spark, data_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text").collect()]
     want = {i: hashlib.sha256(t.encode()).hexdigest() for i, t in by_hand(rows, 13).items()}
     assert {r.doc_id: r.kept_sha256 for r in repeated_passage_digest(spark, path).collect()} == want
+
+
+def test_shuffled_texts_go_before_the_ranges_are_shuffled(spark, monkeypatch):
+    plans, stored = [], repeats.stored
+    monkeypatch.setattr(repeats, "stored", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or stored(df, name))
+    remove_repeated_passages(spark.createDataFrame([(i, f"{i} a b c d e f") for i in range(4)], "doc_id long, text string"), 5, 2)
+    # one plan's shuffle files stay on disk until it has run
+    assert not [p for p in plans if "hashpartitioning(shard" in p and "collect_list(struct(lo, lo" in p and "first, first" in p]
+    assert any("hashpartitioning(shard" in p for p in plans)
